@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import col, key_complete
 
-# Relative standard deviation of the distinct-count sketch: about 0.5%, so
-# an estimate strays past 2% only at four standard deviations.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketch.  Spark
+# rounds it to 2^15 registers, a standard error of about 0.6%, so an estimate
+# strays past 2% only beyond three standard errors; smaller settings double
+# the sketch for little gain.
+DISTINCT_RSD = 0.007
 
 
 def runs_summary(staged: DataFrame, key: Sequence[str], run_col: str = "run_id", complete_col: str = "run_complete") -> DataFrame:

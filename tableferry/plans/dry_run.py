@@ -49,94 +49,94 @@ class _Job:
     stopped: bool = False
 
 
-def _mentioned(views: Mapping[str, tuple[str, str]], text: str | None) -> tuple:
-    """The views a filter text can refer to: those whose name occurs in it
-    as a word (case-insensitive, as Spark resolves names)."""
+def _mentions(name: str, text: str) -> bool:
+    """Whether a filter text can refer to a view: its name occurs as a word
+    (case-insensitive, as Spark resolves names)."""
+    return re.search(rf"(?<![\w]){re.escape(name)}(?![\w])", text, flags=re.IGNORECASE) is not None
+
+
+_NOT_IN = re.compile(r"\bNOT\s+IN\s*\(\s*SELECT\b", re.IGNORECASE)
+
+
+def _group_key(entry: DryRunEntry, views: Mapping[str, tuple[str, str]]) -> tuple:
+    """What an entry's count depends on: its table, and the views (with the
+    tables behind them) its filter mentions -- its own view included only
+    when mentioned.  Entries with equal keys and filters count the same."""
+    addr = (entry.keyspace, entry.table)
+    text = resolve_filter(entry.filter)
     if text is None:
-        return ()
-    return tuple(
+        return (addr, None, ())
+    own = entry.temp_view if _mentions(entry.temp_view, text) else None
+    others = tuple(
         sorted(
-            (name, addr)
-            for name, addr in views.items()
-            if re.search(rf"(?<![\w]){re.escape(name)}(?![\w])", text, flags=re.IGNORECASE)
+            (name, other)
+            for name, other in views.items()
+            if name.lower() != entry.temp_view.lower() and _mentions(name, text)
         )
     )
+    return (addr, own, others)
 
 
 class _Counter:
+    """Counts filters over tables, each distinct question once."""
+
     def __init__(self, spark: SparkSession, source: SourceEndpoint):
         self.spark = spark
         self.source = source
         self.cache: dict[tuple, tuple[int | None, str | None]] = {}
 
-    def table(self, addr: tuple[str, str]) -> DataFrame:
-        return self.source.read(*addr)
-
-    def run_group(self, addr: tuple[str, str], env: tuple, own_view: str, filters: Sequence[str | None]) -> None:
-        """Count ``filters`` over table ``addr`` registered as ``own_view``,
-        with the views in ``env`` registered first."""
+    def run_group(self, key: tuple, filters: Sequence[str | None]) -> None:
+        """Count ``filters`` over the table of ``key`` with its views
+        registered: simple and IN-subquery filters in one aggregation pass;
+        NOT IN filters alone, so each plans as a null-aware anti join."""
+        addr, own, others = key
         registered = []
         try:
-            for name, other in env:
-                self.table(other).createOrReplaceTempView(name)
+            for name, other in others:
+                self.source.read(*other).createOrReplaceTempView(name)
                 registered.append(name)
-            self.table(addr).createOrReplaceTempView(own_view)
-            registered.append(own_view)
-            base = self.spark.table(own_view)
-            good: list[str | None] = []
-            for f in filters:
+            if own is not None:
+                self.source.read(*addr).createOrReplaceTempView(own)
+                registered.append(own)
+                base = self.spark.table(own)
+            else:
+                base = self.source.read(*addr)
+            shared, alone = [], []
+            for f in dict.fromkeys(filters):
                 text = resolve_filter(f)
                 if text is None:
-                    good.append(None)
+                    shared.append((f, None))
                     continue
                 try:
                     base.where(text)
-                    good.append(text)
                 except Exception:
-                    self.cache[(addr, env, own_view, f)] = (None, BAD_FILTER)
-            counted = self._count_together(base, [t for t in good if t is not None], None in good)
-            for f in filters:
-                key = (addr, env, own_view, f)
-                if key in self.cache:
+                    self.cache[(key, f)] = (None, BAD_FILTER)
                     continue
-                text = resolve_filter(f)
-                if text is None:
-                    self.cache[key] = (counted["*"], None)
-                elif text in counted:
-                    self.cache[key] = (counted[text], None)
-                else:
-                    self.cache[key] = self._count_one(base, text)
+                (alone if _NOT_IN.search(text) else shared).append((f, text))
+            for (f, _), n in zip(shared, self._count_together(base, [t for _, t in shared])):
+                self.cache[(key, f)] = n
+            for f, text in alone:
+                self.cache[(key, f)] = self._count_one(base, text)
         finally:
             for name in reversed(registered):
                 self.spark.catalog.dropTempView(name)
 
-    def _count_together(self, base: DataFrame, texts: list[str], want_all: bool) -> dict[str, int]:
-        """One pass for every filter it can take; filters that cannot share
-        the pass (subqueries, runtime errors) are left out of the result."""
-        texts = list(dict.fromkeys(texts))
-        aggs = [F.count(F.lit(1)).alias("c0")] if want_all else []
-        simple = []
-        for t in texts:
-            try:
-                base.agg(F.count_if(F.expr(t).cast("boolean")))
-                simple.append(t)
-            except Exception:
-                continue
-        aggs += [F.count_if(F.expr(t).cast("boolean")).alias(f"c{i + 1}") for i, t in enumerate(simple)]
-        if not aggs:
-            return {}
+    def _count_together(self, base: DataFrame, texts: list[str | None]) -> list[tuple[int | None, str | None]]:
+        """One scan counting every predicate (``None`` counts all rows).  If
+        the pass fails at run time, each predicate is counted alone so the
+        failing ones are told apart."""
+        if not texts:
+            return []
+        flags = [F.lit(True) if t is None else F.expr(t) for t in texts]
         try:
-            row = base.agg(*aggs).first()
+            row = (
+                base.select(*[c.cast("boolean").alias(f"f{i}") for i, c in enumerate(flags)])
+                .agg(*[F.count_if(F.col(f"f{i}")).alias(f"c{i}") for i in range(len(flags))])
+                .first()
+            )
+            return [(int(row[f"c{i}"]), None) for i in range(len(flags))]
         except Exception:
-            if len(simple) == 0:
-                raise
-            # one of the filters fails at run time: count them one by one
-            out = {"*": int(base.count())} if want_all else {}
-            return out
-        out = {"*": int(row["c0"])} if want_all else {}
-        for i, t in enumerate(simple):
-            out[t] = int(row[f"c{i + 1}"])
-        return out
+            return [(int(base.count()), None) if t is None else self._count_one(base, t) for t in texts]
 
     @staticmethod
     def _count_one(base: DataFrame, text: str) -> tuple[int | None, str | None]:
@@ -179,8 +179,7 @@ def dry_run(spark: SparkSession, entries: Sequence[DryRunEntry], source: SourceE
             if job.stopped:
                 results[(e.job_id, e.position)] = (None, NOT_RUN)
                 continue
-            addr = (e.keyspace, e.table)
-            if not exists(addr):
+            if not exists((e.keyspace, e.table)):
                 results[(e.job_id, e.position)] = (None, NO_TABLE)
                 job.stopped = True
                 continue
@@ -188,17 +187,17 @@ def dry_run(spark: SparkSession, entries: Sequence[DryRunEntry], source: SourceE
                 results[(e.job_id, e.position)] = (None, NO_VIEW)
                 job.stopped = True
                 continue
-            visible = {k: v for k, v in job.views.items() if k.lower() != e.temp_view.lower()}
-            env = _mentioned(visible, resolve_filter(e.filter))
-            wave.append((job, e, env))
+            wave.append((job, e, _group_key(e, job.views)))
         groups: dict[tuple, list] = {}
-        for job, e, env in wave:
-            groups.setdefault(((e.keyspace, e.table), env, e.temp_view), []).append(e.filter)
-        for (addr, env, view), filters in groups.items():
-            counter.run_group(addr, env, view, list(dict.fromkeys(filters)))
-        for job, e, env in wave:
-            rows, error = counter.cache[((e.keyspace, e.table), env, e.temp_view, e.filter)]
+        for job, e, key in wave:
+            if (key, e.filter) not in counter.cache:
+                groups.setdefault(key, []).append(e.filter)
+        for key, filters in groups.items():
+            counter.run_group(key, filters)
+        for job, e, key in wave:
+            rows, error = counter.cache[(key, e.filter)]
             results[(e.job_id, e.position)] = (rows, error)
+            job.views = {k: v for k, v in job.views.items() if k.lower() != e.temp_view.lower()}
             job.views[e.temp_view] = (e.keyspace, e.table)
             if error is not None:
                 job.stopped = True

@@ -116,7 +116,8 @@ class FileTable:
 
     @classmethod
     def create_empty(cls, spark: SparkSession, root: str, key: Sequence[str], schema: StructType) -> "FileTable":
-        return cls.create(spark, root, key, spark.createDataFrame([], schema))
+        empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return cls.create(spark, root, key, empty)
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, key: Sequence[str], data_path: str) -> "FileTable":
@@ -162,7 +163,18 @@ class FileTable:
             refused_count = quarantine.write_run(refused).rows or 0
         ranked = dedupe_latest(loadable, self.key, order_by)
         keep = [c for c in ranked.columns if c not in order_by or c in self.schema().names]
-        merged = upsert(self.read(), ranked.select(*[F.col(f"`{c}`") for c in keep]), self.key)
+        ranked = ranked.select(*[F.col(f"`{c}`") for c in keep])
+        if self.current()[1].get("rows") == 0:
+            # first load into an empty table: nothing to merge with
+            schema = self.schema()
+            merged = ranked.select(
+                *[
+                    (F.col(f"`{f.name}`") if f.name in keep else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in schema.fields
+                ]
+            )
+        else:
+            merged = upsert(self.read(), ranked, self.key)
         info = {"loaded": "upsert", "tuning": tuning.__dict__, **(note or {})}
         number = self._commit(merged, info)
         return LoadResult(loaded_rows=self.current()[1]["rows"], refused_rows=refused_count, version=number)

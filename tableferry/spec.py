@@ -285,6 +285,23 @@ class TransferJob:
             object_store=store,
         )
 
+    @classmethod
+    def from_yaml(cls, text: str, name: str = "job") -> "TransferJob":
+        """Build a job from a YAML configuration document.
+
+        Scalars are read as text (a YAML 1.1 loader would turn ``0123``
+        into 83 and ``no`` into false); booleans are converted explicitly.
+        """
+        try:
+            import yaml
+        except ImportError as exc:  # PyYAML is optional
+            raise RuntimeError("reading YAML job files needs PyYAML") from exc
+        doc = yaml.load(text, Loader=yaml.BaseLoader) or {}
+        shared = doc.get("sharedStorage", doc.get("shared_storage"))
+        if isinstance(shared, str):
+            doc = {**doc, "sharedStorage": shared.strip().lower() in ("true", "yes", "on", "1")}
+        return cls.from_mapping(doc, name=name)
+
     def entry_problems(self) -> list[list[str]]:
         """Sorted distinct problem codes per entry, in job order."""
         out = []

@@ -65,6 +65,7 @@ def import_runs(
     complete_col: str | None = "run_complete",
     runs_per_commit: int | None = None,
     quarantine: StagedDataset | None = None,
+    run_ids: Sequence[int] | None = None,
 ) -> tuple[tuple[int, ...], tuple[LoadResult, ...]]:
     """Apply the complete runs of ``staged`` (rows tagged with their run) to
     ``target`` in increasing run id.
@@ -73,11 +74,14 @@ def import_runs(
     skipped.  By default all pending runs are merged in one commit (the
     newest run per key wins, exactly as if applied one by one);
     ``runs_per_commit`` commits in smaller steps.  Only the list of run ids
-    comes to the driver.
+    comes to the driver, and not even that when the caller already knows
+    the runs (``run_ids``, e.g. from a staging listing).
     """
     if complete_col is not None:
         staged = staged.where(col(complete_col)).drop(complete_col)
-    run_ids = sorted(int(r[0]) for r in staged.select(col(run_col)).distinct().collect() if r[0] is not None)
+    if run_ids is None:
+        run_ids = [r[0] for r in staged.select(col(run_col)).distinct().collect() if r[0] is not None]
+    run_ids = sorted(int(r) for r in run_ids)
     done = progress.applied() if progress is not None else []
     last = max(done) if done else None
     pending = [r for r in run_ids if last is None or r > last]
@@ -131,7 +135,13 @@ def import_tables(
                 continue
             staged = ds.read_runs(runs, with_run_id=True)
             applied, loads = import_runs(
-                target, staged, progress, tuning, complete_col=None, runs_per_commit=runs_per_commit
+                target,
+                staged,
+                progress,
+                tuning,
+                complete_col=None,
+                runs_per_commit=runs_per_commit,
+                run_ids=[r.run_id for r in runs],
             )
             results.append(ImportResult(entry.name, applied, loads))
         except Exception as exc:

@@ -4,6 +4,7 @@ import pytest
 
 from tableferry.plans import artifact_exports as E
 from tableferry.plans import artifact_imports as I
+from tableferry.plans import artifact_integrity as G
 from tableferry.plans import artifact_staging as S
 from tests.oracle import assert_matches
 
@@ -41,6 +42,9 @@ JOBS = [
     (S.records_parquet_snapshots, S.TRACKING_RECORDS_SQL),
     (S.shared_registry_csv, S.HOSTED_STORES_SQL),
     (S.shared_paths_parquet, S.PATHS_FROM_2024_SQL),
+    (G.store_volume, G.STORE_VOLUME_SQL),
+    (G.dangling_reverse_paths, G.DANGLING_REVERSE_SQL),
+    (G.orphan_tracking_records, G.ORPHAN_RECORDS_SQL),
 ]
 
 # Where one run holds different rows for a key, any of them may win; the

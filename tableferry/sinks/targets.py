@@ -89,7 +89,7 @@ class FileTable:
         taken = [int(m.group(1)) for st in fs.list_dir(self.spark, self.root) if (m := _VERSION_RE.match(st.name))]
         return max(taken) + 1 if taken else 0
 
-    def _commit(self, df: DataFrame, info: dict) -> int:
+    def _commit(self, df: DataFrame, info: dict) -> tuple[int, int]:
         number = self._next_number()
         path = fs.join(self.root, f"v-{number:010d}")
         observed = Observation(f"table_rows_{number}")
@@ -103,7 +103,7 @@ class FileTable:
             **info,
         }
         fs.write_text(self.spark, fs.join(path, VERSION_MARKER), json.dumps(manifest))
-        return number
+        return number, manifest["rows"]
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, key: Sequence[str], rows: DataFrame) -> "FileTable":
@@ -157,16 +157,17 @@ class FileTable:
         tuning = tuning or WriteTuning()
         if tuning.problems():
             raise ValueError(f"invalid write tuning for {self.root}: {tuning.problems()}")
+        number_now, manifest = self.current()
+        schema = StructType.fromJson(manifest["schema"])
         loadable, refused = split_null_keys(incoming, self.key)
         refused_count = 0
         if quarantine is not None:
             refused_count = quarantine.write_run(refused).rows or 0
         ranked = dedupe_latest(loadable, self.key, order_by)
-        keep = [c for c in ranked.columns if c not in order_by or c in self.schema().names]
+        keep = [c for c in ranked.columns if c not in order_by or c in schema.names]
         ranked = ranked.select(*[F.col(f"`{c}`") for c in keep])
-        if self.current()[1].get("rows") == 0:
+        if manifest.get("rows") == 0:
             # first load into an empty table: nothing to merge with
-            schema = self.schema()
             merged = ranked.select(
                 *[
                     (F.col(f"`{f.name}`") if f.name in keep else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -174,10 +175,11 @@ class FileTable:
                 ]
             )
         else:
-            merged = upsert(self.read(), ranked, self.key)
-        info = {"loaded": "upsert", "tuning": tuning.__dict__, **(note or {})}
-        number = self._commit(merged, info)
-        return LoadResult(loaded_rows=self.current()[1]["rows"], refused_rows=refused_count, version=number)
+            current = self.spark.read.schema(schema).parquet(manifest["data"])
+            merged = upsert(current, ranked, self.key)
+        info = {"loaded": "upsert", "after": number_now, "tuning": tuning.__dict__, **(note or {})}
+        number, rows = self._commit(merged, info)
+        return LoadResult(loaded_rows=rows, refused_rows=refused_count, version=number)
 
     def applied(self, label: str) -> list:
         """Values recorded under ``label`` by committed loads (progress)."""

@@ -164,17 +164,22 @@ def export_slices(
     staging: StagingArea,
     dataset_id: str,
     file_format: str = "parquet",
+    resume: bool = False,
 ) -> dict[str, StagedRun]:
     """Stage a table in slices, each its own dataset ``<id>.<slice>``.
 
     ``slices`` maps names to Spark SQL predicates; they should be disjoint
     and cover the table, including a slice for null values (see
     :func:`tableferry.operators.slicing.slice_coverage`).  Slices never
-    replace each other, and each is complete only when whole.
+    replace each other, and each is complete only when whole.  Each slice
+    is its own write, so a failure costs one slice: with ``resume`` the
+    slices that already have a complete run are not written again.
     """
     out = {}
     for name, pred in slices.items():
-        out[name] = staging.snapshot(f"{dataset_id}.{name}").write_run(filter_rows(df, pred), file_format)
+        ds = staging.snapshot(f"{dataset_id}.{name}")
+        done = ds.complete_runs() if resume else []
+        out[name] = done[-1] if done else ds.write_run(filter_rows(df, pred), file_format)
     return out
 
 

@@ -75,9 +75,14 @@ class FileTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self.current()[1]["schema"])
 
+    def _read_version(self, manifest: dict) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        if manifest["data"] is None:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(manifest["data"])
+
     def read(self) -> DataFrame:
-        _, manifest = self.current()
-        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(manifest["data"])
+        return self._read_version(self.current()[1])
 
     def history(self) -> list[dict]:
         """Manifests of every committed version, oldest first."""
@@ -116,25 +121,28 @@ class FileTable:
 
     @classmethod
     def create_empty(cls, spark: SparkSession, root: str, key: Sequence[str], schema: StructType) -> "FileTable":
-        empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return cls.create(spark, root, key, empty)
+        """A new table with no rows: version 0 is a manifest alone."""
+        return cls._register(spark, root, key, schema, None, 0, "create")
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, key: Sequence[str], data_path: str) -> "FileTable":
         """Register an existing Parquet dataset as version 0, without copying it."""
+        return cls._register(spark, root, key, spark.read.parquet(data_path).schema, data_path, None, "adopt")
+
+    @classmethod
+    def _register(cls, spark, root, key, schema: StructType, data: str | None, rows: int | None, how: str) -> "FileTable":
         table = cls(spark, root, key)
         if table.exists():
             raise FileExistsError(f"target table {root} already exists")
-        schema = spark.read.parquet(data_path).schema
         path = fs.join(table.root, f"v-{0:010d}")
         fs.mkdirs(spark, path)
         manifest = {
             "version": 0,
-            "data": data_path,
-            "rows": None,
+            "data": data,
+            "rows": rows,
             "schema": json.loads(schema.json()),
             "committed_at": int(time.time() * 1000),
-            "loaded": "adopt",
+            "loaded": how,
         }
         fs.write_text(spark, fs.join(path, VERSION_MARKER), json.dumps(manifest))
         return table
@@ -175,8 +183,7 @@ class FileTable:
                 ]
             )
         else:
-            current = self.spark.read.schema(schema).parquet(manifest["data"])
-            merged = upsert(current, ranked, self.key)
+            merged = upsert(self._read_version(manifest), ranked, self.key)
         info = {"loaded": "upsert", "after": number_now, "tuning": tuning.__dict__, **(note or {})}
         number, rows = self._commit(merged, info)
         return LoadResult(loaded_rows=rows, refused_rows=refused_count, version=number)

@@ -138,3 +138,20 @@ def test_copy_and_inventory(spark, sf001):
     data = [f for f in os.listdir(run_dir) if not f.startswith(("_", "."))]
     assert inv["storage.path_map"].files == len(data)
     assert inv["storage.path_map"].bytes == sum(os.path.getsize(os.path.join(run_dir, f)) for f in data)
+
+
+def test_slices_resume_after_a_failed_slice(spark, sf001):
+    from tableferry.plans.export import export_slices, read_slices
+
+    area = _area(spark, "t-slices")
+    pm = spark.read.parquet(f"{sf001}/path_map.parquet")
+    slices = {"old": "creation < '2024-01-01'", "new": "creation >= '2024-01-01'", "none": "creation IS NULL"}
+    broken = dict(slices, new="creation >= '2024-01-01' AND raise_error('made-up failure') IS NULL")
+    with pytest.raises(Exception):
+        export_slices(spark, pm, broken, area, "pm")
+    first = area.snapshot("pm.old").complete_runs()
+    runs = export_slices(spark, pm, slices, area, "pm", resume=True)
+    assert runs["old"].run_id == first[-1].run_id
+    back = read_slices(area, "pm", list(slices))
+    assert back.count() == pm.count()
+    assert back.drop("slice").exceptAll(pm).count() == 0

@@ -231,3 +231,20 @@ class StagingArea:
 
     def read_shared(self, keyspace: str, table: str) -> DataFrame:
         return self.shared(keyspace, table).read_latest()
+
+
+def read_unmanaged(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read staged files that carry no stored schema or completion marker,
+    such as exports made by plain ``df.write`` jobs before this layout.
+
+    Only folders with Spark's ``_SUCCESS`` marker are read.  Parquet keeps
+    the schema of its footers; CSV is read with a header and inferred types
+    (a second pass over the data), multi-line values allowed.  Prefer staged
+    runs: inference cannot restore leading zeros, padding or widths.
+    """
+    file_format = normalize_format(file_format)
+    if not fs.exists(spark, fs.join(path, "_SUCCESS")):
+        raise FileNotFoundError(f"{path} has no _SUCCESS marker; the write that made it did not finish")
+    if file_format == "csv":
+        return spark.read.options(header="true", inferSchema="true", multiLine="true", escape='"').csv(path)
+    return spark.read.parquet(path)

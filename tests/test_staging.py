@@ -194,3 +194,16 @@ def test_formats_are_checked():
     for bad in ("cvs", "json", " parquet "):
         with pytest.raises(ValueError):
             normalize_format(bad)
+
+
+def test_unmanaged_exports_are_read_when_finished(spark):
+    from tableferry.sources.staging import read_unmanaged
+
+    root = new_work_dir(spark, "test-unmanaged")
+    df = spark.createDataFrame([(1, "a\nb"), (2, "c")], "id bigint, v string")
+    df.write.option("header", "true").option("escape", '"').csv(f"{root}/csv")
+    df.write.parquet(f"{root}/parquet")
+    assert sorted(tuple(r) for r in read_unmanaged(spark, f"{root}/csv", "csv").collect()) == [(1, "a\nb"), (2, "c")]
+    assert read_unmanaged(spark, f"{root}/parquet").schema == df.schema
+    with pytest.raises(FileNotFoundError):
+        read_unmanaged(spark, f"{root}/nothing")

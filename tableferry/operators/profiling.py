@@ -57,15 +57,22 @@ def duplicate_keys(df: DataFrame, key: Sequence[str], run_col: str, value_cols:
 
 
 def estimate_distinct_keys(inputs: Mapping[str, DataFrame], key: Sequence[str], rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct keys of each input, in one job.
+    """Approximate distinct keys of each input, in one aggregation.
 
-    HyperLogLog++ sketches are built per partition and merged, so the
-    cost is one scan with no shuffle of rows; keys are hashed whole, as
-    stored.
+    The inputs are tagged with their name and unioned; HyperLogLog++
+    sketches are built per partition and per name, then merged, so only
+    sketches cross the shuffle, never rows.  Keys are hashed whole, as
+    stored.  One grouped aggregation keeps the fixed cost of the large
+    sketch buffers to one plan instead of one per input.
     """
-    parts = [
-        df.agg(F.approx_count_distinct(F.struct(*[col(k) for k in key]), rsd).cast("double").alias("estimate"))
-        .select(F.lit(name).alias("source"), "estimate")
-        for name, df in inputs.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    tagged = []
+    for name, df in inputs.items():
+        keys = df.select(F.lit(name).alias("source"), F.struct(*[col(k) for k in key]).alias("_key"))
+        # one null key per input, which the sketch ignores, so an empty input still reports 0
+        present = df.sparkSession.range(1).select(F.lit(name).alias("source"), F.lit(None).cast(keys.schema["_key"].dataType).alias("_key"))
+        tagged += [keys, present]
+    return (
+        reduce(lambda a, b: a.unionByName(b), tagged)
+        .groupBy("source")
+        .agg(F.approx_count_distinct("_key", rsd).cast("double").alias("estimate"))
+    )

@@ -55,3 +55,9 @@ def test_distinct_key_estimates_within_two_percent(spark, data_root, sample):
     for name, df in inputs.items():
         exact = df.select(*A.PATH_MAP_KEY).distinct().count()
         assert abs(est[name] - exact) <= 0.02 * exact, (name, est[name], exact)
+
+
+def test_empty_input_still_reported(spark, sf0001):
+    pm = spark.read.parquet(f"{sf0001}/path_map.parquet")
+    est = {r.source: r.estimate for r in estimate_distinct_keys({"all": pm, "none": pm.limit(0)}, A.PATH_MAP_KEY).collect()}
+    assert est["none"] == 0.0 and est["all"] > 0

@@ -73,7 +73,8 @@ def import_runs(
     Runs already recorded in ``progress`` up to the newest applied one are
     skipped.  By default all pending runs are merged in one commit (the
     newest run per key wins, exactly as if applied one by one);
-    ``runs_per_commit`` commits in smaller steps.  Only the list of run ids
+    ``runs_per_commit`` commits in smaller steps.  A target that upserts
+    natively by appending (``appends_in_order``) gets one run per load.  Only the list of run ids
     comes to the driver, and not even that when the caller already knows
     the runs (``run_ids``, e.g. from a staging listing).
     """
@@ -86,6 +87,9 @@ def import_runs(
     last = max(done) if done else None
     pending = [r for r in run_ids if last is None or r > last]
     step = runs_per_commit or max(len(pending), 1)
+    if getattr(target, "appends_in_order", False):
+        # a database upserting natively keeps the last write: one run per load
+        step = 1
     loads = []
     for i in range(0, len(pending), step):
         batch = pending[i : i + step]

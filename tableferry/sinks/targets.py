@@ -219,19 +219,33 @@ class CassandraTable:
     def writer_options(self, tuning: WriteTuning) -> dict[str, str]:
         return {"keyspace": self.keyspace, "table": self.table, **self.connection_options, **tuning.connector_options()}
 
-    def load(self, incoming: DataFrame, tuning: WriteTuning | None = None, order_by: Sequence[str] = (), quarantine: StagedDataset | None = None, note: dict | None = None) -> LoadResult:
+    # The database keeps the last write per key, so runs appended one after
+    # another in run order leave the newest run's rows; no shuffle is needed.
+    appends_in_order = True
+
+    def load(
+        self,
+        incoming: DataFrame,
+        tuning: WriteTuning | None = None,
+        order_by: Sequence[str] = (),
+        quarantine: StagedDataset | None = None,
+        note: dict | None = None,
+    ) -> LoadResult:
         """Append, which Cassandra applies as an upsert by primary key.
 
-        Incoming rows are reduced to one per key first, so the winner of
-        duplicate keys is the greatest ``order_by``, not the arrival order.
+        Rows are written as they are scanned (no shuffle); among rows with
+        one key in the same load the database keeps one of them.  Loads of
+        several runs must therefore come one run at a time, in run order,
+        which :func:`tableferry.plans.load.import_runs` does for this
+        target.  ``order_by`` columns are not written.
         """
         tuning = tuning or WriteTuning()
         loadable, refused = split_null_keys(incoming, self.key)
         refused_count = quarantine.write_run(refused).rows if quarantine is not None else 0
-        ranked = dedupe_latest(loadable, self.key, order_by).drop(*order_by)
+        rows = loadable.drop(*order_by)
         observed = Observation(f"cassandra_rows_{self.keyspace}_{self.table}")
         (
-            ranked.observe(observed, F.count(F.lit(1)).alias("rows"))
+            rows.observe(observed, F.count(F.lit(1)).alias("rows"))
             .write.format(CASSANDRA_FORMAT)
             .options(**self.writer_options(tuning))
             .mode("append")

@@ -39,3 +39,28 @@ def test_object_store_settings_are_per_bucket(spark):
 def test_unknown_table(spark):
     with pytest.raises(TableNotFound):
         ParquetSource(spark, {}).read("ks", "t")
+
+
+def test_native_upsert_targets_get_one_run_per_load(spark, sf0001):
+    from tableferry.plans.load import import_runs
+
+    class Recording:
+        """A made-up target that records what it is asked to load."""
+
+        appends_in_order = True
+
+        def __init__(self):
+            self.loads = []
+
+        def load(self, rows, tuning=None, order_by=(), quarantine=None, note=None):
+            self.loads.append(note["runs"])
+            from tableferry.sinks.targets import LoadResult
+
+            return LoadResult(rows.count(), 0)
+
+    staged = spark.read.parquet(f"{sf0001}/staged_path_map.parquet")
+    target = Recording()
+    applied, _ = import_runs(target, staged)
+    complete = sorted(r[0] for r in staged.where("run_complete").select("run_id").distinct().collect())
+    assert list(applied) == complete
+    assert target.loads == [[r] for r in complete]

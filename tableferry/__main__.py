@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tableferry.plans.dry_run import DryRunEntry, dry_run
+from tableferry.plans.dry_run import DryRunEntry, dry_run, jobs_frame
 from tableferry.plans.export import export_tables
 from tableferry.plans.load import import_tables
 from tableferry.session import configure_session
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         entries = [
             DryRunEntry(0, i, e.keyspace, e.table, e.temp_view, e.filter) for i, e in enumerate(job.tables, start=1)
         ]
-        for r in dry_run(spark, entries, _source(spark, job, args.source)).collect():
+        for r in dry_run(spark, jobs_frame(spark, entries), _source(spark, job, args.source)).orderBy("position").collect():
             print(json.dumps({"position": r.position, "rows": r.rows, "error": r.error}))
         return 0
     root = args.staging

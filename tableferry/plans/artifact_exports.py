@@ -18,7 +18,7 @@ from tableferry.operators.compare import changed_rows
 from tableferry.operators.filtering import filter_rows, preview, register_view, select_columns
 from tableferry.operators.slicing import plan_slices, slice_coverage
 from tableferry.plans import artifact_tables as A
-from tableferry.plans.dry_run import dry_run, entries_from_jobs
+from tableferry.plans.dry_run import dry_run
 from tableferry.plans.export import export_slices, export_tables, read_slices, results_frame, rows_after
 from tableferry.plans.validate import validate_jobs
 from tableferry.sources.staging import StagingArea
@@ -241,8 +241,7 @@ def validate_submitted_jobs(spark: SparkSession, root: str) -> DataFrame:
 def dry_run_submitted_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Rows each entry of each submitted job would export, writing nothing."""
     A.start(spark)
-    entries = entries_from_jobs(A.table(spark, root, "transfer_jobs").select("job_id", "tables"))
-    return dry_run(spark, entries, A.source(spark, root))
+    return dry_run(spark, A.table(spark, root, "transfer_jobs"), A.source(spark, root))
 
 
 # -- export jobs ---------------------------------------------------------------

@@ -1,26 +1,31 @@
 """Dry run of export jobs: how many rows each entry's filter would stage.
 
 Each entry registers its whole table under its view (visible to later
-entries of the same job only) and counts the rows its filter keeps.
-Nothing is written.
-
-Many jobs repeat the same table, filter and views, so entries are grouped:
-an entry's result depends only on its table, its filter text and the tables
-behind the views the text can mention.  Every distinct combination is
-counted once, and all simple filters over the same table and views are
-counted together in one aggregation pass (``count_if`` per filter), so the
-number of table scans grows with the number of distinct tables, not with
-the number of jobs.  Jobs advance in waves -- all first entries, then all
-second entries whose job is still running, and so on.
+entries of the same job only, a later entry with the same name replacing
+it) and counts the rows its filter keeps.  Nothing is written.
+
+The bookkeeping runs on Spark.  A job's entries sit in one row of the job
+table, so everything an entry depends on is computed inside that row with
+higher-order functions over its ``tables`` list, without grouping: the
+entry's table, its filter text, and the earlier views the text can name
+(a view counts when its name occurs in the text, ignoring case -- a safe
+over-approximation).  Only the distinct questions -- (table, views, filter)
+-- are brought to the Spark driver, where each filter is analysed (bad
+filters are told apart there) and counted; simple and IN-subquery filters
+over the same table and views share one counting scan, NOT IN filters get
+their own so each plans as a null-aware anti join.  The answers are joined
+back to the entries, and entries after a job's first error become
+``not_run``.  Work on the driver grows with the variety of filters, not with
+the number of jobs.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from typing import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableferry.sources.endpoints import SourceEndpoint, TableNotFound
@@ -31,6 +36,14 @@ NO_VIEW = "no_view"
 BAD_FILTER = "bad_filter"
 NOT_RUN = "not_run"
 
+_BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
+_NOT_IN = re.compile(r"\bNOT\s+IN\s*\(\s*SELECT\b", re.IGNORECASE)
+
+QUESTION_SCHEMA = (
+    "keyspace string, table string, view string, view_missing boolean, "
+    "env array<struct<name:string,keyspace:string,table:string>>, filter string"
+)
+
 
 @dataclass(frozen=True)
 class DryRunEntry:
@@ -42,89 +55,133 @@ class DryRunEntry:
     filter: str | None
 
 
-@dataclass
-class _Job:
-    entries: list[DryRunEntry]
-    views: dict[str, tuple[str, str]] = field(default_factory=dict)
-    stopped: bool = False
+def _resolved(text):
+    """A blank filter means none."""
+    return F.when(text.isNull() | text.rlike(_BLANK), F.lit(None).cast("string")).otherwise(text)
 
 
-def _mentions(name: str, text: str) -> bool:
-    """Whether a filter text can refer to a view: its name occurs as a word
-    (case-insensitive, as Spark resolves names)."""
-    return re.search(rf"(?<![\w]){re.escape(name)}(?![\w])", text, flags=re.IGNORECASE) is not None
+def _named(view, text):
+    """Whether the filter text can name the view: the name occurs in it."""
+    return view.isNotNull() & text.isNotNull() & (F.instr(F.lower(text), F.lower(view)) > 0)
 
 
-_NOT_IN = re.compile(r"\bNOT\s+IN\s*\(\s*SELECT\b", re.IGNORECASE)
+def _env(tables, entry, i):
+    """Earlier views of the job (the latest entry per name) that the
+    entry's filter can name, other than its own view, sorted."""
+    text = _resolved(entry["filter"])
 
+    def keep(e, j):
+        later = F.slice(tables, j + 2, F.greatest(i - j - 1, F.lit(0)))
+        replaced = F.exists(later, lambda x: F.lower(x["temp_view"]) == F.lower(e["temp_view"]))
+        own = F.coalesce(F.lower(e["temp_view"]) == F.lower(entry["temp_view"]), F.lit(False))
+        return _named(e["temp_view"], text) & ~replaced & ~own
 
-def _group_key(entry: DryRunEntry, views: Mapping[str, tuple[str, str]]) -> tuple:
-    """What an entry's count depends on: its table, and the views (with the
-    tables behind them) its filter mentions -- its own view included only
-    when mentioned.  Entries with equal keys and filters count the same."""
-    addr = (entry.keyspace, entry.table)
-    text = resolve_filter(entry.filter)
-    if text is None:
-        return (addr, None, ())
-    own = entry.temp_view if _mentions(entry.temp_view, text) else None
-    others = tuple(
-        sorted(
-            (name, other)
-            for name, other in views.items()
-            if name.lower() != entry.temp_view.lower() and _mentions(name, text)
+    chosen = F.filter(F.slice(tables, 1, i), keep)
+    return F.array_sort(
+        F.transform(
+            chosen,
+            lambda e: F.struct(
+                F.lower(e["temp_view"]).alias("name"), e["keyspace"].alias("keyspace"), e["table"].alias("table")
+            ),
         )
     )
-    return (addr, own, others)
+
+
+def entry_questions(jobs: DataFrame) -> DataFrame:
+    """One row per table entry: ``job_id, position`` and the question its
+    count answers: table, own view (when the filter names it), whether the
+    view is missing, the earlier views the filter can name and the filter
+    text (blank means none).  Computed within each job's row."""
+    tables = F.col("tables")
+    per_entry = F.transform(
+        tables,
+        lambda e, i: F.struct((i + 1).alias("position"), e.alias("t"), _env(tables, e, i).alias("env")),
+    )
+    flat = jobs.select("job_id", F.explode(per_entry).alias("e")).select("job_id", "e.*")
+    t = F.col("t")
+    text = _resolved(t["filter"])
+    return flat.select(
+        "job_id",
+        F.col("position").cast("int").alias("position"),
+        t["keyspace"].alias("keyspace"),
+        t["table"].alias("table"),
+        F.when(_named(t["temp_view"], text), t["temp_view"]).alias("view"),
+        t["temp_view"].isNull().alias("view_missing"),
+        "env",
+        text.alias("filter"),
+    )
 
 
 class _Counter:
-    """Counts filters over tables, each distinct question once."""
+    """Answers questions on the Spark driver, each distinct one once."""
 
     def __init__(self, spark: SparkSession, source: SourceEndpoint):
         self.spark = spark
         self.source = source
-        self.cache: dict[tuple, tuple[int | None, str | None]] = {}
+        self.known: dict[tuple, bool] = {}
+
+    def exists(self, addr: tuple) -> bool:
+        if addr not in self.known:
+            try:
+                self.source.read(*addr)
+                self.known[addr] = True
+            except TableNotFound:
+                self.known[addr] = False
+        return self.known[addr]
+
+    def answer(self, questions: list) -> list[tuple]:
+        out = []
+        groups: dict[tuple, list] = {}
+        for q in questions:
+            addr = (q.keyspace, q.table)
+            if not self.exists(addr):
+                out.append((*_key(q), None, NO_TABLE))
+            elif q.view_missing:
+                out.append((*_key(q), None, NO_VIEW))
+            elif any(not self.exists((e.keyspace, e.table)) for e in q.env):
+                # an earlier entry of the job names no table: this one never runs
+                out.append((*_key(q), None, NOT_RUN))
+            else:
+                groups.setdefault((addr, q.view, tuple((e.name, e.keyspace, e.table) for e in q.env)), []).append(q)
+        for (addr, view, env), qs in groups.items():
+            counts = self._run_group(addr, view, env, [q.filter for q in qs])
+            out += [(*_key(q), *counts[q.filter]) for q in qs]
+        return out
 
-    def run_group(self, key: tuple, filters: Sequence[str | None]) -> None:
-        """Count ``filters`` over the table of ``key`` with its views
-        registered: simple and IN-subquery filters in one aggregation pass;
-        NOT IN filters alone, so each plans as a null-aware anti join."""
-        addr, own, others = key
+    def _run_group(self, addr, view, env, filters) -> dict:
         registered = []
+        result: dict = {}
         try:
-            for name, other in others:
-                self.source.read(*other).createOrReplaceTempView(name)
+            for name, ks, tb in env:
+                self.source.read(ks, tb).createOrReplaceTempView(name)
                 registered.append(name)
-            if own is not None:
-                self.source.read(*addr).createOrReplaceTempView(own)
-                registered.append(own)
-                base = self.spark.table(own)
+            if view is not None:
+                self.source.read(*addr).createOrReplaceTempView(view)
+                registered.append(view)
+                base = self.spark.table(view)
             else:
                 base = self.source.read(*addr)
             shared, alone = [], []
             for f in dict.fromkeys(filters):
-                text = resolve_filter(f)
-                if text is None:
-                    shared.append((f, None))
+                if f is None:
+                    shared.append(f)
                     continue
                 try:
-                    base.where(text)
+                    base.where(f)
                 except Exception:
-                    self.cache[(key, f)] = (None, BAD_FILTER)
+                    result[f] = (None, BAD_FILTER)
                     continue
-                (alone if _NOT_IN.search(text) else shared).append((f, text))
-            for (f, _), n in zip(shared, self._count_together(base, [t for _, t in shared])):
-                self.cache[(key, f)] = n
-            for f, text in alone:
-                self.cache[(key, f)] = self._count_one(base, text)
+                (alone if _NOT_IN.search(f) else shared).append(f)
+            for f, n in zip(shared, self._count_together(base, shared)):
+                result[f] = n
+            for f in alone:
+                result[f] = self._count_one(base, f)
         finally:
             for name in reversed(registered):
                 self.spark.catalog.dropTempView(name)
+        return result
 
-    def _count_together(self, base: DataFrame, texts: list[str | None]) -> list[tuple[int | None, str | None]]:
-        """One scan counting every predicate (``None`` counts all rows).  If
-        the pass fails at run time, each predicate is counted alone so the
-        failing ones are told apart."""
+    def _count_together(self, base: DataFrame, texts: list) -> list:
         if not texts:
             return []
         flags = [F.lit(True) if t is None else F.expr(t) for t in texts]
@@ -139,83 +196,50 @@ class _Counter:
             return [(int(base.count()), None) if t is None else self._count_one(base, t) for t in texts]
 
     @staticmethod
-    def _count_one(base: DataFrame, text: str) -> tuple[int | None, str | None]:
+    def _count_one(base: DataFrame, text: str) -> tuple:
         try:
             return int(base.where(text).count()), None
         except Exception:
             return None, BAD_FILTER
 
 
-def dry_run(spark: SparkSession, entries: Sequence[DryRunEntry], source: SourceEndpoint) -> DataFrame:
-    """Rows each entry would export, or why it would fail.
+_KEY_COLS = ["keyspace", "table", "view", "view_missing", "env", "filter"]
 
-    Output: ``job_id, position, rows, error`` where error is ``no_table``,
-    ``no_view``, ``bad_filter`` or, for entries after a failure in the same
-    job, ``not_run``.
-    """
-    jobs: dict[int, _Job] = {}
-    for e in sorted(entries, key=lambda e: (e.job_id, e.position)):
-        jobs.setdefault(e.job_id, _Job([])).entries.append(e)
-    counter = _Counter(spark, source)
-    results: dict[tuple[int, int], tuple[int | None, str | None]] = {}
-    known: dict[tuple[str, str], bool] = {}
 
-    def exists(addr):
-        if addr not in known:
-            try:
-                source.read(*addr)
-                known[addr] = True
-            except TableNotFound:
-                known[addr] = False
-        return known[addr]
-
-    depth = max((len(j.entries) for j in jobs.values()), default=0)
-    for step in range(depth):
-        wave: list[tuple[_Job, DryRunEntry, tuple]] = []
-        for job in jobs.values():
-            if step >= len(job.entries):
-                continue
-            e = job.entries[step]
-            if job.stopped:
-                results[(e.job_id, e.position)] = (None, NOT_RUN)
-                continue
-            if not exists((e.keyspace, e.table)):
-                results[(e.job_id, e.position)] = (None, NO_TABLE)
-                job.stopped = True
-                continue
-            if e.temp_view is None:
-                results[(e.job_id, e.position)] = (None, NO_VIEW)
-                job.stopped = True
-                continue
-            wave.append((job, e, _group_key(e, job.views)))
-        groups: dict[tuple, list] = {}
-        for job, e, key in wave:
-            if (key, e.filter) not in counter.cache:
-                groups.setdefault(key, []).append(e.filter)
-        for key, filters in groups.items():
-            counter.run_group(key, filters)
-        for job, e, key in wave:
-            rows, error = counter.cache[(key, e.filter)]
-            results[(e.job_id, e.position)] = (rows, error)
-            job.views = {k: v for k, v in job.views.items() if k.lower() != e.temp_view.lower()}
-            job.views[e.temp_view] = (e.keyspace, e.table)
-            if error is not None:
-                job.stopped = True
-    data = [(jid, pos, rows, err) for (jid, pos), (rows, err) in sorted(results.items())]
-    return spark.createDataFrame(data, "job_id bigint, position int, rows bigint, error string")
-
-
-def entries_from_jobs(jobs: DataFrame) -> list[DryRunEntry]:
-    """The table entries of a job table (``job_id`` plus a ``tables`` list of
-    structs), in list order.  Job specs are small metadata; they are the
-    only thing brought to the driver."""
-    flat = jobs.select("job_id", F.posexplode_outer("tables").alias("pos", "t")).where(F.col("t").isNotNull())
-    rows = flat.select(
+def _key(q) -> tuple:
+    return (q.keyspace, q.table, q.view, q.view_missing, [tuple(e) for e in q.env], q.filter)
+
+
+def dry_run(spark: SparkSession, jobs: DataFrame, source: SourceEndpoint) -> DataFrame:
+    """Rows each entry of each job would export, or why it would fail.
+
+    ``jobs`` has ``job_id`` and ``tables`` (a list of structs with
+    keyspace, table, temp_view and filter).  Output: ``job_id, position,
+    rows, error`` where error is ``no_table``, ``no_view``, ``bad_filter``
+    or, for entries after a failure in the same job, ``not_run``.
+    """
+    entries = entry_questions(jobs.select("job_id", "tables"))
+    distinct = entries.select(*_KEY_COLS).dropDuplicates(_KEY_COLS)
+    answers = _Counter(spark, source).answer(distinct.collect())
+    answered = spark.createDataFrame(answers, QUESTION_SCHEMA + ", rows bigint, error string")
+    cond = [entries[c].eqNullSafe(answered[c]) for c in _KEY_COLS]
+    joined = entries.join(answered, cond, "left").select(entries["job_id"], entries["position"], "rows", "error")
+    first_error = F.min(F.when(F.col("error").isNotNull(), F.col("position"))).over(Window.partitionBy("job_id"))
+    stopped = F.col("position") > F.coalesce(first_error, F.lit(2**31 - 1))
+    return joined.select(
         "job_id",
-        (F.col("pos") + 1).alias("position"),
-        F.col("t.keyspace").alias("keyspace"),
-        F.col("t.table").alias("table"),
-        F.col("t.temp_view").alias("temp_view"),
-        F.col("t.filter").alias("filter"),
-    ).collect()
-    return [DryRunEntry(r.job_id, r.position, r.keyspace, r["table"], r.temp_view, r["filter"]) for r in rows]
+        "position",
+        F.when(stopped, F.lit(None).cast("bigint")).otherwise(F.col("rows")).alias("rows"),
+        F.when(stopped, F.lit(NOT_RUN)).otherwise(F.col("error")).alias("error"),
+    )
+
+
+def jobs_frame(spark: SparkSession, entries: Sequence[DryRunEntry]) -> DataFrame:
+    """A job table from entries held in Python (for one job spec)."""
+    by_job: dict[int, list] = {}
+    for e in sorted(entries, key=lambda e: (e.job_id, e.position)):
+        by_job.setdefault(e.job_id, []).append((e.keyspace, e.table, e.temp_view, e.filter))
+    return spark.createDataFrame(
+        list(by_job.items()),
+        "job_id bigint, tables array<struct<keyspace:string,table:string,temp_view:string,filter:string>>",
+    )

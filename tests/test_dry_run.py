@@ -3,7 +3,7 @@
 import pytest
 
 from tableferry.plans import artifact_tables as A
-from tableferry.plans.dry_run import dry_run, entries_from_jobs
+from tableferry.plans.dry_run import DryRunEntry, dry_run
 from tableferry.sources.endpoints import TableNotFound
 from tableferry.spec import resolve_filter
 
@@ -50,9 +50,41 @@ def one_at_a_time(spark, entries, source):
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 def test_grouped_equals_one_at_a_time(spark, data_root, sample):
     folder = f"{data_root}/{sample}"
-    entries = entries_from_jobs(spark.read.parquet(f"{folder}/transfer_jobs.parquet"))
+    jobs = spark.read.parquet(f"{folder}/transfer_jobs.parquet")
+    entries = [
+        DryRunEntry(j.job_id, i, t.keyspace, t.table, t.temp_view, t.filter)
+        for j in jobs.collect()
+        for i, t in enumerate(j.tables or [], start=1)
+    ]
     source = A.source(spark, folder)
-    got = {(r.job_id, r.position): (r.rows, r.error) for r in dry_run(spark, entries, source).collect()}
+    got = {(r.job_id, r.position): (r.rows, r.error) for r in dry_run(spark, jobs, source).collect()}
     assert got == one_at_a_time(spark, entries, source)
     assert {err for _, err in got.values()} >= {None, "bad_filter", "not_run"}
     assert not spark.catalog.listTables() or all(not t.isTemporary for t in spark.catalog.listTables())
+
+
+def test_views_replace_and_stay_within_their_job(spark, sf0001):
+    from tableferry.plans.dry_run import jobs_frame
+
+    # made-up job specs
+    specs = [
+        (1, 1, "registry", "stores", "v", None),
+        (1, 2, "storage", "path_map", "V", "creation IS NULL"),
+        (1, 3, "storage", "path_map", "p", "filesystem IN (SELECT filesystem FROM v)"),
+        (2, 1, "storage", "path_map", "p", "filesystem IN (SELECT store_key FROM v)"),
+        (3, 1, "registry", "stores", "stores", "store_type = 'hosted'"),
+        (3, 2, "storage", "path_map", "path_map", "filesystem NOT IN (SELECT store_key FROM STORES)"),
+        (3, 3, "storage", "nothing", "x", None),
+        (3, 4, "storage", "path_map", "y", None),
+        (4, 1, "storage", "path_map", None, None),
+        (4, 2, "storage", "path_map", "z", "   "),
+    ]
+    entries = [DryRunEntry(*s) for s in specs]
+    source = A.source(spark, sf0001)
+    got = {(r.job_id, r.position): (r.rows, r.error) for r in dry_run(spark, jobs_frame(spark, entries), source).collect()}
+    want = one_at_a_time(spark, entries, source)
+    assert got == want
+    assert got[(2, 1)] == (None, "bad_filter")
+    assert got[(1, 3)][1] is None and got[(1, 3)][0] == spark.read.parquet(f"{sf0001}/path_map.parquet").count()
+    assert got[(3, 3)] == (None, "no_table") and got[(3, 4)] == (None, "not_run")
+    assert got[(4, 1)] == (None, "no_view") and got[(4, 2)] == (None, "not_run")

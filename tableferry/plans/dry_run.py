@@ -21,7 +21,9 @@ the number of jobs.
 
 from __future__ import annotations
 
+import logging
 import re
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -129,28 +131,53 @@ class _Counter:
                 self.known[addr] = False
         return self.known[addr]
 
-    def answer(self, questions: list) -> list[tuple]:
-        out = []
-        groups: dict[tuple, list] = {}
+    def _groups(self, questions: list) -> tuple[list, dict]:
+        """Settle what needs no data; group the rest by table and views."""
+        settled, groups = [], {}
         for q in questions:
             addr = (q.keyspace, q.table)
             if not self.exists(addr):
-                out.append((*_key(q), None, NO_TABLE))
+                settled.append((*_key(q), None, NO_TABLE))
             elif q.view_missing:
-                out.append((*_key(q), None, NO_VIEW))
+                settled.append((*_key(q), None, NO_VIEW))
             elif any(not self.exists((e.keyspace, e.table)) for e in q.env):
                 # an earlier entry of the job names no table: this one never runs
-                out.append((*_key(q), None, NOT_RUN))
+                settled.append((*_key(q), None, NOT_RUN))
             else:
                 groups.setdefault((addr, q.view, tuple((e.name, e.keyspace, e.table) for e in q.env)), []).append(q)
+        return settled, groups
+
+    def check(self, questions: list) -> list[tuple]:
+        """Errors found without reading data: unknown tables, missing views,
+        filters that do not parse or resolve.  ``error`` is null when the
+        filter would run.  Failing filters are expected answers here, so
+        PySpark's error log of each one is held back meanwhile."""
+        out, groups = self._groups(questions)
+        with _quiet(QUERY_ERROR_LOGGER):
+            for (addr, view, env), qs in groups.items():
+                with self._views(addr, view, env) as base:
+                    for q in qs:
+                        out.append((*_key(q), None, self._analyse(base, q.filter)))
+        return out
+
+    def count(self, questions: list) -> list[tuple]:
+        """Row counts of filters that resolve; a filter failing at run time
+        gets ``bad_filter``."""
+        out, groups = self._groups(questions)
         for (addr, view, env), qs in groups.items():
-            counts = self._run_group(addr, view, env, [q.filter for q in qs])
-            out += [(*_key(q), *counts[q.filter]) for q in qs]
+            with self._views(addr, view, env) as base:
+                texts = list(dict.fromkeys(q.filter for q in qs))
+                shared = [t for t in texts if t is None or not _NOT_IN.search(t)]
+                result = dict(zip(shared, self._count_together(base, shared)))
+                for t in texts:
+                    if t not in result:
+                        result[t] = self._count_one(base, t)
+                out += [(*_key(q), *result[q.filter]) for q in qs]
         return out
 
-    def _run_group(self, addr, view, env, filters) -> dict:
+    @contextmanager
+    def _views(self, addr, view, env):
         registered = []
-        result: dict = {}
         try:
             for name, ks, tb in env:
                 self.source.read(ks, tb).createOrReplaceTempView(name)
@@ -158,30 +185,26 @@ class _Counter:
             if view is not None:
                 self.source.read(*addr).createOrReplaceTempView(view)
                 registered.append(view)
-                base = self.spark.table(view)
+                yield self.spark.table(view)
             else:
-                base = self.source.read(*addr)
-            shared, alone = [], []
-            for f in dict.fromkeys(filters):
-                if f is None:
-                    shared.append(f)
-                    continue
-                try:
-                    base.where(f)
-                except Exception:
-                    result[f] = (None, BAD_FILTER)
-                    continue
-                (alone if _NOT_IN.search(f) else shared).append(f)
-            for f, n in zip(shared, self._count_together(base, shared)):
-                result[f] = n
-            for f in alone:
-                result[f] = self._count_one(base, f)
+                yield self.source.read(*addr)
         finally:
             for name in reversed(registered):
                 self.spark.catalog.dropTempView(name)
-        return result
+
+    @staticmethod
+    def _analyse(base: DataFrame, text: str | None) -> str | None:
+        if text is None:
+            return None
+        try:
+            base.where(text)
+            return None
+        except Exception:
+            return BAD_FILTER
 
     def _count_together(self, base: DataFrame, texts: list) -> list:
+        """Simple and IN-subquery filters in one scan; if that fails at run
+        time, each is counted alone so the failing ones are told apart."""
         if not texts:
             return []
         flags = [F.lit(True) if t is None else F.expr(t) for t in texts]
@@ -203,13 +226,48 @@ class _Counter:
             return None, BAD_FILTER
 
 
+# PySpark logs every failed analysis with its stack trace under this name.
+QUERY_ERROR_LOGGER = "SQLQueryContextLogger"
+
+
+@contextmanager
+def _quiet(name: str):
+    logger = logging.getLogger(name)
+    level = logger.level
+    logger.setLevel(logging.CRITICAL)
+    try:
+        yield
+    finally:
+        logger.setLevel(level)
+
+
 _KEY_COLS = ["keyspace", "table", "view", "view_missing", "env", "filter"]
+_ANSWER_SCHEMA = QUESTION_SCHEMA + ", rows bigint, error string"
 
 
 def _key(q) -> tuple:
     return (q.keyspace, q.table, q.view, q.view_missing, [tuple(e) for e in q.env], q.filter)
 
 
+def _answers(spark: SparkSession, answers: list) -> DataFrame:
+    return spark.createDataFrame(answers, _ANSWER_SCHEMA)
+
+
+def _join_answers(entries: DataFrame, answered: DataFrame) -> DataFrame:
+    """Each entry with the answer to its question (null if not asked)."""
+    cond = [entries[c].eqNullSafe(answered[c]) for c in _KEY_COLS]
+    return entries.join(answered, cond, "left").select(
+        entries["*"], answered["rows"].alias("rows"), answered["error"].alias("error")
+    )
+
+
+def _stopped() -> "F.Column":
+    """Whether an earlier entry of the job failed.  The window spans one
+    job, whose entries all came from one row of the job table."""
+    first_error = F.min(F.when(F.col("error").isNotNull(), F.col("position"))).over(Window.partitionBy("job_id"))
+    return F.col("position") > F.coalesce(first_error, F.lit(2**31 - 1))
+
+
 def dry_run(spark: SparkSession, jobs: DataFrame, source: SourceEndpoint) -> DataFrame:
     """Rows each entry of each job would export, or why it would fail.
 
@@ -217,19 +275,34 @@ def dry_run(spark: SparkSession, jobs: DataFrame, source: SourceEndpoint) -> Dat
     keyspace, table, temp_view and filter).  Output: ``job_id, position,
     rows, error`` where error is ``no_table``, ``no_view``, ``bad_filter``
     or, for entries after a failure in the same job, ``not_run``.
+
+    Two passes over the distinct questions: first each is checked without
+    reading data (tables, views, parsing and resolving), so Spark can tell
+    which entries their jobs reach; then only the reached ones are counted.
     """
+    counter = _Counter(spark, source)
     entries = entry_questions(jobs.select("job_id", "tables"))
-    distinct = entries.select(*_KEY_COLS).dropDuplicates(_KEY_COLS)
-    answers = _Counter(spark, source).answer(distinct.collect())
-    answered = spark.createDataFrame(answers, QUESTION_SCHEMA + ", rows bigint, error string")
-    cond = [entries[c].eqNullSafe(answered[c]) for c in _KEY_COLS]
-    joined = entries.join(answered, cond, "left").select(entries["job_id"], entries["position"], "rows", "error")
-    first_error = F.min(F.when(F.col("error").isNotNull(), F.col("position"))).over(Window.partitionBy("job_id"))
-    stopped = F.col("position") > F.coalesce(first_error, F.lit(2**31 - 1))
-    return joined.select(
+    questions = entries.select(*_KEY_COLS).dropDuplicates(_KEY_COLS)
+    checked = _join_answers(entries, _answers(spark, counter.check(questions.collect())))
+    reached = (
+        checked.withColumn("_stopped", _stopped())
+        .where(~F.col("_stopped") & F.col("error").isNull())
+        .select(*_KEY_COLS)
+        .dropDuplicates(_KEY_COLS)
+    )
+    counts = _answers(spark, counter.count(reached.collect()))
+    with_counts = _join_answers(checked.select(*entries.columns, F.col("error").alias("static_error")), counts)
+    result = with_counts.select(
+        "job_id",
+        "position",
+        "rows",
+        F.coalesce(F.col("static_error"), F.col("error")).alias("error"),
+    )
+    stopped = F.col("_stopped")
+    return result.withColumn("_stopped", _stopped()).select(
         "job_id",
         "position",
-        F.when(stopped, F.lit(None).cast("bigint")).otherwise(F.col("rows")).alias("rows"),
+        F.when(stopped | F.col("error").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("rows")).alias("rows"),
         F.when(stopped, F.lit(NOT_RUN)).otherwise(F.col("error")).alias("error"),
     )
 

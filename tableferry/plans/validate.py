@@ -27,41 +27,40 @@ def validate_jobs(jobs: DataFrame) -> DataFrame:
 
     ``destination``: with shared storage, two entries of one job naming the
     same keyspace and table would write the same location, so the later
-    one would replace the earlier.  That needs the number of entries per
-    (job, keyspace, table): an aggregation joined back, both keyed by job.
+    one would replace the earlier.  A job's entries are one list in one row,
+    so the count of entries with the same address is taken inside the row
+    (no grouping, no shuffle).
     """
+    tables = F.col("tables")
+
+    def same_place(e):
+        return F.size(
+            F.filter(tables, lambda x: x["keyspace"].eqNullSafe(e["keyspace"]) & x["table"].eqNullSafe(e["table"]))
+        )
+
+    per_entry = F.transform(
+        tables, lambda e, i: F.struct((i + 1).alias("position"), e.alias("t"), same_place(e).alias("same_place"))
+    )
     entries = jobs.select(
         "job_id",
         F.coalesce(F.col("shared_storage"), F.lit(False)).alias("shared_storage"),
         R.file_format(F.col("file_format")).alias("file_format"),
-        F.posexplode("tables").alias("pos", "t"),
+        F.explode(per_entry).alias("e"),
     ).select(
         "job_id",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("t.keyspace").alias("keyspace"),
-        F.col("t.table").alias("table_name"),
+        F.col("e.position").cast("int").alias("position"),
+        F.col("e.t.keyspace").alias("keyspace"),
+        F.col("e.t.table").alias("table_name"),
         "file_format",
         "shared_storage",
-        R.consistency(F.col("t.output_consistency_level")).alias("consistency"),
-        R.batch_rows(F.col("t.output_batch_size_rows")).alias("batch_rows"),
-        R.batch_bytes(F.col("t.output_batch_size_bytes")).alias("batch_bytes"),
-        R.concurrent_writes(F.col("t.output_concurrent_writes")).alias("concurrent_writes"),
-        R.filter_text(F.col("t.filter")).alias("filter"),
-        F.col("t.temp_view").isNull().alias("_no_view"),
-    )
-    same_place = (
-        entries.groupBy("job_id", "keyspace", "table_name")
-        .agg(F.count(F.lit(1)).alias("_entries"))
+        R.consistency(F.col("e.t.output_consistency_level")).alias("consistency"),
+        R.batch_rows(F.col("e.t.output_batch_size_rows")).alias("batch_rows"),
+        R.batch_bytes(F.col("e.t.output_batch_size_bytes")).alias("batch_bytes"),
+        R.concurrent_writes(F.col("e.t.output_concurrent_writes")).alias("concurrent_writes"),
+        R.filter_text(F.col("e.t.filter")).alias("filter"),
+        F.col("e.t.temp_view").isNull().alias("_no_view"),
+        F.col("e.same_place").alias("_entries"),
     )
-    joined = entries.join(
-        same_place,
-        on=[
-            entries["job_id"] == same_place["job_id"],
-            entries["keyspace"].eqNullSafe(same_place["keyspace"]),
-            entries["table_name"].eqNullSafe(same_place["table_name"]),
-        ],
-        how="left",
-    ).select(entries["*"], same_place["_entries"])
     codes = F.array(
         F.when(F.col("file_format").isNull(), F.lit(PROBLEM_FORMAT)),
         F.when(~R.consistency_known(F.col("consistency")), F.lit(PROBLEM_CONSISTENCY)),
@@ -73,7 +72,7 @@ def validate_jobs(jobs: DataFrame) -> DataFrame:
         F.when(F.col("shared_storage") & (F.col("_entries") > 1), F.lit(PROBLEM_DESTINATION)),
     )
     problems = F.array_sort(F.array_distinct(F.array_compact(codes)))
-    return joined.select(
+    return entries.select(
         "job_id",
         "position",
         "keyspace",

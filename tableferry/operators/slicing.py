@@ -78,6 +78,30 @@ def slice_predicates(column: str, bounds: Sequence[str | None]) -> list[str]:
     return out
 
 
+def planned_predicates(plan: DataFrame, column: str, prefix: str = "slice") -> dict[str, str]:
+    """Predicates for the slices of :func:`plan_slices`, named
+    ``<prefix>_<n>``; slice 0 takes null values.  Bounds are written as UTC
+    instants with microseconds, so the predicates reproduce the plan's
+    counts whatever the session time zone."""
+    rows = plan.select(
+        "slice",
+        F.date_format(F.to_utc_timestamp("lower", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
+        F.date_format(F.to_utc_timestamp("upper", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("hi"),
+    ).collect()
+    out = {}
+    for r in sorted(rows, key=lambda r: r.slice):
+        if r.slice == 0:
+            out[f"{prefix}_0"] = f"`{column}` IS NULL"
+            continue
+        parts = [f"`{column}` IS NOT NULL"]
+        if r.lo is not None:
+            parts.append(f"`{column}` >= to_utc_timestamp(TIMESTAMP_NTZ '{r.lo}', 'UTC')")
+        if r.hi is not None:
+            parts.append(f"`{column}` < to_utc_timestamp(TIMESTAMP_NTZ '{r.hi}', 'UTC')")
+        out[f"{prefix}_{r.slice}"] = " AND ".join(parts)
+    return out
+
+
 def count_matches(predicates: Sequence[str]):
     """How many of the predicates hold for a row, null counting as false."""
     total = F.lit(0)

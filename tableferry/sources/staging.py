@@ -218,13 +218,22 @@ class StagingArea:
     def write_snapshot(self, df: DataFrame, dataset_id: str, file_format: str = "parquet") -> StagedRun:
         return self.snapshot(dataset_id).write_run(df, file_format)
 
-    def read_snapshot(self, dataset_id: str, runs: str = "latest", with_run_id: bool = False) -> DataFrame:
+    def read_snapshot(self, dataset_id: str, runs="latest", with_run_id: bool = False) -> DataFrame:
+        """Read a snapshot id: its newest complete run (``"latest"``), every
+        complete run (``"all"``, repeats kept), or the listed run ids."""
         ds = self.snapshot(dataset_id)
         if runs == "latest":
             return ds.read_latest(with_run_id)
         if runs == "all":
             return ds.read_all(with_run_id)
-        raise ValueError("runs must be 'latest' or 'all'")
+        if isinstance(runs, (list, tuple, set)):
+            wanted = set(int(r) for r in runs)
+            chosen = [r for r in ds.complete_runs() if r.run_id in wanted]
+            missing = wanted - {r.run_id for r in chosen}
+            if missing:
+                raise FileNotFoundError(f"no complete run {sorted(missing)} in {ds.path}")
+            return ds.read_runs(chosen, with_run_id)
+        raise ValueError("runs must be 'latest', 'all' or a list of run ids")
 
     def write_shared(self, df: DataFrame, keyspace: str, table: str, file_format: str = "parquet") -> StagedRun:
         return self.shared(keyspace, table).write_run(df, file_format)

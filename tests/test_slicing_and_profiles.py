@@ -61,3 +61,20 @@ def test_empty_input_still_reported(spark, sf0001):
     pm = spark.read.parquet(f"{sf0001}/path_map.parquet")
     est = {r.source: r.estimate for r in estimate_distinct_keys({"all": pm, "none": pm.limit(0)}, A.PATH_MAP_KEY).collect()}
     assert est["none"] == 0.0 and est["all"] > 0
+
+
+def test_planned_slices_export_every_row_once(spark, sf001):
+    from tableferry.operators.slicing import planned_predicates
+    from tableferry.plans.export import export_slices, read_slices
+    from tableferry.session import new_work_dir
+    from tableferry.sources.staging import StagingArea
+
+    pm = spark.read.parquet(f"{sf001}/path_map.parquet")
+    plan = plan_slices(pm, "creation", 8)
+    preds = planned_predicates(plan, "creation")
+    assert slice_coverage(pm, preds, ["filename"]).count() == 0
+    area = StagingArea(spark, new_work_dir(spark, "t-planned"))
+    runs = export_slices(spark, pm, preds, area, "pm")
+    counts = {r.slice: r.rows for r in plan.collect()}
+    assert {name: run.rows for name, run in runs.items()} == {f"slice_{n}": c for n, c in counts.items()}
+    assert read_slices(area, "pm", list(preds)).drop("slice").exceptAll(pm).count() == 0

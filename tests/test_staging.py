@@ -139,6 +139,9 @@ def test_runs_accumulate_and_latest_is_read(spark, area):
     r2 = area.write_snapshot(b, "acc", "csv")
     assert r2.run_id > r1.run_id
     assert _rows(area.read_snapshot("acc")) == _rows(b)
+    assert _rows(area.read_snapshot("acc", runs=[r1.run_id])) == _rows(a)
+    with pytest.raises(FileNotFoundError):
+        area.read_snapshot("acc", runs=[r1.run_id + 1])
     both = area.read_snapshot("acc", runs="all", with_run_id=True)
     assert both.count() == len(STRING_ROWS)
     assert {r.run_id for r in both.select("run_id").distinct().collect()} == {r1.run_id, r2.run_id}

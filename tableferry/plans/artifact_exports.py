@@ -331,7 +331,7 @@ def migrate_recent_paths(spark: SparkSession, root: str) -> DataFrame:
     """Move path map rows created after 2023-08-08 to an empty target through
     shared Parquet staging; return the target afterwards."""
     from tableferry.plans.load import import_tables
-    from tableferry.sinks.targets import FileTable
+    from tableferry.sinks.targets import FileTable, suggest_buckets
 
     A.start(spark)
     staging = A.staging_area(spark, "migrate")
@@ -344,7 +344,11 @@ def migrate_recent_paths(spark: SparkSession, root: str) -> DataFrame:
     source = A.source(spark, root)
     export_tables(spark, job, source, staging)
     target = FileTable.create_empty(
-        spark, staging.root + "/_target/path_map", A.PATH_MAP_KEY, source.read(*A.ADDRESS["path_map"]).schema
+        spark,
+        staging.root + "/_target/path_map",
+        A.PATH_MAP_KEY,
+        source.read(*A.ADDRESS["path_map"]).schema,
+        buckets=suggest_buckets(spark, source.tables[A.ADDRESS["path_map"]]),
     )
     import_tables(spark, job, staging, lambda entry: target)
     return target.read()

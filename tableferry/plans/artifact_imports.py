@@ -18,7 +18,7 @@ from tableferry.operators.upsert import dedupe_latest, refuse_null_keys, split_n
 from tableferry.plans import artifact_tables as A
 from tableferry.plans.load import RunProgress, import_runs
 from tableferry.plans.migrate import arrival_report
-from tableferry.sinks.targets import FileTable
+from tableferry.sinks.targets import FileTable, suggest_buckets
 from tableferry.sources.staging import StagingArea
 from tableferry.spec import TableEntry, TransferJob, WriteTuning
 
@@ -33,8 +33,12 @@ _JOIN_SQL = "t.filesystem = i.filesystem AND t.parent_path = i.parent_path AND t
 
 def existing_target(spark: SparkSession, root: str, staging: StagingArea) -> FileTable:
     """A file-backed target whose first version is the target cluster's
-    path map as given (registered in place, not copied)."""
-    return FileTable.adopt(spark, staging.root + "/_target/path_map", A.PATH_MAP_KEY, f"{root}/target_path_map.parquet")
+    path map as given (registered in place, not copied); later versions are
+    bucketed by key, sized from the table."""
+    path = f"{root}/target_path_map.parquet"
+    return FileTable.adopt(
+        spark, staging.root + "/_target/path_map", A.PATH_MAP_KEY, path, buckets=suggest_buckets(spark, path)
+    )
 
 
 # -- reading the staging area -------------------------------------------------
@@ -340,7 +344,11 @@ def migrate_four_tables(spark: SparkSession, root: str) -> DataFrame:
     export_tables(spark, job, source, staging)
     targets = {
         e.address: FileTable.create_empty(
-            spark, f"{staging.root}/_target/{A.TABLES[e.address]}", e.key, source.read(*e.address).schema
+            spark,
+            f"{staging.root}/_target/{A.TABLES[e.address]}",
+            e.key,
+            source.read(*e.address).schema,
+            buckets=suggest_buckets(spark, source.tables[e.address]),
         )
         for e in job.tables
     }

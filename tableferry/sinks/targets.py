@@ -15,9 +15,11 @@ quarantine dataset is given they are staged there for inspection.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -35,6 +37,16 @@ _VERSION_RE = re.compile(r"^v-(\d{10})$")
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
+# Bytes of Parquet per bucket when a bucket count is derived from a size.
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def suggest_buckets(spark: SparkSession, path: str, bytes_per_bucket: int = BUCKET_BYTES) -> int:
+    """A bucket count for a table of the size of the dataset at ``path``:
+    one bucket per ``bytes_per_bucket`` of files, at least one."""
+    return max(1, -(-fs.total_bytes(spark, path) // bytes_per_bucket))
+
+
 @dataclass(frozen=True)
 class LoadResult:
     loaded_rows: int
@@ -43,12 +55,21 @@ class LoadResult:
 
 
 class FileTable:
-    """A Parquet table with a primary key, updated by versioned upserts."""
+    """A Parquet table with a primary key, updated by versioned upserts.
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+    With ``buckets`` each version is written bucketed and sorted by the key
+    (Spark bucketing, registered in the session catalog as an external
+    table while it is read or written).  A load then joins the current
+    version where it lies: only the incoming rows are shuffled, into the
+    table's buckets, instead of both sides.  Choose the bucket count like a
+    shuffle partition count for the table's size.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = tuple(key)
+        self.buckets = buckets
 
     def __repr__(self) -> str:
         return f"FileTable({self.root!r}, key={self.key})"
@@ -79,8 +100,26 @@ class FileTable:
         schema = StructType.fromJson(manifest["schema"])
         if manifest["data"] is None:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if manifest.get("buckets"):
+            return self._bucketed(manifest["data"], schema, int(manifest["buckets"]))
         return self.spark.read.schema(schema).parquet(manifest["data"])
 
+    def _catalog_name(self, path: str) -> str:
+        return "tableferry_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
+
+    def _bucketed(self, path: str, schema: StructType, buckets: int) -> DataFrame:
+        """A bucketed version, through an external catalog entry (the entry
+        only describes the files; dropping it never touches them)."""
+        name = self._catalog_name(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        key = ", ".join(f"`{k}`" for k in self.key)
+        location = path.replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return self.spark.table(name)
+
     def read(self) -> DataFrame:
         return self._read_version(self.current()[1])
 
@@ -94,16 +133,49 @@ class FileTable:
         taken = [int(m.group(1)) for st in fs.list_dir(self.spark, self.root) if (m := _VERSION_RE.match(st.name))]
         return max(taken) + 1 if taken else 0
 
+    @contextmanager
+    def _bucket_shuffles(self):
+        """Plan this table's writes with one shuffle partition per bucket, so
+        incoming rows are shuffled straight into the buckets and the
+        bucketed version needs no exchange."""
+        if self.buckets is None and self.exists():
+            self.buckets = self.current()[1].get("table_buckets")
+        if not self.buckets:
+            yield
+            return
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.buckets))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(key, before)
+
     def _commit(self, df: DataFrame, info: dict) -> tuple[int, int]:
         number = self._next_number()
         path = fs.join(self.root, f"v-{number:010d}")
         observed = Observation(f"table_rows_{number}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        with self._bucket_shuffles():
+            if self.buckets:
+                name = self._catalog_name(path)
+                (
+                    counted.write.mode("errorifexists")
+                    .format("parquet")
+                    .bucketBy(self.buckets, *self.key)
+                    .sortBy(*self.key)
+                    .option("path", path)
+                    .saveAsTable(name)
+                )
+            else:
+                counted.write.mode("errorifexists").parquet(path)
         manifest = {
             "version": number,
             "data": path,
             "rows": int(observed.get["rows"]),
             "schema": json.loads(df.schema.json()),
+            "buckets": self.buckets,
+            "table_buckets": self.buckets,
             "committed_at": int(time.time() * 1000),
             **info,
         }
@@ -111,27 +183,28 @@ class FileTable:
         return number, manifest["rows"]
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, key: Sequence[str], rows: DataFrame) -> "FileTable":
+    def create(cls, spark: SparkSession, root: str, key: Sequence[str], rows: DataFrame, buckets: int | None = None) -> "FileTable":
         """A new table whose first version holds ``rows``."""
-        table = cls(spark, root, key)
+        table = cls(spark, root, key, buckets)
         if table.exists():
             raise FileExistsError(f"target table {root} already exists")
         table._commit(rows, {"loaded": "create"})
         return table
 
     @classmethod
-    def create_empty(cls, spark: SparkSession, root: str, key: Sequence[str], schema: StructType) -> "FileTable":
+    def create_empty(cls, spark: SparkSession, root: str, key: Sequence[str], schema: StructType, buckets: int | None = None) -> "FileTable":
         """A new table with no rows: version 0 is a manifest alone."""
-        return cls._register(spark, root, key, schema, None, 0, "create")
+        return cls._register(spark, root, key, schema, None, 0, "create", buckets)
 
     @classmethod
-    def adopt(cls, spark: SparkSession, root: str, key: Sequence[str], data_path: str) -> "FileTable":
-        """Register an existing Parquet dataset as version 0, without copying it."""
-        return cls._register(spark, root, key, spark.read.parquet(data_path).schema, data_path, None, "adopt")
+    def adopt(cls, spark: SparkSession, root: str, key: Sequence[str], data_path: str, buckets: int | None = None) -> "FileTable":
+        """Register an existing Parquet dataset as version 0, without copying
+        it.  Later versions are bucketed if ``buckets`` is given."""
+        return cls._register(spark, root, key, spark.read.parquet(data_path).schema, data_path, None, "adopt", buckets)
 
     @classmethod
-    def _register(cls, spark, root, key, schema: StructType, data: str | None, rows: int | None, how: str) -> "FileTable":
-        table = cls(spark, root, key)
+    def _register(cls, spark, root, key, schema: StructType, data: str | None, rows: int | None, how: str, buckets: int | None = None) -> "FileTable":
+        table = cls(spark, root, key, buckets)
         if table.exists():
             raise FileExistsError(f"target table {root} already exists")
         path = fs.join(table.root, f"v-{0:010d}")
@@ -143,6 +216,8 @@ class FileTable:
             "schema": json.loads(schema.json()),
             "committed_at": int(time.time() * 1000),
             "loaded": how,
+            "buckets": None,
+            "table_buckets": buckets,
         }
         fs.write_text(spark, fs.join(path, VERSION_MARKER), json.dumps(manifest))
         return table

@@ -65,6 +65,12 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)

@@ -143,3 +143,27 @@ def test_dedupe_reduces_hot_key_before_shuffle(spark):
     assert "partial_max" in plan
     assert out.where("pk = 'hot'").collect()[0].n == 19998
     assert out.count() == 20000 - 6667 + 1
+
+
+def test_bucketed_table_loads_like_a_plain_one_and_keeps_the_target_in_place(spark, frames):
+    t, i = frames
+    root = new_work_dir(spark, "test-buckets")
+    plain = FileTable.create(spark, root + "/plain", KEY, t)
+    bucketed = FileTable.create(spark, root + "/bucketed", KEY, t, buckets=4)
+    for table in (plain, bucketed):
+        table.load(i, order_by=["run_id"])
+        table.load(i.where("run_id = 1"), order_by=["run_id"])
+    assert _sorted(bucketed.read()) == _sorted(plain.read())
+    reopened = FileTable(spark, root + "/bucketed", KEY)
+    assert reopened.history()[-1]["buckets"] == 4
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        merged = upsert(reopened.read(), dedupe_latest(split_null_keys(i, KEY)[0], KEY, ["run_id"]).drop("run_id"), KEY)
+        merged.collect()
+        plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # one exchange, for the incoming rows; the bucketed version is read in place
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Bucketed: true" in plan

@@ -1,6 +1,8 @@
 """Upsert by key: brute force comparison and the properties a load must keep."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tableferry.operators.upsert import dedupe_latest, split_null_keys, upsert
@@ -167,3 +169,25 @@ def test_bucketed_table_loads_like_a_plain_one_and_keeps_the_target_in_place(spa
     # one exchange, for the incoming rows; the bucketed version is read in place
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Bucketed: true" in plan
+
+
+_KEYS = st.sampled_from(["a", "b", "B", "b ", None])
+_ROWS = st.lists(
+    st.tuples(st.integers(1, 3), _KEYS, st.one_of(st.none(), st.integers(1, 2)), st.one_of(st.none(), st.text(max_size=3)), st.one_of(st.none(), st.integers(-5, 5))),
+    max_size=25,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(incoming=_ROWS, columns=st.sampled_from([("v", "n"), ("n",), ("v",)]))
+def test_random_loads_match_brute_force(spark, incoming, columns):
+    # the run winning per key must be unique, so give same-run duplicates equal values
+    first = {}
+    for run, pk, ck, v, n in incoming:
+        first.setdefault((run, pk, ck), (v, n))
+    rows = [(run, pk, ck, *first[(run, pk, ck)]) for run, pk, ck, _, _ in incoming]
+    t = spark.createDataFrame(TARGET, SCHEMA)
+    i = spark.createDataFrame(rows, "run_id int, " + SCHEMA).select("run_id", "pk", "ck", *columns)
+    loadable, _ = split_null_keys(i, KEY)
+    best = dedupe_latest(loadable, KEY, ["run_id"]).drop("run_id")
+    assert _sorted(upsert(t, best, KEY)) == brute_force(TARGET, rows, list(columns))

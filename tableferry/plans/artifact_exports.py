@@ -10,6 +10,7 @@ the datasets) and the tests compare the two.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -284,8 +285,7 @@ def run_export_job(spark: SparkSession, root: str, job: TransferJob, staging: St
     under the source tables' dataset names."""
     results = export_tables(spark, job, A.source(spark, root), staging, resume=resume)
     renamed = [
-        type(r)(r.position, A.TABLES.get(job.tables[r.position - 1].address, r.table_name), r.rows_staged, r.run, r.skipped)
-        for r in results
+        replace(r, table_name=A.TABLES.get(job.tables[r.position - 1].address, r.table_name)) for r in results
     ]
     return results_frame(spark, renamed)
 

@@ -4,10 +4,11 @@
   table's write tuning; an insert there is already an upsert by key.  It
   needs the connector on the classpath.
 * :class:`FileTable` gives the same result on files: a versioned Parquet
-  table.  A load reads the current version, merges the incoming rows by key
-  and writes a new version folder; the version marker is written last, so
-  readers switch only to a whole version and a failed load leaves the
-  previous one current.  Loading never overwrites a path it is reading.
+  table, optionally bucketed by key.  A load reads the current version,
+  merges the incoming rows by key and writes a new version folder; the
+  version marker is written last, so readers switch only to a whole version
+  and a failed load leaves the previous one current.  Loading never
+  overwrites a path it is reading.
 
 Rows with a null key column are refused: they are never loaded, and when a
 quarantine dataset is given they are staged there for inspection.
@@ -36,7 +37,6 @@ VERSION_MARKER = "_VERSION"
 _VERSION_RE = re.compile(r"^v-(\d{10})$")
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
-
 # Bytes of Parquet per bucket when a bucket count is derived from a size.
 BUCKET_BYTES = 256 * 1024 * 1024
 

@@ -79,5 +79,8 @@ def staged_inventory(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     if not parts:
-        return spark.createDataFrame([], "dataset string, files bigint, bytes bigint, rows bigint")
+        return spark.range(0).selectExpr(
+            "CAST(NULL AS STRING) AS dataset", "CAST(NULL AS BIGINT) AS files",
+            "CAST(NULL AS BIGINT) AS bytes", "CAST(NULL AS BIGINT) AS rows",
+        )
     return reduce(lambda a, b: a.unionByName(b), parts)

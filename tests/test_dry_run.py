@@ -47,7 +47,7 @@ def one_at_a_time(spark, entries, source):
     return out
 
 
-@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "odd"])
 def test_grouped_equals_one_at_a_time(spark, data_root, sample):
     folder = f"{data_root}/{sample}"
     jobs = spark.read.parquet(f"{folder}/transfer_jobs.parquet")

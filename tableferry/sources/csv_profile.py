@@ -10,7 +10,9 @@ cannot carry are encoded as text on the way out and decoded on the way back:
   marker ``\\N``; a string that itself starts with a backslash gets one more
   backslash in front, so the text ``\\N`` can never be mistaken for null;
 * binary: base64;
-* arrays, maps and structs: JSON, with microsecond timestamps inside;
+* arrays, maps and structs: JSON, with microsecond timestamps inside; a
+  map whose keys are not strings is written as a JSON list of key/value
+  entries (JSON object keys are text);
 * timestamps: ISO 8601 with six fraction digits and the zone offset.
 
 Decoding needs the original schema, which is stored beside each staged run.
@@ -90,11 +92,44 @@ def encoded_schema(schema: StructType) -> StructType:
     )
 
 
+def _keyed_by_text(dt: DataType) -> bool:
+    return isinstance(dt, MapType) and isinstance(dt.keyType, StringType)
+
+
+def _nested_maps_have_text_keys(dt: DataType) -> bool:
+    """Whether every map inside ``dt`` has string keys (JSON can carry it)."""
+    if isinstance(dt, MapType):
+        return _keyed_by_text(dt) and _nested_maps_have_text_keys(dt.valueType)
+    if isinstance(dt, ArrayType):
+        return _nested_maps_have_text_keys(dt.elementType)
+    if isinstance(dt, StructType):
+        return all(_nested_maps_have_text_keys(f.dataType) for f in dt.fields)
+    return True
+
+
+def _entries_type(dt: MapType) -> ArrayType:
+    return ArrayType(StructType([StructField("key", dt.keyType, False), StructField("value", dt.valueType, True)]))
+
+
+def check_schema(schema: StructType) -> None:
+    """Refuse, before writing, columns the profile cannot bring back."""
+    for f in schema.fields:
+        dt = f.dataType
+        inner = dt.valueType if isinstance(dt, MapType) else dt
+        if not _nested_maps_have_text_keys(inner) or (isinstance(dt, MapType) and not _nested_maps_have_text_keys(dt.keyType)):
+            raise ValueError(
+                f"column {f.name!r} ({dt.simpleString()}) nests a map with non-string keys, "
+                "which CSV staging cannot carry; stage it as Parquet"
+            )
+
+
 def _encode(col: Column, dt: DataType) -> Column:
     if isinstance(dt, StringType):
         return F.when(col.startswith("\\"), F.concat(F.lit("\\"), col)).otherwise(col)
     if isinstance(dt, BinaryType):
         return F.base64(col)
+    if isinstance(dt, MapType) and not _keyed_by_text(dt):
+        return F.to_json(F.map_entries(col), JSON_OPTIONS)
     if isinstance(dt, _NESTED):
         return F.to_json(col, JSON_OPTIONS)
     return col
@@ -105,6 +140,8 @@ def _decode(col: Column, dt: DataType) -> Column:
         return F.when(col.startswith("\\"), F.substring(col, 2, 2147483647)).otherwise(col)
     if isinstance(dt, BinaryType):
         return F.unbase64(col)
+    if isinstance(dt, MapType) and not _keyed_by_text(dt):
+        return F.map_from_entries(F.from_json(col, _entries_type(dt), JSON_OPTIONS))
     if isinstance(dt, _NESTED):
         return F.from_json(col, dt, JSON_OPTIONS)
     return col
@@ -112,6 +149,7 @@ def _decode(col: Column, dt: DataType) -> Column:
 
 def encode(df: DataFrame) -> DataFrame:
     """Turn ``df`` into columns CSV can carry without loss."""
+    check_schema(df.schema)
     return df.select(
         [_encode(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields]
     )

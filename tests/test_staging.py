@@ -210,3 +210,24 @@ def test_unmanaged_exports_are_read_when_finished(spark):
     assert read_unmanaged(spark, f"{root}/parquet").schema == df.schema
     with pytest.raises(FileNotFoundError):
         read_unmanaged(spark, f"{root}/nothing")
+
+
+def test_maps_with_other_keys_and_single_null_column(spark, area):
+    df = spark.createDataFrame(
+        [(1, {1: "a", 2: None}, {dt.date(2024, 1, 1): 5}), (2, {}, None), (3, None, {})],
+        "id int, m map<int,string>, d map<date,int>",
+    )
+    area.write_snapshot(df, "maps", "csv")
+    assert _rows(area.read_snapshot("maps")) == _rows(df)
+    one = spark.createDataFrame([(None,), ("",), ("x",)], "v string")
+    area.write_snapshot(one, "one", "csv")
+    assert sorted(area.read_snapshot("one").collect(), key=str) == sorted(one.collect(), key=str)
+
+
+def test_nested_maps_with_other_keys_are_refused_before_writing(spark, area):
+    df = spark.createDataFrame([(1, [{1: "a"}])], "id int, xs array<map<int,string>>")
+    with pytest.raises(ValueError, match="stage it as Parquet"):
+        area.write_snapshot(df, "nested", "csv")
+    assert area.snapshot("nested").runs() == []
+    area.write_snapshot(df, "nested", "parquet")
+    assert _rows(area.read_snapshot("nested")) == _rows(df)

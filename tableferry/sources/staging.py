@@ -36,6 +36,9 @@ from pyspark.sql.types import LongType, StructType
 from tableferry.sources import csv_profile, fs
 
 COMPLETE_MARKER = "_COMPLETE"
+# Sibling folder of a dataset where each completed run is announced by a
+# small JSON file, for readers that follow a dataset as a stream.
+ANNOUNCE_SUFFIX = ".runs"
 SCHEMA_FILE = "_schema.json"
 RUN_PREFIX = "run-"
 FORMATS = ("parquet", "csv")
@@ -147,8 +150,15 @@ class StagedDataset:
         fs.write_text(self.spark, fs.join(run_path, SCHEMA_FILE), df.schema.json())
         manifest = {"run_id": run_id, "format": file_format, "rows": rows, "finished_at": _now_millis()}
         fs.write_text(self.spark, fs.join(run_path, COMPLETE_MARKER), json.dumps(manifest))
+        fs.write_text(self.spark, fs.join(self.announcements, f"run-{run_id}.json"), json.dumps(manifest))
         return StagedRun(self.path, run_id, run_path, True, file_format, rows)
 
+    @property
+    def announcements(self) -> str:
+        """Folder with one JSON file per completed run, written after its
+        marker; a stream over it sees each run once, only when whole."""
+        return self.path + ANNOUNCE_SUFFIX
+
     # reading -----------------------------------------------------------
     def _read_one_format(self, runs: list[StagedRun], schema: StructType, file_format: str) -> DataFrame:
         paths = [r.path for r in runs]

@@ -1,10 +1,12 @@
 """Streaming import: upsert staged runs into a target as they arrive.
 
-Export runs land as Parquet files in a landing folder, in increasing run
-order.  A Structured Streaming file source picks up new files; every
-micro-batch is upserted into a :class:`~tableferry.sinks.targets.FileTable`
-by key, the newest run in the batch winning per key.  Rows of incomplete
-runs are never applied and rows with a null key column are refused.
+Two sources: :func:`start_run_stream` follows a staged dataset through the
+announcement each completed run writes (the usual case), and
+:func:`start_import_stream` follows a landing folder of Parquet files whose
+rows carry their run id and completeness.  Either way every micro-batch is
+upserted into a :class:`~tableferry.sinks.targets.FileTable` by key, the
+newest run in the batch winning per key; rows of incomplete runs are never
+applied and rows with a null key column are refused.
 
 Exactly once: the stream's checkpoint records which files each batch
 took, and every target version records the batch that wrote it, so a batch
@@ -79,6 +81,48 @@ def start_import_stream(
     )
 
 
+def start_run_stream(
+    spark: SparkSession,
+    dataset: StagedDataset,
+    target: FileTable,
+    checkpoint: str,
+    tuning: WriteTuning | None = None,
+    runs_per_batch: int | None = None,
+    quarantine: StagedDataset | None = None,
+    stream_name: str = "runs",
+) -> StreamingQuery:
+    """Follow a staged dataset: every run announced as complete is loaded
+    into ``target`` in run order, newest run winning per key.
+
+    The stream reads only the small announcement files (a run is announced
+    after its marker, so it is never picked up half written); each
+    micro-batch then reads the announced runs' files with their stored
+    schema and upserts them.  Only the run ids of a batch reach the driver.
+    """
+    reader = spark.readStream.schema("run_id bigint, format string, rows bigint, finished_at bigint")
+    if runs_per_batch:
+        reader = reader.option("maxFilesPerTrigger", runs_per_batch)
+    announced = reader.json(dataset.announcements)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        label = f"{BATCH_LABEL}:{stream_name}"
+        if batch_id in target.applied(label):
+            return
+        ids = sorted(int(r.run_id) for r in batch.select("run_id").collect())
+        if not ids:
+            return
+        runs = [r for r in dataset.complete_runs() if r.run_id in set(ids)]
+        rows = dataset.read_runs(runs, with_run_id=True)
+        target.load(rows, tuning, order_by=["run_id"], quarantine=quarantine, note={label: [batch_id], "runs": ids})
+
+    return (
+        announced.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .queryName(f"import_{stream_name}")
+        .start()
+    )
+
+
 def run_available(query: StreamingQuery) -> None:
     """Process everything that has landed so far."""
     query.processAllAvailable()

@@ -48,3 +48,35 @@ def test_replayed_batch_is_skipped(spark, sf0001):
     upsert_batch(table, staged, 0)
     assert len(table.history()) == versions
     assert table.applied(f"{BATCH_LABEL}:stream") == [0]
+
+
+def test_run_stream_follows_completed_runs(spark, sf0001):
+    from tableferry.sources.staging import StagedDataset
+    from tableferry.streaming.staged_import import start_run_stream
+
+    staged = spark.read.parquet(f"{sf0001}/staged_path_map.parquet")
+    work = new_work_dir(spark, "t-run-stream")
+    dataset = StagedDataset(spark, work + "/stage/path_map")
+    table = FileTable.adopt(spark, work + "/target", A.PATH_MAP_KEY, f"{sf0001}/target_path_map.parquet")
+    run_ids = sorted(r[0] for r in staged.select("run_id").distinct().collect())
+    complete = {r[0] for r in staged.where("run_complete").select("run_id").distinct().collect()}
+    query = None
+    for i, run_id in enumerate(run_ids):
+        rows = staged.where(F.col("run_id") == run_id).drop("run_id", "run_complete")
+        if run_id in complete:
+            dataset.write_run(rows, "parquet", run_id=run_id)
+        else:
+            # a run stopped before its marker: files only, never announced
+            rows.write.parquet(f"{dataset.path}/run-{run_id}")
+        if query is None:
+            query = start_run_stream(spark, dataset, table, work + "/checkpoint")
+        query.processAllAvailable()
+        if i == 1:
+            query.stop()
+            query = None
+    query.stop()
+    done = refuse_null_keys(staged.where("run_complete").drop("run_complete"), A.PATH_MAP_KEY)
+    want = _sorted(upsert(spark.read.parquet(f"{sf0001}/target_path_map.parquet"), dedupe_latest(done, A.PATH_MAP_KEY, ["run_id"]).drop("run_id"), A.PATH_MAP_KEY))
+    assert _sorted(FileTable(spark, table.root, A.PATH_MAP_KEY).read()) == want
+    applied = [r for m in table.history() for r in m.get("runs", [])]
+    assert applied == sorted(complete)

@@ -73,3 +73,26 @@ def test_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", [j for j in JOBS if j[0] in TIE_FREE], ids=[f.__name__ for f, _ in JOBS if f in TIE_FREE])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_queries_without_statement(spark, data_root, sample):
+    folder = f"{data_root}/{sample}"
+    count = {t: spark.read.parquet(f"{folder}/{t}.parquet").count() for t in ("path_map", "tracking_records", "store_registry")}
+    inventory = {r.dataset: r for r in S.staged_tables_inventory(spark, folder).collect()}
+    assert set(inventory) == set(count)
+    for name, r in inventory.items():
+        assert r.rows == count[name] and r.files > 0 and r.bytes > 0
+
+    estimates = {r.source: r.estimate for r in I.estimate_path_map_keys(spark, folder).collect()}
+    assert set(estimates) == {"path_map", "target_path_map", "staged_path_map"}
+    exact = spark.read.parquet(f"{folder}/path_map.parquet").select("filesystem", "parent_path", "filename").distinct().count()
+    assert abs(estimates["path_map"] - exact) <= 0.02 * exact
+
+    plan = E.plan_creation_slices(spark, folder).collect()
+    assert sorted(r.slice for r in plan) == list(range(9))
+    assert sum(r.rows for r in plan) == count["path_map"]
+
+    dry = E.dry_run_submitted_jobs(spark, folder)
+    jobs = spark.read.parquet(f"{folder}/transfer_jobs.parquet")
+    assert dry.count() == jobs.selectExpr("explode(tables)").count()

@@ -1,12 +1,18 @@
-"""Command line: run the export or import phase of a job file.
-
-    python -m tableferry export job.yaml --staging ROOT [--source cassandra|parquet:DIR] [--resume]
-    python -m tableferry import job.yaml --staging ROOT [--target cassandra|file:DIR]
-    python -m tableferry dry-run job.yaml [--source ...]
-
-With shared storage in the job, ``--staging`` defaults to the job's bucket
-(S3A options are set for that bucket only).  The Spark master and resources
-come from ``spark-submit`` or the Spark defaults, as usual.
+"""Command line for transfer jobs and staged datasets.
+
+    python -m tableferry export JOB.yaml --staging ROOT [--source cassandra|parquet:DIR] [--resume]
+    python -m tableferry import JOB.yaml --staging ROOT [--target cassandra|file:DIR]
+    python -m tableferry dry-run JOB.yaml [--source ...]
+    python -m tableferry validate JOB.yaml
+    python -m tableferry inventory ROOT
+    python -m tableferry copy SRC_DATASET DST_DATASET [--format parquet|csv]
+
+``parquet:DIR`` reads each table from ``DIR/<keyspace>/<table>``;
+``file:DIR`` loads into file tables at ``DIR/<keyspace>/<table>``, which
+must exist.  With shared storage in the job, ``--staging`` defaults to the
+job's bucket (S3A options are set for that bucket only).  The Spark master
+and resources come from ``spark-submit`` or the Spark defaults, as usual.
+Output is one JSON object per line; secrets are never printed.
 """
 
 from __future__ import annotations
@@ -21,11 +27,12 @@ from pyspark.sql import SparkSession
 from tableferry.plans.dry_run import DryRunEntry, dry_run, jobs_frame
 from tableferry.plans.export import export_tables
 from tableferry.plans.load import import_tables
+from tableferry.plans.staged_files import copy_staged, staged_inventory
 from tableferry.session import configure_session
 from tableferry.sinks.targets import CassandraTable, FileTable
 from tableferry.sources.endpoints import CassandraSource, ParquetSource
 from tableferry.sources.object_store import configure_object_store
-from tableferry.sources.staging import StagingArea
+from tableferry.sources.staging import StagedDataset, StagingArea
 from tableferry.spec import TransferJob
 
 
@@ -54,25 +61,57 @@ def _target(spark: SparkSession, job: TransferJob, spec: str):
     raise SystemExit(f"unknown target {spec!r}")
 
 
+def _load_job(path: str) -> TransferJob:
+    with open(path, encoding="utf-8") as fh:
+        return TransferJob.from_yaml(fh.read(), name=path.rsplit("/", 1)[-1].rsplit(".", 1)[0])
+
+
+def _print(obj: dict) -> None:
+    print(json.dumps(obj, default=str))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tableferry")
-    parser.add_argument("phase", choices=["export", "import", "dry-run"])
-    parser.add_argument("job", help="YAML job file")
-    parser.add_argument("--staging", help="staging root URI")
-    parser.add_argument("--source", default="cassandra")
-    parser.add_argument("--target", default="cassandra")
-    parser.add_argument("--resume", action="store_true")
+    sub = parser.add_subparsers(dest="command", required=True)
+    for name in ("export", "import", "dry-run", "validate"):
+        p = sub.add_parser(name)
+        p.add_argument("job", help="YAML job file")
+        p.add_argument("--staging", help="staging root URI")
+        p.add_argument("--source", default="cassandra")
+        p.add_argument("--target", default="cassandra")
+        p.add_argument("--resume", action="store_true")
+    inv = sub.add_parser("inventory")
+    inv.add_argument("root", help="staging root URI")
+    cp = sub.add_parser("copy")
+    cp.add_argument("source", help="staged dataset folder to copy from (newest complete run)")
+    cp.add_argument("destination", help="staged dataset folder to copy to (a new run)")
+    cp.add_argument("--format", default="parquet")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
-    with open(args.job, encoding="utf-8") as fh:
-        job = TransferJob.from_yaml(fh.read(), name=args.job.rsplit("/", 1)[-1].rsplit(".", 1)[0])
-    spark = configure_session(SparkSession.builder.appName(f"tableferry-{args.phase}").getOrCreate())
-    if args.phase == "dry-run":
+
+    if args.command == "validate":
+        job = _load_job(args.job)
+        for pos, (entry, problems) in enumerate(zip(job.tables, job.entry_problems()), start=1):
+            _print({"position": pos, "table": entry.name, "problems": problems, "valid": not problems})
+        return 0 if not any(job.entry_problems()) else 1
+
+    spark = configure_session(SparkSession.builder.appName(f"tableferry-{args.command}").getOrCreate())
+    if args.command == "inventory":
+        for r in staged_inventory(spark, args.root).collect():
+            _print(r.asDict())
+        return 0
+    if args.command == "copy":
+        run = copy_staged(StagedDataset(spark, args.source), StagedDataset(spark, args.destination), args.format)
+        _print({"run": run.path, "rows": run.rows})
+        return 0
+
+    job = _load_job(args.job)
+    if args.command == "dry-run":
         entries = [
             DryRunEntry(0, i, e.keyspace, e.table, e.temp_view, e.filter) for i, e in enumerate(job.tables, start=1)
         ]
         for r in dry_run(spark, jobs_frame(spark, entries), _source(spark, job, args.source)).orderBy("position").collect():
-            print(json.dumps({"position": r.position, "rows": r.rows, "error": r.error}))
+            _print({"position": r.position, "rows": r.rows, "error": r.error})
         return 0
     root = args.staging
     if root is None and job.shared_storage and job.object_store is not None:
@@ -80,12 +119,12 @@ def main(argv: list[str] | None = None) -> int:
     if root is None:
         raise SystemExit("--staging is required")
     staging = StagingArea(spark, root)
-    if args.phase == "export":
+    if args.command == "export":
         for r in export_tables(spark, job, _source(spark, job, args.source), staging, resume=args.resume):
-            print(json.dumps({"position": r.position, "table": r.table_name, "rows_staged": r.rows_staged, "run": r.run.path}))
+            _print({"position": r.position, "table": r.table_name, "rows_staged": r.rows_staged, "run": r.run.path})
     else:
         for r in import_tables(spark, job, staging, _target(spark, job, args.target)):
-            print(json.dumps({"table": r.table_name, "runs": list(r.runs)}))
+            _print({"table": r.table_name, "runs": list(r.runs)})
     return 0
 
 

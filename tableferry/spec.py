@@ -214,7 +214,21 @@ class ObjectStore:
         }
 
 
-SECRET_FIELDS = ("password", "aws_access_key_id", "aws_secret_access_key", "awsAccessKeyID", "awsSecretAccessKey")
+def yaml_load_text(text: str):
+    """Parse YAML keeping every scalar as text except nulls."""
+    try:
+        import yaml
+    except ImportError as exc:  # PyYAML is optional
+        raise RuntimeError("reading YAML job files needs PyYAML") from exc
+
+    class TextLoader(yaml.SafeLoader):
+        pass
+
+    TextLoader.yaml_implicit_resolvers = {}
+    TextLoader.add_implicit_resolver(
+        "tag:yaml.org,2002:null", re.compile(r"^(?:~|null|Null|NULL|)$"), ["~", "n", "N", ""]
+    )
+    return yaml.load(text, Loader=TextLoader)
 
 
 @dataclass(frozen=True)
@@ -290,13 +304,10 @@ class TransferJob:
         """Build a job from a YAML configuration document.
 
         Scalars are read as text (a YAML 1.1 loader would turn ``0123``
-        into 83 and ``no`` into false); booleans are converted explicitly.
+        into 83 and ``no`` into false); only ``null``, ``~`` and empty
+        values mean "absent", and booleans are converted explicitly.
         """
-        try:
-            import yaml
-        except ImportError as exc:  # PyYAML is optional
-            raise RuntimeError("reading YAML job files needs PyYAML") from exc
-        doc = yaml.load(text, Loader=yaml.BaseLoader) or {}
+        doc = yaml_load_text(text) or {}
         shared = doc.get("sharedStorage", doc.get("shared_storage"))
         if isinstance(shared, str):
             doc = {**doc, "sharedStorage": shared.strip().lower() in ("true", "yes", "on", "1")}

@@ -52,3 +52,20 @@ def test_export_then_import_from_the_command_line(spark, sf001, tmp_path, capsys
     loaded = FileTable(spark, f"{targets}/registry/stores", ["store_key"]).read()
     assert loaded.exceptAll(hosted).count() == 0 and hosted.exceptAll(loaded).count() == 0
     assert "dummy-password" not in capsys.readouterr().out
+
+
+def test_validate_inventory_and_copy_commands(spark, sf001, tmp_path, capsys):
+    from tableferry.sources.staging import StagedDataset
+
+    job_file = tmp_path / "bad.yaml"
+    job_file.write_text(YAML.replace("tempView: stores", "tempView: null").replace("outputBatchSizeRows: 500", "outputBatchSizeRows: 5OO"))
+    assert main(["validate", str(job_file)]) == 1
+    out = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert out[0]["problems"] == ["consistency", "tuning", "view"]
+    stage = new_work_dir(spark, "t-cli-inv")
+    src = StagedDataset(spark, f"{stage}/registry")
+    src.write_run(spark.read.parquet(f"{sf001}/store_registry.parquet"), "csv")
+    assert main(["copy", src.path, f"{stage}/registry_copy", "--format", "parquet"]) == 0
+    assert main(["inventory", stage]) == 0
+    rows = {r["dataset"]: r for r in (json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith('{"dataset"'))}
+    assert rows["registry"]["rows"] == rows["registry_copy"]["rows"] == 593

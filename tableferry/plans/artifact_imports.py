@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import col
 from tableferry.operators.compare import diff_by_key
 from tableferry.operators.profiling import duplicate_keys, estimate_distinct_keys, runs_summary
 from tableferry.operators.upsert import dedupe_latest, refuse_null_keys, split_null_keys

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableferry.sources.endpoints import SourceEndpoint, TableNotFound
-from tableferry.spec import resolve_filter
 
 NO_TABLE = "no_table"
 NO_VIEW = "no_view"

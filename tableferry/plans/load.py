@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableferry.functions.columns import col
 from tableferry.plans.export import EntryFailed, entry_dataset

@@ -8,7 +8,7 @@ different clusters); :func:`migrate` chains them for one staging area and
 from __future__ import annotations
 
 from functools import reduce
-from typing import Callable, Mapping, Sequence
+from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -3,7 +3,6 @@
 import logging
 
 import pytest
-from pyspark.sql import functions as F
 
 from tableferry.plans.validate import validate_jobs
 from tableferry.spec import TransferJob, WriteTuning, resolve_count, resolve_filter, resolve_format

@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,

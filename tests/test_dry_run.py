@@ -1,6 +1,8 @@
 """The grouped dry run against a plain one-entry-at-a-time dry run."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tableferry.plans import artifact_tables as A
 from tableferry.plans.dry_run import DryRunEntry, dry_run
@@ -88,3 +90,40 @@ def test_views_replace_and_stay_within_their_job(spark, sf0001):
     assert got[(1, 3)][1] is None and got[(1, 3)][0] == spark.read.parquet(f"{sf0001}/path_map.parquet").count()
     assert got[(3, 3)] == (None, "no_table") and got[(3, 4)] == (None, "not_run")
     assert got[(4, 1)] == (None, "no_view") and got[(4, 2)] == (None, "not_run")
+
+
+_TABLES = [("registry", "stores"), ("storage", "path_map"), ("storage", "gone")]
+_VIEWS = ["a", "A", "b", None]
+_FILTERS = [
+    None,
+    "  ",
+    "size > 1000",
+    "store_type = 'hosted'",
+    "creation IS NULL LIMIT 5",
+    "filesystem IN (SELECT store_key FROM a)",
+    "filesystem NOT IN (SELECT store_key FROM b)",
+    "store_key IN (SELECT filesystem FROM A)",
+    "a.size > 10",
+]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    jobs=st.lists(
+        st.lists(st.tuples(st.sampled_from(_TABLES), st.sampled_from(_VIEWS), st.sampled_from(_FILTERS)), min_size=1, max_size=4),
+        min_size=1,
+        max_size=5,
+    )
+)
+def test_random_jobs_match_one_at_a_time(spark, sf0001, jobs):
+    from tableferry.plans.dry_run import jobs_frame
+
+    # made-up job specs
+    entries = [
+        DryRunEntry(j, p, ks, tb, view, text)
+        for j, job in enumerate(jobs, start=1)
+        for p, ((ks, tb), view, text) in enumerate(job, start=1)
+    ]
+    source = A.source(spark, sf0001)
+    got = {(r.job_id, r.position): (r.rows, r.error) for r in dry_run(spark, jobs_frame(spark, entries), source).collect()}
+    assert got == one_at_a_time(spark, entries, source)

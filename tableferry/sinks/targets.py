@@ -63,6 +63,10 @@ class FileTable:
     version where it lies: only the incoming rows are shuffled, into the
     table's buckets, instead of both sides.  Choose the bucket count like a
     shuffle partition count for the table's size.
+
+    One writer per table at a time: version numbers are taken from a
+    listing, so two concurrent loads would race for the same number (one
+    of them fails on the existing folder and loses nothing).
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int | None = None):

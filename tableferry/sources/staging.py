@@ -174,8 +174,9 @@ class StagedDataset:
     def read_runs(self, runs: list[StagedRun], with_run_id: bool = False) -> DataFrame:
         """Read the given complete runs as one table, repeats kept.
 
-        Runs are read in one scan per format with the stored schema, so no
-        file footers or CSV text are sampled to find it.  With
+        Runs are read in one scan per format with the stored schema of the
+        newest run given, so no file footers or CSV text are sampled to
+        find it (Parquet runs with fewer columns read them as null).  With
         ``with_run_id`` each row carries the run it came from, taken from
         its file's path.
         """

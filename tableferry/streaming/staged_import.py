@@ -90,6 +90,7 @@ def start_run_stream(
     runs_per_batch: int | None = None,
     quarantine: StagedDataset | None = None,
     stream_name: str = "runs",
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Follow a staged dataset: every run announced as complete is loaded
     into ``target`` in run order, newest run winning per key.
@@ -115,12 +116,10 @@ def start_run_stream(
         rows = dataset.read_runs(runs, with_run_id=True)
         target.load(rows, tuning, order_by=["run_id"], quarantine=quarantine, note={label: [batch_id], "runs": ids})
 
-    return (
-        announced.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"import_{stream_name}")
-        .start()
-    )
+    writer = announced.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.queryName(f"import_{stream_name}").start()
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -80,3 +80,22 @@ def test_run_stream_follows_completed_runs(spark, sf0001):
     assert _sorted(FileTable(spark, table.root, A.PATH_MAP_KEY).read()) == want
     applied = [r for m in table.history() for r in m.get("runs", [])]
     assert applied == sorted(complete)
+
+
+def test_scheduled_run_stream_stops_when_caught_up(spark, sf0001):
+    from tableferry.sources.staging import StagedDataset
+    from tableferry.streaming.staged_import import start_run_stream
+
+    staged = spark.read.parquet(f"{sf0001}/staged_path_map.parquet").where("run_complete")
+    work = new_work_dir(spark, "t-run-now")
+    dataset = StagedDataset(spark, work + "/stage/path_map")
+    table = FileTable.adopt(spark, work + "/target", A.PATH_MAP_KEY, f"{sf0001}/target_path_map.parquet")
+    run_ids = sorted(r[0] for r in staged.select("run_id").distinct().collect())
+    for run_id in run_ids[:2]:
+        dataset.write_run(staged.where(F.col("run_id") == run_id).drop("run_id", "run_complete"), run_id=run_id)
+    start_run_stream(spark, dataset, table, work + "/checkpoint", available_now=True).awaitTermination()
+    assert [r for m in table.history() for r in m.get("runs", [])] == run_ids[:2]
+    for run_id in run_ids[2:]:
+        dataset.write_run(staged.where(F.col("run_id") == run_id).drop("run_id", "run_complete"), run_id=run_id)
+    start_run_stream(spark, dataset, table, work + "/checkpoint", available_now=True).awaitTermination()
+    assert [r for m in table.history() for r in m.get("runs", [])] == run_ids

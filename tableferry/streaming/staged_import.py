@@ -16,6 +16,7 @@ is recognised and skipped.  A restart neither repeats nor skips a run.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,7 @@ def start_import_stream(
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .queryName(f"import_{stream_name}")
+        .queryName(f"import_{stream_name}_{uuid.uuid4().hex[:8]}")
         .start()
     )
 
@@ -119,7 +120,7 @@ def start_run_stream(
     writer = announced.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.queryName(f"import_{stream_name}").start()
+    return writer.queryName(f"import_{stream_name}_{uuid.uuid4().hex[:8]}").start()
 
 
 def run_available(query: StreamingQuery) -> None:

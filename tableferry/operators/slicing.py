@@ -83,10 +83,11 @@ def planned_predicates(plan: DataFrame, column: str, prefix: str = "slice") -> d
     ``<prefix>_<n>``; slice 0 takes null values.  Bounds are written as UTC
     instants with microseconds, so the predicates reproduce the plan's
     counts whatever the session time zone."""
+    utc_text = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     rows = plan.select(
         "slice",
-        F.date_format(F.to_utc_timestamp("lower", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("lo"),
-        F.date_format(F.to_utc_timestamp("upper", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("hi"),
+        F.date_format(F.to_utc_timestamp("lower", F.current_timezone()), utc_text).alias("lo"),
+        F.date_format(F.to_utc_timestamp("upper", F.current_timezone()), utc_text).alias("hi"),
     ).collect()
     out = {}
     for r in sorted(rows, key=lambda r: r.slice):
@@ -95,9 +96,9 @@ def planned_predicates(plan: DataFrame, column: str, prefix: str = "slice") -> d
             continue
         parts = [f"`{column}` IS NOT NULL"]
         if r.lo is not None:
-            parts.append(f"`{column}` >= to_utc_timestamp(TIMESTAMP_NTZ '{r.lo}', 'UTC')")
+            parts.append(f"`{column}` >= TIMESTAMP '{r.lo}Z'")
         if r.hi is not None:
-            parts.append(f"`{column}` < to_utc_timestamp(TIMESTAMP_NTZ '{r.hi}', 'UTC')")
+            parts.append(f"`{column}` < TIMESTAMP '{r.hi}Z'")
         out[f"{prefix}_{r.slice}"] = " AND ".join(parts)
     return out
 

@@ -78,3 +78,19 @@ def test_planned_slices_export_every_row_once(spark, sf001):
     counts = {r.slice: r.rows for r in plan.collect()}
     assert {name: run.rows for name, run in runs.items()} == {f"slice_{n}": c for n, c in counts.items()}
     assert read_slices(area, "pm", list(preds)).drop("slice").exceptAll(pm).count() == 0
+
+
+def test_planned_predicates_hold_in_any_session_time_zone(spark, sf001):
+    from tableferry.operators.slicing import planned_predicates
+
+    pm = spark.read.parquet(f"{sf001}/path_map.parquet")
+    plan = plan_slices(pm, "creation", 8)
+    counts = {f"slice_{r.slice}": r.rows for r in plan.collect()}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        preds = planned_predicates(plan, "creation")
+        got = {name: pm.where(p).count() for name, p in preds.items()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == counts

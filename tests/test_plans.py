@@ -35,3 +35,17 @@ def test_registry_subqueries_broadcast(spark, sf001):
 def test_preview_is_a_top_k(spark, sf001):
     plan = _plan(E.preview_path_map(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_no_job_plans_nested_loops_products_or_python(spark, sf001):
+    from tests.test_artifact_jobs import JOBS
+
+    from tableferry.plans import artifact_exports as E_
+    from tableferry.plans import artifact_imports as I_
+    from tableferry.plans import artifact_staging as S_
+
+    jobs = [f for f, _ in JOBS] + [E_.plan_creation_slices, E_.dry_run_submitted_jobs, I_.estimate_path_map_keys, S_.staged_tables_inventory]
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (job.__name__, bad)

@@ -174,9 +174,10 @@ class StagedDataset:
     def read_runs(self, runs: list[StagedRun], with_run_id: bool = False) -> DataFrame:
         """Read the given complete runs as one table, repeats kept.
 
-        Runs are read in one scan per format with the stored schema of the
-        newest run given, so no file footers or CSV text are sampled to
-        find it (Parquet runs with fewer columns read them as null).  With
+        Runs are grouped by format and stored schema; each group is one
+        scan with its own schema (no file footers or CSV text are sampled
+        to find it), and groups are combined by column name, so a column
+        added between runs reads as null in the older ones.  With
         ``with_run_id`` each row carries the run it came from, taken from
         its file's path.
         """
@@ -184,18 +185,22 @@ class StagedDataset:
             raise FileNotFoundError(f"no complete run to read in {self.path}")
         if any(not r.complete for r in runs):
             raise ValueError("incomplete runs are never read as data")
-        schema = self.schema(runs[-1])
-        by_format: dict[str, list[StagedRun]] = {}
+        groups: dict[tuple[str, str], list[StagedRun]] = {}
+        schemas: dict[str, StructType] = {}
         for r in runs:
-            by_format.setdefault(r.file_format or "parquet", []).append(r)
+            schema = self.schema(r)
+            text = schema.json()
+            schemas[text] = schema
+            groups.setdefault((r.file_format or "parquet", text), []).append(r)
         parts = []
-        for file_format, group in by_format.items():
+        for (file_format, text), group in groups.items():
+            schema = schemas[text]
             part = self._read_one_format(group, schema, file_format)
             if with_run_id:
                 run_col = F.regexp_extract(F.col("_metadata.file_path"), r"/run-(\d+)/[^/]*$", 1)
                 part = part.select(run_col.cast(LongType()).alias("run_id"), *[F.col(f"`{c}`") for c in schema.names])
             parts.append(part)
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def read_latest(self, with_run_id: bool = False) -> DataFrame:
         return self.read_runs([self.latest_run()], with_run_id)

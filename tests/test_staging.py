@@ -230,3 +230,13 @@ def test_nested_maps_with_other_keys_are_refused_before_writing(spark, area):
     assert area.snapshot("nested").runs() == []
     area.write_snapshot(df, "nested", "parquet")
     assert _rows(area.read_snapshot("nested")) == _rows(df)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_runs_with_an_added_column_read_together(spark, area, fmt):
+    old = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    new = spark.createDataFrame([(2, "b", 7)], "id bigint, v string, n int")
+    area.write_snapshot(old, "evolving", fmt)
+    area.write_snapshot(new, "evolving", fmt)
+    both = area.read_snapshot("evolving", runs="all")
+    assert sorted(tuple(r) for r in both.collect()) == [(1, "a", None), (2, "b", 7)]

@@ -5,7 +5,7 @@
     python -m tableferry dry-run JOB.yaml [--source ...]
     python -m tableferry validate JOB.yaml
     python -m tableferry inventory ROOT
-    python -m tableferry copy SRC_DATASET DST_DATASET [--format parquet|csv]
+    python -m tableferry copy SRC_DATASET DST_DATASET [--format parquet|csv] [--all-runs]
 
 ``parquet:DIR`` reads each table from ``DIR/<keyspace>/<table>``;
 ``file:DIR`` loads into file tables at ``DIR/<keyspace>/<table>``, which
@@ -27,7 +27,7 @@ from pyspark.sql import SparkSession
 from tableferry.plans.dry_run import DryRunEntry, dry_run, jobs_frame
 from tableferry.plans.export import export_tables
 from tableferry.plans.load import import_tables
-from tableferry.plans.staged_files import copy_staged, staged_inventory
+from tableferry.plans.staged_files import copy_all_runs, copy_staged, staged_inventory
 from tableferry.session import configure_session
 from tableferry.sinks.targets import CassandraTable, FileTable
 from tableferry.sources.endpoints import CassandraSource, ParquetSource
@@ -86,6 +86,7 @@ def main(argv: list[str] | None = None) -> int:
     cp.add_argument("source", help="staged dataset folder to copy from (newest complete run)")
     cp.add_argument("destination", help="staged dataset folder to copy to (a new run)")
     cp.add_argument("--format", default="parquet")
+    cp.add_argument("--all-runs", action="store_true", help="copy every complete run not copied yet")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
 
@@ -101,8 +102,10 @@ def main(argv: list[str] | None = None) -> int:
             _print(r.asDict())
         return 0
     if args.command == "copy":
-        run = copy_staged(StagedDataset(spark, args.source), StagedDataset(spark, args.destination), args.format)
-        _print({"run": run.path, "rows": run.rows})
+        src, dst = StagedDataset(spark, args.source), StagedDataset(spark, args.destination)
+        runs = copy_all_runs(src, dst, args.format) if args.all_runs else [copy_staged(src, dst, args.format)]
+        for run in runs:
+            _print({"run": run.path, "rows": run.rows, "copied_from": run.copied_from})
         return 0
 
     job = _load_job(args.job)

@@ -30,7 +30,23 @@ def copy_staged(src: StagedDataset, dst: StagedDataset, file_format: str = "parq
     """Copy one complete run (the newest by default) of ``src`` to a new run
     of ``dst`` in ``file_format``."""
     run = run or src.latest_run()
-    return dst.write_run(src.read_runs([run]), file_format)
+    return dst.write_run(src.read_runs([run]), file_format, copied_from={"dataset": src.path, "run_id": run.run_id})
+
+
+def copy_all_runs(src: StagedDataset, dst: StagedDataset, file_format: str = "parquet") -> list[StagedRun]:
+    """Copy every complete run of ``src`` that ``dst`` does not hold yet, in
+    run order, so the copies keep the order of the originals.
+
+    Each copy records the run it came from; running the copy again (after
+    a stop, or once new runs exist) copies only what is missing, and a copy
+    stopped midway is never read as complete.
+    """
+    done = {
+        r.copied_from["run_id"]
+        for r in dst.complete_runs()
+        if r.copied_from and r.copied_from.get("dataset") == src.path
+    }
+    return [copy_staged(src, dst, file_format, r) for r in src.complete_runs() if r.run_id not in done]
 
 
 def find_datasets(spark: SparkSession, root: str) -> dict[str, StagedDataset]:

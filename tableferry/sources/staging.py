@@ -67,6 +67,7 @@ class StagedRun:
     complete: bool
     file_format: str | None = None
     rows: int | None = None
+    copied_from: dict | None = None
 
 
 def _now_millis() -> int:
@@ -103,6 +104,7 @@ class StagedDataset:
                     complete=manifest is not None,
                     file_format=(manifest or {}).get("format"),
                     rows=(manifest or {}).get("rows"),
+                    copied_from=(manifest or {}).get("copied_from"),
                 )
             )
         return sorted(out, key=lambda r: r.run_id)
@@ -125,7 +127,9 @@ class StagedDataset:
         now = _now_millis()
         return max([now] + [r.run_id + 1 for r in runs])
 
-    def write_run(self, df: DataFrame, file_format: str = "parquet", run_id: int | None = None) -> StagedRun:
+    def write_run(
+        self, df: DataFrame, file_format: str = "parquet", run_id: int | None = None, copied_from: dict | None = None
+    ) -> StagedRun:
         """Write ``df`` as a new run; an existing run folder is an error.
 
         The row count is observed during the write itself (no second pass),
@@ -149,9 +153,11 @@ class StagedDataset:
         rows = int(observed.get["rows"])
         fs.write_text(self.spark, fs.join(run_path, SCHEMA_FILE), df.schema.json())
         manifest = {"run_id": run_id, "format": file_format, "rows": rows, "finished_at": _now_millis()}
+        if copied_from is not None:
+            manifest["copied_from"] = copied_from
         fs.write_text(self.spark, fs.join(run_path, COMPLETE_MARKER), json.dumps(manifest))
         fs.write_text(self.spark, fs.join(self.announcements, f"run-{run_id}.json"), json.dumps(manifest))
-        return StagedRun(self.path, run_id, run_path, True, file_format, rows)
+        return StagedRun(self.path, run_id, run_path, True, file_format, rows, copied_from)
 
     @property
     def announcements(self) -> str:

@@ -155,3 +155,20 @@ def test_slices_resume_after_a_failed_slice(spark, sf001):
     back = read_slices(area, "pm", list(slices))
     assert back.count() == pm.count()
     assert back.drop("slice").exceptAll(pm).count() == 0
+
+
+def test_copy_all_runs_resumes(spark, sf001):
+    from tableferry.plans.staged_files import copy_all_runs
+
+    volume, bucket = _area(spark, "t-copy-src"), _area(spark, "t-copy-dst")
+    pm = spark.read.parquet(f"{sf001}/path_map.parquet")
+    src = volume.snapshot("path_map")
+    src.write_run(pm.where("creation < '2024-01-01'"), "csv")
+    src.write_run(pm.where("creation >= '2024-01-01'"), "csv")
+    dst = bucket.snapshot("path_map")
+    copy_staged(src, dst, "parquet", src.complete_runs()[0])
+    copied = copy_all_runs(src, dst)
+    assert len(copied) == 1 and copied[0].copied_from["run_id"] == src.complete_runs()[1].run_id
+    assert copy_all_runs(src, dst) == []
+    assert dst.read_all().exceptAll(src.read_all()).count() == 0
+    assert src.read_all().exceptAll(dst.read_all()).count() == 0

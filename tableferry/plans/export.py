@@ -70,12 +70,23 @@ class ExportProgress:
 
     def __init__(self, staging: StagingArea, job_name: str, attempt: str):
         self.spark = staging.spark
+        self.job_name = job_name
+        self.attempt = attempt
         self.path = fs.join(staging.root, PROGRESS_DIR, job_name, attempt)
 
+    def stamp(self, position: int) -> dict:
+        """What a run written for ``position`` of this attempt carries in its
+        manifest, so the run itself tells a restart that it is done."""
+        return {"job": self.job_name, "attempt": self.attempt, "position": position}
+
     @classmethod
-    def start(cls, staging: StagingArea, job_name: str) -> "ExportProgress":
+    def start(cls, staging: StagingArea, job_name: str, description: dict | None = None) -> "ExportProgress":
+        """A new attempt, recorded before its first write so a restart finds
+        it even if it stopped before finishing any entry."""
         attempt = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        return cls(staging, job_name, attempt)
+        progress = cls(staging, job_name, attempt)
+        fs.write_text(staging.spark, fs.join(progress.path, "attempt.json"), json.dumps(description or {"job": job_name}))
+        return progress
 
     @classmethod
     def latest(cls, staging: StagingArea, job_name: str) -> "ExportProgress | None":
@@ -119,7 +130,7 @@ def export_tables(
     job.validate()
     log.info("export %s", json.dumps(job.describe()))
     progress = ExportProgress.latest(staging, job.name) if resume else None
-    progress = progress or ExportProgress.start(staging, job.name)
+    progress = progress or ExportProgress.start(staging, job.name, job.describe())
     finished = progress.done()
     results: list[EntryResult] = []
     views: list[str] = []
@@ -138,9 +149,16 @@ def export_tables(
                 rows = narrowed(spark, entry, source)
                 if entry.temp_view:
                     views.append(entry.temp_view)
-                run = entry_dataset(job, entry, staging).write_run(rows, entry.file_format or job.file_format or "parquet")
+                dataset = entry_dataset(job, entry, staging)
+                stamp = progress.stamp(position)
+                # a run finished by a stopped attempt whose progress record was never written
+                done = [r for r in dataset.complete_runs() if r.written_by == stamp] if resume else []
+                if done:
+                    run = done[-1]
+                else:
+                    run = dataset.write_run(rows, entry.file_format or job.file_format or "parquet", written_by=stamp)
                 progress.record(position, entry, run)
-                results.append(EntryResult(position, entry.table, int(run.rows or 0), run))
+                results.append(EntryResult(position, entry.table, int(run.rows or 0), run, skipped=bool(done)))
             except Exception as exc:
                 raise EntryFailed(f"entry {position} ({entry.name}) of job {job.name!r} failed: {exc}") from exc
     finally:

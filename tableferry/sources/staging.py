@@ -68,6 +68,7 @@ class StagedRun:
     file_format: str | None = None
     rows: int | None = None
     copied_from: dict | None = None
+    written_by: dict | None = None
 
 
 def _now_millis() -> int:
@@ -105,6 +106,7 @@ class StagedDataset:
                     file_format=(manifest or {}).get("format"),
                     rows=(manifest or {}).get("rows"),
                     copied_from=(manifest or {}).get("copied_from"),
+                    written_by=(manifest or {}).get("written_by"),
                 )
             )
         return sorted(out, key=lambda r: r.run_id)
@@ -128,7 +130,12 @@ class StagedDataset:
         return max([now] + [r.run_id + 1 for r in runs])
 
     def write_run(
-        self, df: DataFrame, file_format: str = "parquet", run_id: int | None = None, copied_from: dict | None = None
+        self,
+        df: DataFrame,
+        file_format: str = "parquet",
+        run_id: int | None = None,
+        copied_from: dict | None = None,
+        written_by: dict | None = None,
     ) -> StagedRun:
         """Write ``df`` as a new run; an existing run folder is an error.
 
@@ -155,9 +162,11 @@ class StagedDataset:
         manifest = {"run_id": run_id, "format": file_format, "rows": rows, "finished_at": _now_millis()}
         if copied_from is not None:
             manifest["copied_from"] = copied_from
+        if written_by is not None:
+            manifest["written_by"] = written_by
         fs.write_text(self.spark, fs.join(run_path, COMPLETE_MARKER), json.dumps(manifest))
         fs.write_text(self.spark, fs.join(self.announcements, f"run-{run_id}.json"), json.dumps(manifest))
-        return StagedRun(self.path, run_id, run_path, True, file_format, rows, copied_from)
+        return StagedRun(self.path, run_id, run_path, True, file_format, rows, copied_from, written_by)
 
     @property
     def announcements(self) -> str:

@@ -172,3 +172,19 @@ def test_copy_all_runs_resumes(spark, sf001):
     assert copy_all_runs(src, dst) == []
     assert dst.read_all().exceptAll(src.read_all()).count() == 0
     assert src.read_all().exceptAll(dst.read_all()).count() == 0
+
+
+def test_resume_recognises_a_run_whose_progress_was_lost(spark, sf001):
+    from tableferry.plans.export import ExportProgress
+
+    area = _area(spark, "t-lost-progress")
+    job = E.three_table_job("lost")
+    src = A.source(spark, sf001)
+    # a first attempt that finished entry 1's run but stopped before recording it
+    progress = ExportProgress.start(area, job.name)
+    entry = job.tables[0]
+    area.snapshot(entry.id).write_run(src.read(*entry.address), "parquet", written_by=progress.stamp(1))
+    results = export_tables(spark, job, src, area, resume=True)
+    assert results[0].skipped
+    assert len(area.snapshot(entry.id).complete_runs()) == 1
+    assert [r.rows_staged for r in results][0] == 593

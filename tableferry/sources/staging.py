@@ -69,6 +69,7 @@ class StagedRun:
     rows: int | None = None
     copied_from: dict | None = None
     written_by: dict | None = None
+    schema_json: str | None = None
 
 
 def _now_millis() -> int:
@@ -107,6 +108,7 @@ class StagedDataset:
                     rows=(manifest or {}).get("rows"),
                     copied_from=(manifest or {}).get("copied_from"),
                     written_by=(manifest or {}).get("written_by"),
+                    schema_json=json.dumps((manifest or {})["schema"]) if (manifest or {}).get("schema") else None,
                 )
             )
         return sorted(out, key=lambda r: r.run_id)
@@ -121,7 +123,10 @@ class StagedDataset:
         return runs[-1]
 
     def schema(self, run: StagedRun) -> StructType:
-        return StructType.fromJson(json.loads(fs.read_text(self.spark, fs.join(run.path, SCHEMA_FILE))))
+        """The run's stored schema (from its manifest when listed, else its
+        schema file)."""
+        text = run.schema_json or fs.read_text(self.spark, fs.join(run.path, SCHEMA_FILE))
+        return StructType.fromJson(json.loads(text))
 
     # writing -----------------------------------------------------------
     def _next_run_id(self) -> int:
@@ -159,14 +164,22 @@ class StagedDataset:
             counted.write.mode("errorifexists").parquet(run_path)
         rows = int(observed.get["rows"])
         fs.write_text(self.spark, fs.join(run_path, SCHEMA_FILE), df.schema.json())
-        manifest = {"run_id": run_id, "format": file_format, "rows": rows, "finished_at": _now_millis()}
+        manifest = {
+            "run_id": run_id,
+            "format": file_format,
+            "rows": rows,
+            "finished_at": _now_millis(),
+            "schema": json.loads(df.schema.json()),
+        }
         if copied_from is not None:
             manifest["copied_from"] = copied_from
         if written_by is not None:
             manifest["written_by"] = written_by
         fs.write_text(self.spark, fs.join(run_path, COMPLETE_MARKER), json.dumps(manifest))
         fs.write_text(self.spark, fs.join(self.announcements, f"run-{run_id}.json"), json.dumps(manifest))
-        return StagedRun(self.path, run_id, run_path, True, file_format, rows, copied_from, written_by)
+        return StagedRun(
+            self.path, run_id, run_path, True, file_format, rows, copied_from, written_by, json.dumps(manifest["schema"])
+        )
 
     @property
     def announcements(self) -> str:

@@ -6,6 +6,7 @@
     python -m tableferry validate JOB.yaml
     python -m tableferry inventory ROOT
     python -m tableferry copy SRC_DATASET DST_DATASET [--format parquet|csv] [--all-runs]
+    python -m tableferry preview DATASET [-n 10] [--order-by col,col]
 
 ``parquet:DIR`` reads each table from ``DIR/<keyspace>/<table>``;
 ``file:DIR`` loads into file tables at ``DIR/<keyspace>/<table>``, which
@@ -24,6 +25,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tableferry.operators.filtering import preview
 from tableferry.plans.dry_run import DryRunEntry, dry_run, jobs_frame
 from tableferry.plans.export import export_tables
 from tableferry.plans.load import import_tables
@@ -87,6 +89,10 @@ def main(argv: list[str] | None = None) -> int:
     cp.add_argument("destination", help="staged dataset folder to copy to (a new run)")
     cp.add_argument("--format", default="parquet")
     cp.add_argument("--all-runs", action="store_true", help="copy every complete run not copied yet")
+    pv = sub.add_parser("preview")
+    pv.add_argument("dataset", help="staged dataset folder (newest complete run is shown)")
+    pv.add_argument("-n", type=int, default=10)
+    pv.add_argument("--order-by", default=None, help="comma-separated columns for a repeatable order")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
 
@@ -101,6 +107,11 @@ def main(argv: list[str] | None = None) -> int:
         for r in staged_inventory(spark, args.root).collect():
             _print(r.asDict())
         return 0
+    if args.command == "preview":
+        order = [c.strip() for c in args.order_by.split(",")] if args.order_by else None
+        for r in preview(StagedDataset(spark, args.dataset).read_latest(), args.n, order).collect():
+            _print(r.asDict(recursive=True))
+        return 0
     if args.command == "copy":
         src, dst = StagedDataset(spark, args.source), StagedDataset(spark, args.destination)
         runs = copy_all_runs(src, dst, args.format) if args.all_runs else [copy_staged(src, dst, args.format)]

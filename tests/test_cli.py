@@ -69,3 +69,16 @@ def test_validate_inventory_and_copy_commands(spark, sf001, tmp_path, capsys):
     assert main(["inventory", stage]) == 0
     rows = {r["dataset"]: r for r in (json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith('{"dataset"'))}
     assert rows["registry"]["rows"] == rows["registry_copy"]["rows"] == 593
+
+
+def test_preview_command(spark, sf001, capsys):
+    from tableferry.sources.staging import StagedDataset
+
+    stage = new_work_dir(spark, "t-cli-preview")
+    ds = StagedDataset(spark, f"{stage}/path_map")
+    pm = spark.read.parquet(f"{sf001}/path_map.parquet")
+    ds.write_run(pm, "parquet")
+    assert main(["preview", ds.path, "-n", "3", "--order-by", "filesystem,parent_path,filename"]) == 0
+    rows = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    want = [r.filename for r in pm.orderBy("filesystem", "parent_path", "filename").limit(3).collect()]
+    assert [r["filename"] for r in rows] == want

@@ -36,6 +36,17 @@ def map_batches(frame: DataFrame, function: Callable[..., dict], schema: str) ->
     return frame.mapInArrow(run, schema)
 
 
+def filter_texts(frame: DataFrame, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """The rows, with all columns, for whose ``text`` the function returns true."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(keep(batch.column("text").to_pylist()), pa.bool_()))
+
+    return frame.mapInArrow(run, frame.schema)
+
+
 def save(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write an intermediate table to the shared work folder and read it back.
 

@@ -17,10 +17,15 @@ BATCH_ROWS = 500
 
 
 def read_table(spark: SparkSession, source_root: str, name: str) -> DataFrame:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{source_root}/{name}.parquet")
 
 
+def small_batches(frame: DataFrame) -> DataFrame:
+    """The same table, once its session hands texts to Python in small batches."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return frame
+
+
 def map_batches(frame: DataFrame, function: Callable[..., dict], schema: str) -> DataFrame:
     """Call ``function(column=[values], ...)`` for each batch of rows.
 
@@ -33,7 +38,7 @@ def map_batches(frame: DataFrame, function: Callable[..., dict], schema: str) ->
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(function(**batch.to_pydict()), schema=arrow)
 
-    return frame.mapInArrow(run, schema)
+    return small_batches(frame).mapInArrow(run, schema)
 
 
 def filter_texts(frame: DataFrame, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
@@ -44,7 +49,7 @@ def filter_texts(frame: DataFrame, keep: Callable[[list[str | None]], list[bool]
             if batch.num_rows:
                 yield batch.filter(pa.array(keep(batch.column("text").to_pylist()), pa.bool_()))
 
-    return frame.mapInArrow(run, frame.schema)
+    return small_batches(frame).mapInArrow(run, frame.schema)
 
 
 def save(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:

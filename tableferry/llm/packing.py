@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import read_table, save
+from tableferry.llm.batches import read_table, save, small_batches
 from tableferry.llm.tokens import text_encoder, tokenizer_path
 
 WINDOW_TOKENS = 2048
@@ -160,9 +160,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFr
 
         return run
 
-    packed = save(
-        documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(first_pass, PIECES), "packed", "full"
-    )
+    texts = small_batches(documents.select(F.col("doc_id").cast("long"), "text"))
+    packed = save(texts.mapInArrow(first_pass, PIECES), "packed", "full")
     done = packed.where("full")
     rest, level = packed.where(~F.col("full")), 0
     open_windows = rest.select("sequence_id").distinct().count()

@@ -28,7 +28,8 @@ MIN_SCORE = 6.0
 MAX_FEATURES = 300
 # Word beginnings stand for inflected and compound forms never seen in training.
 STEM_LETTERS = 4
-STEPS = 400
+STEPS = 600
+RATE = 0.3
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -88,7 +89,6 @@ def fit_severity(texts: list[set[str]], toxic: np.ndarray) -> SeverityModel:
     # thresholds are a first one and positive distances, so they keep their order
     values = np.concatenate([np.zeros(len(features)), [2.0], np.zeros(GRADES - 1)])
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    rates = np.full(len(values), 0.05)
     for step in range(1, STEPS + 1):
         weights, thresholds = values[: len(features)], _thresholds(values[len(features) :])
         position = (matrix @ weights)[:, None] - thresholds
@@ -111,7 +111,7 @@ def fit_severity(texts: list[set[str]], toxic: np.ndarray) -> SeverityModel:
         ])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
-        values = values + rates * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        values = values + RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return SeverityModel(dict(zip(features, values.tolist())), _thresholds(values[len(features) :]))
 
 

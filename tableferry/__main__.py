@@ -82,6 +82,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--source", default="cassandra")
         p.add_argument("--target", default="cassandra")
         p.add_argument("--resume", action="store_true")
+        p.add_argument("--plain-files", action="store_true", help="import bare data files without run markers")
     inv = sub.add_parser("inventory")
     inv.add_argument("root", help="staging root URI")
     cp = sub.add_parser("copy")
@@ -137,7 +138,7 @@ def main(argv: list[str] | None = None) -> int:
         for r in export_tables(spark, job, _source(spark, job, args.source), staging, resume=args.resume):
             _print({"position": r.position, "table": r.table_name, "rows_staged": r.rows_staged, "run": r.run.path})
     else:
-        for r in import_tables(spark, job, staging, _target(spark, job, args.target)):
+        for r in import_tables(spark, job, staging, _target(spark, job, args.target), plain_files=args.plain_files):
             _print({"table": r.table_name, "runs": list(r.runs)})
     return 0
 

@@ -18,7 +18,7 @@ from tableferry.spec import (
     DEFAULT_CONSISTENCY,
 )
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = "^[0-9]+\\z"
 _BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
 
 

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import col, key_complete
 
-# Relative standard deviation asked of the distinct-count sketch.  Spark
-# rounds it to 2^15 registers, a standard error of about 0.6%, so an estimate
-# strays past 2% only beyond three standard errors; smaller settings double
-# the sketch for little gain.
-DISTINCT_RSD = 0.007
+# The distinct-count sketch has two to this power of registers: a standard error
+# of about 0.6%, so an estimate strays past 2% only beyond three of them.
+SKETCH_BITS = 15
 
 
 def runs_summary(staged: DataFrame, key: Sequence[str], run_col: str = "run_id", complete_col: str = "run_complete") -> DataFrame:
@@ -41,25 +39,25 @@ def runs_summary(staged: DataFrame, key: Sequence[str], run_col: str = "run_id",
 def duplicate_keys(df: DataFrame, key: Sequence[str], run_col: str, value_cols: Sequence[str]) -> DataFrame:
     """Keys held by more than one row: ``copies``, distinct ``runs`` and
     distinct ``versions`` (combinations of ``value_cols``, null equal to
-    null).  Distinct counts are planned as partial aggregations on
-    (key, run) and (key, version) before the shuffle, so a key copied
-    millions of times is reduced map-side."""
+    null).  Versions are counted by partial aggregations on (key, version)
+    before the shuffle, so a key copied millions of times is reduced map-side;
+    runs are few, so each key gathers its own."""
     version = F.struct(*[col(c) for c in value_cols])
     return (
         df.groupBy(*[col(k) for k in key])
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(col(run_col)).alias("runs"),
+            F.size(F.collect_set(col(run_col))).cast("bigint").alias("runs"),
             F.count_distinct(version).alias("versions"),
         )
         .where(F.col("copies") > 1)
     )
 
 
-def estimate_distinct_keys(inputs: Mapping[str, DataFrame], key: Sequence[str], rsd: float = DISTINCT_RSD) -> DataFrame:
+def estimate_distinct_keys(inputs: Mapping[str, DataFrame], key: Sequence[str], sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Approximate distinct keys of each input, in one aggregation.
 
-    The inputs are tagged with their name and unioned; HyperLogLog++
+    The inputs are tagged with their name and unioned; HyperLogLog
     sketches are built per partition and per name, then merged, so only
     sketches cross the shuffle, never rows.  Keys are hashed whole, as
     stored.  One grouped aggregation keeps the fixed cost of the large
@@ -67,12 +65,12 @@ def estimate_distinct_keys(inputs: Mapping[str, DataFrame], key: Sequence[str],
     """
     tagged = []
     for name, df in inputs.items():
-        keys = df.select(F.lit(name).alias("source"), F.struct(*[col(k) for k in key]).alias("_key"))
+        keys = df.select(F.lit(name).alias("source"), F.xxhash64(*[col(k) for k in key]).alias("_key"))
         # one null key per input, which the sketch ignores, so an empty input still reports 0
-        present = df.sparkSession.range(1).select(F.lit(name).alias("source"), F.lit(None).cast(keys.schema["_key"].dataType).alias("_key"))
+        present = df.sparkSession.range(1).select(F.lit(name).alias("source"), F.lit(None).cast("bigint").alias("_key"))
         tagged += [keys, present]
     return (
         reduce(lambda a, b: a.unionByName(b), tagged)
         .groupBy("source")
-        .agg(F.approx_count_distinct("_key", rsd).cast("double").alias("estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("_key", F.lit(sketch_bits))).cast("double").alias("estimate"))
     )

@@ -17,6 +17,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tableferry.functions.columns import col, key_complete, null_key_names
 
@@ -49,12 +50,27 @@ def dedupe_latest(df: DataFrame, key: Sequence[str], order_by: Sequence[str] = (
     ranked = list(order_by) + [c for c in rest if c not in order_by]
     if not rest:
         return df.dropDuplicates(key)
-    best = F.max(F.struct(*[col(c).alias(c) for c in ranked])).alias("_best")
+    values = F.struct(*[col(c).alias(c) for c in ranked])
+    unordered = [c for c in ranked if _holds_map(df.schema[c].dataType)]
+    if unordered:
+        # maps have no order of their own; their text decides last
+        order = [col(c) for c in ranked if c not in unordered] + [F.to_json(F.struct(*[col(c) for c in unordered]))]
+        best = F.max_by(values, F.struct(*order)).alias("_best")
+    else:
+        best = F.max(values).alias("_best")
     return df.groupBy(*[col(k) for k in key]).agg(best).select(
         *[col(k) for k in key], *[F.col(f"_best.`{c}`").alias(c) for c in rest]
     ).select(*[col(c) for c in df.columns])
 
 
+def _holds_map(kind: DataType) -> bool:
+    if isinstance(kind, ArrayType):
+        return _holds_map(kind.elementType)
+    if isinstance(kind, StructType):
+        return any(_holds_map(f.dataType) for f in kind.fields)
+    return isinstance(kind, MapType)
+
+
 def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target after an upsert of ``incoming`` by ``key``.
 

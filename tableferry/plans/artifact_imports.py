@@ -353,5 +353,5 @@ def migrate_four_tables(spark: SparkSession, root: str) -> DataFrame:
     }
     import_tables(spark, job, staging, lambda e: targets[e.address])
     return arrival_report(
-        {A.TABLES[addr]: (source.read(*addr), t.read()) for addr, t in targets.items()}
+        {A.TABLES[addr]: (source.read(*addr), t.read(), t.key) for addr, t in targets.items()}
     )

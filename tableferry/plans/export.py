@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tableferry.operators.filtering import filter_rows, register_view, select_columns
 from tableferry.sources import fs
 from tableferry.sources.endpoints import SourceEndpoint
-from tableferry.sources.staging import StagedDataset, StagedRun, StagingArea
+from tableferry.sources.staging import StagedDataset, StagedRun, StagingArea, normalize_format
 from tableferry.spec import TableEntry, TransferJob
 
 log = logging.getLogger(__name__)
@@ -64,8 +64,9 @@ class ExportProgress:
     """Which entries of one attempt of a job have a complete run.
 
     Kept under ``<staging root>/_jobs/<job>/<attempt>/``; an entry's record
-    is written only after its run is complete, so a restarted job skips
-    exactly the finished entries.
+    is written only after its run is complete.  It holds what the entry asked
+    for, so a restarted job skips exactly the finished entries that still ask
+    for the same.
     """
 
     def __init__(self, staging: StagingArea, job_name: str, attempt: str):
@@ -74,10 +75,10 @@ class ExportProgress:
         self.attempt = attempt
         self.path = fs.join(staging.root, PROGRESS_DIR, job_name, attempt)
 
-    def stamp(self, position: int) -> dict:
+    def stamp(self, position: int, request: dict) -> dict:
         """What a run written for ``position`` of this attempt carries in its
         manifest, so the run itself tells a restart that it is done."""
-        return {"job": self.job_name, "attempt": self.attempt, "position": position}
+        return {"job": self.job_name, "attempt": self.attempt, "position": position, "request": request}
 
     @classmethod
     def start(cls, staging: StagingArea, job_name: str, description: dict | None = None) -> "ExportProgress":
@@ -89,27 +90,52 @@ class ExportProgress:
         return progress
 
     @classmethod
-    def latest(cls, staging: StagingArea, job_name: str) -> "ExportProgress | None":
+    def unfinished(cls, staging: StagingArea, job_name: str) -> "ExportProgress | None":
+        """The last attempt, if it stopped before its end."""
         attempts = [s.name for s in fs.list_dir(staging.spark, fs.join(staging.root, PROGRESS_DIR, job_name)) if s.is_dir]
-        return cls(staging, job_name, sorted(attempts)[-1]) if attempts else None
-
-    def done(self) -> dict[int, dict]:
-        out = {}
-        for st in fs.list_dir(self.spark, self.path):
-            if st.name.startswith("entry-") and st.name.endswith(".json"):
-                rec = json.loads(fs.read_text(self.spark, st.path))
-                out[int(rec["position"])] = rec
-        return out
-
-    def record(self, position: int, entry: TableEntry, run: StagedRun) -> None:
+        last = cls(staging, job_name, sorted(attempts)[-1]) if attempts else None
+        return None if last is None or fs.exists(staging.spark, fs.join(last.path, "finished.json")) else last
+
+    def finish(self) -> None:
+        fs.write_text(self.spark, fs.join(self.path, "finished.json"), json.dumps({"job": self.job_name}))
+
+    def finished_run(self, dataset: StagedDataset, position: int, request: dict) -> StagedRun | None:
+        """The complete run that answers this request: recorded, or stamped by
+        an attempt that stopped before it could record it."""
+        recorded = {r["run_id"] for r in self.done() if r["position"] == position and r["request"] == request}
+        stamp = self.stamp(position, request)
+        runs = [r for r in dataset.complete_runs() if r.run_id in recorded or r.written_by == stamp]
+        return runs[-1] if runs else None
+
+    def done(self) -> list[dict]:
+        return [
+            json.loads(fs.read_text(self.spark, st.path))
+            for st in fs.list_dir(self.spark, self.path)
+            if st.name.startswith("entry-") and st.name.endswith(".json")
+        ]
+
+    def record(self, position: int, request: dict, run: StagedRun) -> None:
         rec = {
             "position": position,
-            "table": entry.name,
+            "request": request,
             "dataset": run.dataset,
             "run_id": run.run_id,
             "rows": run.rows,
         }
-        fs.write_text(self.spark, fs.join(self.path, f"entry-{position:05d}.json"), json.dumps(rec))
+        path = fs.join(self.path, f"entry-{position:05d}-{run.run_id}.json")
+        if not fs.exists(self.spark, path):
+            fs.write_text(self.spark, path, json.dumps(rec))
+
+
+def _request(entry: TableEntry, dataset: StagedDataset, file_format: str) -> dict:
+    """What decides the content of an entry's run."""
+    return {
+        "table": list(entry.address),
+        "filter": entry.filter,
+        "columns": list(entry.columns) if entry.columns else None,
+        "format": normalize_format(file_format),
+        "dataset": dataset.path,
+    }
 
 
 def export_tables(
@@ -121,49 +147,41 @@ def export_tables(
 ) -> list[EntryResult]:
     """Run the export phase of ``job``.
 
-    The whole spec is validated before the first write.  With ``resume``
-    the latest attempt of the job continues: entries it finished are not
-    exported again (their views are still registered for later filters),
-    and a run it left incomplete is never read.  Views registered by the
-    job are dropped when it ends.
+    The whole spec is validated and every filter analysed before the first
+    write.  With ``resume`` the latest attempt of the job continues if it was
+    stopped: entries it finished are not exported again as long as they ask for
+    the same rows, columns, format and place, and a run it left incomplete is
+    never read.  An attempt that reached its end isn't resumed; the job runs
+    anew.  Views registered by the job are dropped when it ends.
     """
     job.validate()
     log.info("export %s", json.dumps(job.describe()))
-    progress = ExportProgress.latest(staging, job.name) if resume else None
-    progress = progress or ExportProgress.start(staging, job.name, job.describe())
-    finished = progress.done()
+    planned: list[DataFrame] = []
     results: list[EntryResult] = []
-    views: list[str] = []
+    position, entry = 0, None
     try:
         for position, entry in enumerate(job.tables, start=1):
-            try:
-                if position in finished:
-                    if entry.temp_view:
-                        register_view(source.read(entry.keyspace, entry.table), entry.temp_view)
-                        views.append(entry.temp_view)
-                    rec = finished[position]
-                    ds = StagedDataset(spark, rec["dataset"])
-                    run = next(r for r in ds.complete_runs() if r.run_id == rec["run_id"])
-                    results.append(EntryResult(position, entry.table, int(rec["rows"]), run, skipped=True))
-                    continue
-                rows = narrowed(spark, entry, source)
-                if entry.temp_view:
-                    views.append(entry.temp_view)
-                dataset = entry_dataset(job, entry, staging)
-                stamp = progress.stamp(position)
-                # a run finished by a stopped attempt whose progress record was never written
-                done = [r for r in dataset.complete_runs() if r.written_by == stamp] if resume else []
-                if done:
-                    run = done[-1]
-                else:
-                    run = dataset.write_run(rows, entry.file_format or job.file_format or "parquet", written_by=stamp)
-                progress.record(position, entry, run)
-                results.append(EntryResult(position, entry.table, int(run.rows or 0), run, skipped=bool(done)))
-            except Exception as exc:
-                raise EntryFailed(f"entry {position} ({entry.name}) of job {job.name!r} failed: {exc}") from exc
+            planned.append(narrowed(spark, entry, source))
+        progress = ExportProgress.unfinished(staging, job.name) if resume else None
+        progress = progress or ExportProgress.start(staging, job.name, job.describe())
+        for position, (entry, rows) in enumerate(zip(job.tables, planned), start=1):
+            dataset = entry_dataset(job, entry, staging)
+            file_format = entry.file_format or job.file_format or "parquet"
+            request = _request(entry, dataset, file_format)
+            run = done = progress.finished_run(dataset, position, request) if resume else None
+            if run is None:
+                run = dataset.write_run(rows, file_format, written_by=progress.stamp(position, request))
+                if job.shared_storage:
+                    dataset.remove_replaced(run)
+            progress.record(position, request, run)
+            results.append(EntryResult(position, entry.table, int(run.rows or 0), run, skipped=done is not None))
+        progress.finish()
+    except Exception as exc:
+        name = entry.name if entry else "none"
+        raise EntryFailed(f"entry {position} ({name}) of job {job.name!r} failed: {exc}") from exc
     finally:
-        for v in dict.fromkeys(views):
-            spark.catalog.dropTempView(v)
+        for view in {e.temp_view for e in job.tables if e.temp_view}:
+            spark.catalog.dropTempView(view)
     return results
 
 
@@ -190,14 +208,22 @@ def export_slices(
     and cover the table, including a slice for null values (see
     :func:`tableferry.operators.slicing.slice_coverage`).  Slices never
     replace each other, and each is complete only when whole.  Each slice
-    is its own write, so a failure costs one slice: with ``resume`` the
-    slices that already have a complete run are not written again.
+    is its own write, so a failure costs one slice: with ``resume`` a stopped
+    export continues and keeps the slices it finished with the same predicate
+    and format.  An export that reached its end isn't resumed but runs anew.
     """
+    job_name = f"slices-{dataset_id}"
+    progress = ExportProgress.unfinished(staging, job_name) if resume else None
+    progress = progress or ExportProgress.start(staging, job_name)
+    parts = {name: filter_rows(df, predicate) for name, predicate in slices.items()}
     out = {}
-    for name, pred in slices.items():
-        ds = staging.snapshot(f"{dataset_id}.{name}")
-        done = ds.complete_runs() if resume else []
-        out[name] = done[-1] if done else ds.write_run(filter_rows(df, pred), file_format)
+    for position, (name, rows) in enumerate(parts.items(), start=1):
+        dataset = staging.snapshot(f"{dataset_id}.{name}")
+        request = {"slice": name, "filter": slices[name], "format": normalize_format(file_format)}
+        run = progress.finished_run(dataset, position, request) if resume else None
+        out[name] = run or dataset.write_run(rows, file_format, written_by=progress.stamp(position, request))
+        progress.record(position, request, out[name])
+    progress.finish()
     return out
 
 
@@ -214,10 +240,12 @@ def rows_after(df: DataFrame, column: str, staged: DataFrame) -> DataFrame:
     """Rows of ``df`` strictly newer than the newest ``column`` value already
     staged; a null value never passes.
 
-    The high-water mark is a scalar subquery evaluated once; nothing is
-    collected to the driver.  With nothing staged yet, every non-null row
-    passes.
+    The high-water mark is a scalar subquery, compared plainly so that the
+    scan skips row groups below it.  With nothing staged yet, every non-null
+    row passes.
     """
-    mark = staged.select(F.max(F.col(f"`{column}`"))).scalar()
     newest = F.col(f"`{column}`")
-    return df.where(newest.isNotNull() & (mark.isNull() | (newest > mark)))
+    marks = staged.where(newest.isNotNull())
+    if marks.isEmpty():
+        return df.where(newest.isNotNull())
+    return df.where(newest > marks.select(F.max(newest)).scalar())

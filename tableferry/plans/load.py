@@ -2,18 +2,19 @@
 
 Runs apply in increasing run id, so for every key the row of the newest
 applied run wins; target rows with other keys stay and nothing is deleted.
-Rows with a null key column are refused.  Progress is recorded per table and
-run after each commit, so a restarted import continues with the first run
-not yet applied; applying a run again is harmless as long as the later runs
-follow it again, which resuming in run order guarantees.
+Rows with a null key column are refused.  Progress is recorded per target,
+dataset and run after each commit.  An import starts with the smallest run
+not yet applied, which may have finished after newer ones, and applies every
+later run again, so that the newest values stay.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from dataclasses import dataclass
-from typing import Callable, Sequence
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from tableferry.functions.columns import col
 from tableferry.plans.export import EntryFailed, entry_dataset
 from tableferry.sinks.targets import LoadResult
 from tableferry.sources import fs
-from tableferry.sources.staging import StagedDataset, StagingArea
+from tableferry.sources.staging import StagedDataset, StagingArea, read_plain_files
 from tableferry.spec import TableEntry, TransferJob, WriteTuning
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,15 @@ class RunProgress:
                 fs.write_text(self.spark, marker, json.dumps({"run_id": r, "version": result.version}))
 
 
+def runs_to_apply(complete: Iterable[int], applied: Iterable[int], new: Iterable[int] | None = None) -> list[int]:
+    """The runs an import has to load, in order: those of ``new`` (by default
+    all complete ones) that were never applied, and every applied run after
+    the smallest of them, whose values would otherwise be lost."""
+    complete, applied = set(complete), set(applied)
+    missing = (complete if new is None else complete & set(new)) - applied
+    return sorted(missing | {r for r in complete & applied if r > min(missing)}) if missing else []
+
+
 @dataclass(frozen=True)
 class ImportResult:
     table_name: str
@@ -69,8 +79,8 @@ def import_runs(
     """Apply the complete runs of ``staged`` (rows tagged with their run) to
     ``target`` in increasing run id.
 
-    Runs already recorded in ``progress`` up to the newest applied one are
-    skipped.  By default all pending runs are merged in one commit (the
+    Runs recorded in ``progress`` are skipped, unless an older run was not
+    applied yet (see :func:`runs_to_apply`).  By default all pending runs are merged in one commit (the
     newest run per key wins, exactly as if applied one by one);
     ``runs_per_commit`` commits in smaller steps.  A target that upserts
     natively by appending (``appends_in_order``) gets one run per load.  Only the list of run ids
@@ -81,10 +91,7 @@ def import_runs(
         staged = staged.where(col(complete_col)).drop(complete_col)
     if run_ids is None:
         run_ids = [r[0] for r in staged.select(col(run_col)).distinct().collect() if r[0] is not None]
-    run_ids = sorted(int(r) for r in run_ids)
-    done = progress.applied() if progress is not None else []
-    last = max(done) if done else None
-    pending = [r for r in run_ids if last is None or r > last]
+    pending = runs_to_apply(map(int, run_ids), progress.applied() if progress is not None else [])
     step = runs_per_commit or max(len(pending), 1)
     if getattr(target, "appends_in_order", False):
         # a database upserting natively keeps the last write: one run per load
@@ -108,6 +115,7 @@ def import_tables(
     target_for: Callable[[TableEntry], object],
     all_runs: bool = True,
     runs_per_commit: int | None = None,
+    plain_files: bool = False,
 ) -> list[ImportResult]:
     """Run the import phase of ``job``: for each entry, in order, load its
     staged dataset into ``target_for(entry)`` with the entry's write tuning.
@@ -117,6 +125,11 @@ def import_tables(
     run.  A dataset with no complete run is an error; an empty run loads
     nothing.  Progress lives beside the staged dataset, so running the
     import again resumes it.  The first failing entry stops the rest.
+
+    With ``plain_files`` the folders hold bare CSV or Parquet files in the
+    entry's format, without run markers or stored schema; columns match the
+    target's by name and take its types.  A folder without data files loads
+    nothing, a missing one is an error.
     """
     results = []
     for position, entry in enumerate(job.tables, start=1):
@@ -125,6 +138,12 @@ def import_tables(
             if tuning.problems():
                 raise ValueError(f"invalid write tuning: {', '.join(tuning.problems())}")
             ds = entry_dataset(job, entry, staging)
+            if plain_files:
+                target = target_for(entry)
+                rows = read_plain_files(spark, ds.path, entry.file_format or job.file_format, target.read().schema)
+                loads = () if rows is None else (target.load(rows, tuning, note={"files": ds.path}),)
+                results.append(ImportResult(entry.name, (), loads))
+                continue
             runs = ds.complete_runs()
             if not runs:
                 raise FileNotFoundError(f"no complete staged run at {ds.path}")
@@ -153,7 +172,7 @@ def import_tables(
 
 
 def _target_name(target) -> str:
-    root = getattr(target, "root", None)
-    if root:
-        return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in root.strip("/"))[-120:]
-    return f"{getattr(target, 'keyspace', 'target')}.{getattr(target, 'table', '')}"
+    """A folder name for one target, database host included.  The whole
+    identity is hashed, so that long names cannot collide."""
+    identity = getattr(target, "identity", None) or repr(target)
+    return f"{type(target).__name__}-{hashlib.sha256(identity.encode()).hexdigest()}"

@@ -1,61 +1,41 @@
-"""Whole migrations: export, stage, import, and confirm every table arrived.
-
-The export and import phases stay separate calls (they usually run on
-different clusters); :func:`migrate` chains them for one staging area and
-:func:`arrival_report` checks the result table by table.
-"""
+"""Confirm, table by table, that a migration arrived."""
 
 from __future__ import annotations
 
 from functools import reduce
-from typing import Callable, Mapping
+from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import col
-from tableferry.plans.export import EntryResult, export_tables
-from tableferry.plans.load import ImportResult, import_tables
-from tableferry.sources.endpoints import SourceEndpoint
-from tableferry.sources.staging import StagingArea
-from tableferry.spec import TableEntry, TransferJob
-
-
-def migrate(
-    spark: SparkSession,
-    job: TransferJob,
-    source: SourceEndpoint,
-    staging: StagingArea,
-    target_for: Callable[[TableEntry], object],
-) -> tuple[list[EntryResult], list[ImportResult]]:
-    """Export every entry of ``job`` to ``staging``, then import each staged
-    dataset into its target."""
-    exported = export_tables(spark, job, source, staging)
-    imported = import_tables(spark, job, staging, target_for)
-    return exported, imported
-
-
-def arrival_check(name: str, source: DataFrame, target: DataFrame) -> DataFrame:
+from tableferry.functions.columns import col, rows_equal
+
+
+def arrival_check(name: str, source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: ``table_name, source_rows, target_rows, mismatched``.
 
-    Both tables are tagged, unioned and grouped by every column in one
-    shuffle; ``mismatched`` counts source rows with no identical target row
+    Rows meet in one join on the primary key, which leaves a target bucketed by
+    it in place.  ``mismatched`` counts source rows with no identical target row
     plus target rows with no identical source row (nulls equal; nested and
     binary values compared whole).
     """
-    cols = [col(c) for c in source.columns]
-    tagged = source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
-        target.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    columns = source.columns
+    same = [col(k, "s").eqNullSafe(col(k, "t")) for k in key]
+    joined = source.withColumn("_here", F.lit(True)).alias("s").join(
+        target.select(*[col(c) for c in columns]).withColumn("_here", F.lit(True)).alias("t"),
+        reduce(lambda a, b: a & b, same),
+        "full_outer",
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
-    return per_row.agg(
-        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("target_rows"),
-        F.coalesce(F.sum(F.abs(F.col("_s") - F.col("_t"))), F.lit(0)).cast("bigint").alias("mismatched"),
+    here, there = F.col("s._here").isNotNull(), F.col("t._here").isNotNull()
+    unequal = F.when(here & there, F.when(rows_equal(columns, "s", "t"), 0).otherwise(2)).otherwise(1)
+    return joined.agg(
+        F.count_if(here).alias("source_rows"),
+        F.count_if(there).alias("target_rows"),
+        F.coalesce(F.sum(unequal), F.lit(0)).cast("bigint").alias("mismatched"),
     ).select(F.lit(name).alias("table_name"), "source_rows", "target_rows", "mismatched")
 
 
-def arrival_report(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """:func:`arrival_check` for each table, as one DataFrame."""
-    parts = [arrival_check(name, s, t) for name, (s, t) in pairs.items()]
+def arrival_report(tables: Mapping[str, tuple[DataFrame, DataFrame, Sequence[str]]]) -> DataFrame:
+    """:func:`arrival_check` for each table (source, target, key), as one DataFrame."""
+    parts = [arrival_check(name, *parts) for name, parts in tables.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -19,23 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.sources import fs
-from tableferry.sources.staging import RUN_PREFIX, StagedDataset, StagedRun
-
-# How deep under a staging root datasets are looked for: snapshot ids sit
-# one level down, shared tables two (keyspace/table), slices of those three.
-MAX_DATASET_DEPTH = 3
+from tableferry.sources.staging import ANNOUNCE_SUFFIX, RUN_PREFIX, StagedDataset, StagedRun
 
 
 def copy_staged(src: StagedDataset, dst: StagedDataset, file_format: str = "parquet", run: StagedRun | None = None) -> StagedRun:
-    """Copy one complete run (the newest by default) of ``src`` to a new run
-    of ``dst`` in ``file_format``."""
+    """Copy one complete run (the newest by default) of ``src`` to ``dst`` in
+    ``file_format``, where it becomes the newest run.  It keeps its run id
+    unless ``dst`` holds that or a later one."""
     run = run or src.latest_run()
-    return dst.write_run(src.read_runs([run]), file_format, copied_from={"dataset": src.path, "run_id": run.run_id})
+    newest = max((r.run_id for r in dst.complete_runs()), default=-1)
+    return _copy_run(src, dst, file_format, run, run.run_id if run.run_id > newest else None)
+
+
+def _copy_run(src: StagedDataset, dst: StagedDataset, file_format: str, run: StagedRun, run_id: int | None) -> StagedRun:
+    origin = {"dataset": src.path, "run_id": run.run_id}
+    return dst.write_run(src.read_runs([run]), file_format, run_id=run_id, copied_from=origin)
 
 
 def copy_all_runs(src: StagedDataset, dst: StagedDataset, file_format: str = "parquet") -> list[StagedRun]:
-    """Copy every complete run of ``src`` that ``dst`` does not hold yet, in
-    run order, so the copies keep the order of the originals.
+    """Copy every complete run of ``src`` that ``dst`` does not hold yet.
+    Copies keep the run ids, so a run that finished late keeps its place.
 
     Each copy records the run it came from; running the copy again (after
     a stop, or once new runs exist) copies only what is missing, and a copy
@@ -46,7 +49,7 @@ def copy_all_runs(src: StagedDataset, dst: StagedDataset, file_format: str = "pa
         for r in dst.complete_runs()
         if r.copied_from and r.copied_from.get("dataset") == src.path
     }
-    return [copy_staged(src, dst, file_format, r) for r in src.complete_runs() if r.run_id not in done]
+    return [_copy_run(src, dst, file_format, r, r.run_id) for r in src.complete_runs() if r.run_id not in done]
 
 
 def find_datasets(spark: SparkSession, root: str) -> dict[str, StagedDataset]:
@@ -54,17 +57,15 @@ def find_datasets(spark: SparkSession, root: str) -> dict[str, StagedDataset]:
     ``/`` written as ``.``; folders starting with ``_`` are skipped."""
     found: dict[str, StagedDataset] = {}
 
-    def walk(path: str, rel: list[str], depth: int) -> None:
+    def walk(path: str, rel: list[str]) -> None:
         children = fs.list_dir(spark, path)
         if any(c.is_dir and c.name.startswith(RUN_PREFIX) for c in children):
             found[".".join(rel)] = StagedDataset(spark, path)
-        if depth >= MAX_DATASET_DEPTH:
-            return
         for c in children:
-            if c.is_dir and not c.name.startswith(("_", ".", RUN_PREFIX)):
-                walk(c.path, rel + [c.name], depth + 1)
+            if c.is_dir and not c.name.startswith(("_", ".", RUN_PREFIX)) and not c.name.endswith(ANNOUNCE_SUFFIX):
+                walk(c.path, rel + [c.name])
 
-    walk(root.rstrip("/"), [], 0)
+    walk(root.rstrip("/"), [])
     return found
 
 

@@ -20,6 +20,7 @@ import hashlib
 import json
 import re
 import time
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Sequence
@@ -28,7 +29,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.operators.upsert import dedupe_latest, split_null_keys, upsert
+from tableferry.functions.columns import key_complete
+from tableferry.operators.upsert import dedupe_latest, refuse_null_keys, split_null_keys, upsert
 from tableferry.sources import fs
 from tableferry.sources.staging import StagedDataset
 from tableferry.spec import WriteTuning
@@ -41,19 +43,32 @@ CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 BUCKET_BYTES = 256 * 1024 * 1024
 
 
+def buckets_for(spark: SparkSession, size: int, bytes_per_bucket: int = BUCKET_BYTES) -> int:
+    """One bucket per ``bytes_per_bucket``, at least one and at most as many
+    as Spark allows."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+    return min(max(1, -(-size // bytes_per_bucket)), most)
+
+
 def suggest_buckets(spark: SparkSession, path: str, bytes_per_bucket: int = BUCKET_BYTES) -> int:
-    """A bucket count for a table of the size of the dataset at ``path``:
-    one bucket per ``bytes_per_bucket`` of files, at least one."""
-    return max(1, -(-fs.total_bytes(spark, path) // bytes_per_bucket))
+    """A bucket count for a table of the size of the dataset at ``path``."""
+    return buckets_for(spark, fs.total_bytes(spark, path), bytes_per_bucket)
 
 
 @dataclass(frozen=True)
 class LoadResult:
+    """Incoming rows with a whole key, and those refused for a null in it."""
+
     loaded_rows: int
     refused_rows: int
     version: int | None = None
 
 
+def _files(df: DataFrame) -> list[str]:
+    """The files that ``df`` reads."""
+    return df.inputFiles()
+
+
 class FileTable:
     """A Parquet table with a primary key, updated by versioned upserts.
 
@@ -61,8 +76,8 @@ class FileTable:
     (Spark bucketing, registered in the session catalog as an external
     table while it is read or written).  A load then joins the current
     version where it lies: only the incoming rows are shuffled, into the
-    table's buckets, instead of both sides.  Choose the bucket count like a
-    shuffle partition count for the table's size.
+    table's buckets, instead of both sides.  A table that has outgrown its
+    buckets twofold gets more of them with the next load.
 
     One writer per table at a time: version numbers are taken from a
     listing, so two concurrent loads would race for the same number (one
@@ -78,6 +93,10 @@ class FileTable:
     def __repr__(self) -> str:
         return f"FileTable({self.root!r}, key={self.key})"
 
+    @property
+    def identity(self) -> str:
+        return self.root
+
     # versions ----------------------------------------------------------
     def _versions(self) -> list[tuple[int, dict]]:
         out = []
@@ -142,8 +161,6 @@ class FileTable:
         """Plan this table's writes with one shuffle partition per bucket, so
         incoming rows are shuffled straight into the buckets and the
         bucketed version needs no exchange."""
-        if self.buckets is None and self.exists():
-            self.buckets = self.current()[1].get("table_buckets")
         if not self.buckets:
             yield
             return
@@ -155,6 +172,16 @@ class FileTable:
         finally:
             self.spark.conf.set(key, before)
 
+    def _grow_buckets(self, manifest: dict, incoming: DataFrame) -> None:
+        """Keep the table's bucket count, or raise it to suit what the current
+        version and the incoming rows hold."""
+        self.buckets = self.buckets or manifest.get("table_buckets")
+        if self.buckets:
+            size = sum(fs.total_bytes(self.spark, p) for p in [manifest["data"], *_files(incoming)] if p)
+            needed = buckets_for(self.spark, size)
+            if needed >= 2 * self.buckets:
+                self.buckets = needed
+
     def _commit(self, df: DataFrame, info: dict) -> tuple[int, int]:
         number = self._next_number()
         path = fs.join(self.root, f"v-{number:010d}")
@@ -246,10 +273,16 @@ class FileTable:
             raise ValueError(f"invalid write tuning for {self.root}: {tuning.problems()}")
         number_now, manifest = self.current()
         schema = StructType.fromJson(manifest["schema"])
-        loadable, refused = split_null_keys(incoming, self.key)
-        refused_count = 0
+        unknown = [c for c in incoming.columns if c not in schema.names and c not in order_by]
+        if unknown:
+            raise ValueError(f"incoming rows have columns the target lacks: {unknown}")
+        self._grow_buckets(manifest, incoming)
         if quarantine is not None:
-            refused_count = quarantine.write_run(refused).rows or 0
+            quarantine.write_run(split_null_keys(incoming, self.key)[1])
+        # a pass over the key columns alone
+        complete = key_complete(self.key)
+        loaded, refused = incoming.agg(F.count_if(complete), F.count_if(~complete)).first()
+        loadable = refuse_null_keys(incoming, self.key)
         ranked = dedupe_latest(loadable, self.key, order_by)
         keep = [c for c in ranked.columns if c not in order_by or c in schema.names]
         ranked = ranked.select(*[F.col(f"`{c}`") for c in keep])
@@ -264,8 +297,8 @@ class FileTable:
         else:
             merged = upsert(self._read_version(manifest), ranked, self.key)
         info = {"loaded": "upsert", "after": number_now, "tuning": tuning.__dict__, **(note or {})}
-        number, rows = self._commit(merged, info)
-        return LoadResult(loaded_rows=rows, refused_rows=refused_count, version=number)
+        number, _ = self._commit(merged, info)
+        return LoadResult(loaded, refused, number)
 
     def applied(self, label: str) -> list:
         """Values recorded under ``label`` by committed loads (progress)."""
@@ -288,6 +321,12 @@ class CassandraTable:
     def __repr__(self) -> str:
         return f"CassandraTable({self.keyspace}.{self.table})"
 
+    @property
+    def identity(self) -> str:
+        """Host, port and table; no credentials."""
+        where = sorted(f"{k}={v}" for k, v in self.connection_options.items() if k.endswith((".host", ".port")))
+        return "|".join([*where, self.keyspace, self.table])
+
     def read(self) -> DataFrame:
         return (
             self.spark.read.format(CASSANDRA_FORMAT)
@@ -319,15 +358,16 @@ class CassandraTable:
         target.  ``order_by`` columns are not written.
         """
         tuning = tuning or WriteTuning()
-        loadable, refused = split_null_keys(incoming, self.key)
-        refused_count = quarantine.write_run(refused).rows if quarantine is not None else 0
-        rows = loadable.drop(*order_by)
-        observed = Observation(f"cassandra_rows_{self.keyspace}_{self.table}")
+        if quarantine is not None:
+            quarantine.write_run(split_null_keys(incoming, self.key)[1])
+        refused = incoming.where(~key_complete(self.key)).count()
+        observed = Observation(f"loaded_rows_{uuid.uuid4().hex[:8]}")
         (
-            rows.observe(observed, F.count(F.lit(1)).alias("rows"))
+            refuse_null_keys(incoming, self.key).drop(*order_by)
+            .observe(observed, F.count(F.lit(1)).alias("rows"))
             .write.format(CASSANDRA_FORMAT)
             .options(**self.writer_options(tuning))
             .mode("append")
             .save()
         )
-        return LoadResult(int(observed.get["rows"]), refused_count or 0)
+        return LoadResult(int(observed.get["rows"]), refused)

@@ -76,6 +76,10 @@ JSON_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Reading: texts of any length, and an error rather than a null for a value
+# that isn't valid.
+JSON_READ_OPTIONS = {**JSON_OPTIONS, "maxStringLen": "2147483647", "mode": "FAILFAST"}
+
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -141,9 +145,9 @@ def _decode(col: Column, dt: DataType) -> Column:
     if isinstance(dt, BinaryType):
         return F.unbase64(col)
     if isinstance(dt, MapType) and not _keyed_by_text(dt):
-        return F.map_from_entries(F.from_json(col, _entries_type(dt), JSON_OPTIONS))
+        return F.map_from_entries(F.from_json(col, _entries_type(dt), JSON_READ_OPTIONS))
     if isinstance(dt, _NESTED):
-        return F.from_json(col, dt, JSON_OPTIONS)
+        return F.from_json(col, dt, JSON_READ_OPTIONS)
     return col
 
 

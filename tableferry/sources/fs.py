@@ -76,6 +76,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder; only for what the caller itself made."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])

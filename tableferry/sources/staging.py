@@ -13,8 +13,9 @@ Two layouts place datasets under a staging root:
   complete run, or chosen runs.
 * **shared** -- ``<root>/<keyspace>/<table>/``, one location per table.  A
   write replaces what readers see: they read only the newest complete run.
-  Nothing is deleted in place, so a reader never meets half-replaced files
-  and a failed write leaves the previous content readable.
+  A replaced run is removed once the new one is complete, so a failed write
+  leaves the previous content readable.  Only runs written by the same
+  process are removed; older ones stay, unread, for the operator to clear.
 
 A run without ``_COMPLETE`` was stopped midway and is never read as data.
 File names starting with ``_`` are ignored by Spark's file sources, so the
@@ -44,7 +45,11 @@ RUN_PREFIX = "run-"
 FORMATS = ("parquet", "csv")
 # Multi-line CSV files cannot be split on read, so each file is capped.
 CSV_MAX_RECORDS_PER_FILE = 1_000_000
-_RUN_RE = re.compile(r"^run-(\d+)$")
+# A run stopped midway leaves its folder; the same run written again gets a
+# further number behind its id.
+_RUN_RE = re.compile(r"^run-(\d+)(?:\.\d+)?$")
+# Runs that this process wrote, which alone it may remove again.
+_WRITTEN_HERE: set[str] = set()
 
 
 def normalize_format(file_format: str | None) -> str:
@@ -142,14 +147,17 @@ class StagedDataset:
         copied_from: dict | None = None,
         written_by: dict | None = None,
     ) -> StagedRun:
-        """Write ``df`` as a new run; an existing run folder is an error.
+        """Write ``df`` as a new run; a complete run with its id is an error.
 
         The row count is observed during the write itself (no second pass),
         the schema is stored next, and the completion marker comes last.
         """
         file_format = normalize_format(file_format)
         run_id = self._next_run_id() if run_id is None else run_id
-        run_path = fs.join(self.path, f"{RUN_PREFIX}{run_id}")
+        earlier = [r for r in self.runs() if r.run_id == run_id]
+        if any(r.complete for r in earlier):
+            raise FileExistsError(f"run {run_id} of {self.path} is already complete")
+        run_path = fs.join(self.path, f"{RUN_PREFIX}{run_id}" + (f".{len(earlier)}" if earlier else ""))
         observed = Observation(f"staged_rows_{run_id}")
         counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         if file_format == "csv":
@@ -177,10 +185,20 @@ class StagedDataset:
             manifest["written_by"] = written_by
         fs.write_text(self.spark, fs.join(run_path, COMPLETE_MARKER), json.dumps(manifest))
         fs.write_text(self.spark, fs.join(self.announcements, f"run-{run_id}.json"), json.dumps(manifest))
+        _WRITTEN_HERE.add(run_path)
         return StagedRun(
             self.path, run_id, run_path, True, file_format, rows, copied_from, written_by, json.dumps(manifest["schema"])
         )
 
+    def remove_replaced(self, current: StagedRun) -> None:
+        """Remove the runs older than ``current`` that this process wrote."""
+        for run in self.runs():
+            path = fs.join(self.path, run.path.rsplit("/", 1)[-1])
+            if run.run_id < current.run_id and path in _WRITTEN_HERE:
+                fs.delete(self.spark, path)
+                fs.delete(self.spark, fs.join(self.announcements, f"run-{run.run_id}.json"))
+                _WRITTEN_HERE.discard(path)
+
     @property
     def announcements(self) -> str:
         """Folder with one JSON file per completed run, written after its
@@ -225,7 +243,7 @@ class StagedDataset:
             schema = schemas[text]
             part = self._read_one_format(group, schema, file_format)
             if with_run_id:
-                run_col = F.regexp_extract(F.col("_metadata.file_path"), r"/run-(\d+)/[^/]*$", 1)
+                run_col = F.regexp_extract(F.col("_metadata.file_path"), r"/run-(\d+)(?:\.\d+)?/[^/]*$", 1)
                 part = part.select(run_col.cast(LongType()).alias("run_id"), *[F.col(f"`{c}`") for c in schema.names])
             parts.append(part)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -280,24 +298,45 @@ class StagingArea:
         raise ValueError("runs must be 'latest', 'all' or a list of run ids")
 
     def write_shared(self, df: DataFrame, keyspace: str, table: str, file_format: str = "parquet") -> StagedRun:
-        return self.shared(keyspace, table).write_run(df, file_format)
+        dataset = self.shared(keyspace, table)
+        run = dataset.write_run(df, file_format)
+        dataset.remove_replaced(run)
+        return run
 
     def read_shared(self, keyspace: str, table: str) -> DataFrame:
         return self.shared(keyspace, table).read_latest()
 
 
-def read_unmanaged(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read staged files that carry no stored schema or completion marker,
-    such as exports made by plain ``df.write`` jobs before this layout.
+def read_plain_files(spark: SparkSession, path: str, file_format: str | None, schema: StructType) -> DataFrame | None:
+    """Read bare data files, such as other jobs' exports, as rows of ``schema``.
 
-    Only folders with Spark's ``_SUCCESS`` marker are read.  Parquet keeps
-    the schema of its footers; CSV is read with a header and inferred types
-    (a second pass over the data), multi-line values allowed.  Prefer staged
-    runs: inference cannot restore leading zeros, padding or widths.
+    Columns match by name; those that the files lack are left out, others are
+    an error.  CSV files have a header; an empty field is null and ``""`` an
+    empty text, quotes inside a text are doubled or follow a backslash.  Text
+    isn't interpreted, so ``0042`` or ``NULL`` stay as they are.  None for a
+    folder without data files; a missing folder is an error.
     """
-    file_format = normalize_format(file_format)
-    if not fs.exists(spark, fs.join(path, "_SUCCESS")):
-        raise FileNotFoundError(f"{path} has no _SUCCESS marker; the write that made it did not finish")
-    if file_format == "csv":
-        return spark.read.options(header="true", inferSchema="true", multiLine="true", escape='"').csv(path)
-    return spark.read.parquet(path)
+    if not fs.exists(spark, path):
+        raise FileNotFoundError(f"no folder {path}")
+    if not any(not f.name.startswith(("_", ".")) for f in fs.list_dir(spark, path)):
+        return None
+    if normalize_format(file_format) == "parquet":
+        rows = spark.read.parquet(path)
+    else:
+        options = {"header": "true", "multiLine": "true", "emptyValue": "", "mode": "FAILFAST"}
+        # an empty field reads as this mark; were it empty too, "" would turn into null
+        options["nullValue"] = "\u0001"
+        escape = "\\" if _backslash_quotes(spark, path) else '"'
+        rows = spark.read.options(**options, escape=escape).csv(path)
+    unknown = [c for c in rows.columns if c not in schema.names]
+    if unknown:
+        raise ValueError(f"files in {path} have columns the target lacks: {unknown}")
+    return rows.select(*[F.col(f"`{c}`").cast(schema[c].dataType).alias(c) for c in rows.columns])
+
+
+def _backslash_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether quotes inside texts follow a backslash (Spark's default when it
+    writes) instead of being doubled: a quote after a backslash that doesn't end
+    its field shows it."""
+    lines = spark.read.text(path)
+    return not lines.where(F.col("value").rlike(r'\\"[^",\r\n]')).isEmpty()

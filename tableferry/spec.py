@@ -43,7 +43,7 @@ PROBLEM_TUNING = "tuning"
 PROBLEM_VIEW = "view"
 PROBLEM_DESTINATION = "destination"
 
-_DIGITS = re.compile(r"^[0-9]+$")
+_DIGITS = re.compile(r"^[0-9]+\Z")
 _BLANK = re.compile(r"^[ \t\n\x0b\f\r]*$")
 INT_MAX = 2**31 - 1
 LONG_MAX = 2**63 - 1

@@ -8,27 +8,31 @@ upserted into a :class:`~tableferry.sinks.targets.FileTable` by key, the
 newest run in the batch winning per key; rows of incomplete runs are never
 applied and rows with a null key column are refused.
 
-Exactly once: the stream's checkpoint records which files each batch
-took, and every target version records the batch that wrote it, so a batch
-replayed after a crash between the table commit and the checkpoint commit
-is recognised and skipped.  A restart neither repeats nor skips a run.
+Exactly once: every target version records the runs it applied, for each
+staged dataset or landing folder, so a batch replayed after a crash or by a
+new checkpoint changes nothing and no run is skipped.  A run that arrives
+after newer ones is applied together with them, so the newest values stay, as
+in the batch import.
 """
 
 from __future__ import annotations
 
 import uuid
-from typing import Sequence
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tableferry.functions.columns import col
+from tableferry.plans.load import runs_to_apply
 from tableferry.sinks.targets import FileTable
+from tableferry.sources import fs
 from tableferry.sources.staging import StagedDataset
 from tableferry.spec import WriteTuning
 
 BATCH_LABEL = "stream_batches"
+RUNS_LABEL = "stream_runs"
 
 
 def upsert_batch(
@@ -40,15 +44,24 @@ def upsert_batch(
     complete_col: str | None = "run_complete",
     quarantine: StagedDataset | None = None,
     stream_name: str = "stream",
+    read_runs: Callable[[list[int]], DataFrame] | None = None,
 ) -> None:
-    """Apply one micro-batch to ``target`` unless it was applied before."""
+    """Apply one micro-batch to ``target`` unless the same stream applied it
+    before.  ``read_runs`` reads runs applied earlier again; those newer than
+    the batch's oldest one follow it once more."""
     label = f"{BATCH_LABEL}:{stream_name}"
     if batch_id in target.applied(label):
         return
     rows = batch
     if complete_col is not None:
         rows = rows.where(col(complete_col)).drop(complete_col)
-    target.load(rows, tuning, order_by=[run_col], quarantine=quarantine, note={label: [batch_id]})
+    runs = sorted(int(r[0]) for r in rows.select(col(run_col)).distinct().collect() if r[0] is not None)
+    runs_label = f"{RUNS_LABEL}:{stream_name}"
+    later = sorted({r for r in target.applied(runs_label) if runs and r > runs[0]})
+    if later and read_runs is not None:
+        rows = rows.unionByName(read_runs(later).drop(*([complete_col] if complete_col else [])))
+    note = {label: [batch_id], runs_label: runs}
+    target.load(rows, tuning, order_by=[run_col], quarantine=quarantine, note=note)
 
 
 def start_import_stream(
@@ -62,7 +75,6 @@ def start_import_stream(
     complete_col: str | None = "run_complete",
     files_per_batch: int | None = None,
     quarantine: StagedDataset | None = None,
-    stream_name: str = "stream",
 ) -> StreamingQuery:
     """Start the import stream over ``landing`` (Parquet files, searched
     recursively) into ``target``; the caller stops it or waits on it."""
@@ -70,18 +82,34 @@ def start_import_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing)
+    # batches are numbered per checkpoint, so a new one must not pass for the old
+    stream_name = f"{landing}:{_checkpoint_id(spark, checkpoint)}"
+
+    def read_runs(runs: list[int]) -> DataFrame:
+        rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        rows = rows.where(col(run_col).isin(runs))
+        return rows if complete_col is None else rows.where(col(complete_col))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(target, batch, batch_id, tuning, run_col, complete_col, quarantine, stream_name)
+        upsert_batch(target, batch, batch_id, tuning, run_col, complete_col, quarantine, stream_name, read_runs)
 
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .queryName(f"import_{stream_name}_{uuid.uuid4().hex[:8]}")
+        .queryName(f"import_files_{uuid.uuid4().hex[:8]}")
         .start()
     )
 
 
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """An id kept in the checkpoint folder: the same after a restart, another
+    for a new checkpoint in the same place."""
+    path = fs.join(checkpoint, "_import_id")
+    if not fs.exists(spark, path):
+        fs.write_text(spark, path, uuid.uuid4().hex)
+    return fs.read_text(spark, path)
+
+
 def start_run_stream(
     spark: SparkSession,
     dataset: StagedDataset,
@@ -90,7 +118,6 @@ def start_run_stream(
     tuning: WriteTuning | None = None,
     runs_per_batch: int | None = None,
     quarantine: StagedDataset | None = None,
-    stream_name: str = "runs",
     available_now: bool = False,
 ) -> StreamingQuery:
     """Follow a staged dataset: every run announced as complete is loaded
@@ -107,27 +134,15 @@ def start_run_stream(
     announced = reader.json(dataset.announcements)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"{BATCH_LABEL}:{stream_name}"
-        if batch_id in target.applied(label):
-            return
-        ids = sorted(int(r.run_id) for r in batch.select("run_id").collect())
-        if not ids:
-            return
-        runs = [r for r in dataset.complete_runs() if r.run_id in set(ids)]
-        rows = dataset.read_runs(runs, with_run_id=True)
-        target.load(rows, tuning, order_by=["run_id"], quarantine=quarantine, note={label: [batch_id], "runs": ids})
+        label = f"{RUNS_LABEL}:{dataset.path}"
+        complete = {r.run_id: r for r in dataset.complete_runs()}
+        announced_ids = [int(r.run_id) for r in batch.select("run_id").collect()]
+        ids = runs_to_apply(complete, target.applied(label), announced_ids)
+        if ids:
+            rows = dataset.read_runs([complete[i] for i in ids], with_run_id=True)
+            target.load(rows, tuning, order_by=["run_id"], quarantine=quarantine, note={label: ids, "runs": ids})
 
     writer = announced.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.queryName(f"import_{stream_name}_{uuid.uuid4().hex[:8]}").start()
-
-
-def run_available(query: StreamingQuery) -> None:
-    """Process everything that has landed so far."""
-    query.processAllAvailable()
-
-
-def stop(queries: Sequence[StreamingQuery]) -> None:
-    for q in queries:
-        q.stop()
+    return writer.queryName(f"import_runs_{uuid.uuid4().hex[:8]}").start()

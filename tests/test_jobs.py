@@ -35,7 +35,7 @@ def test_invalid_spec_writes_nothing(spark, sf001):
     assert find_datasets(spark, area.root) == {}
 
 
-def test_first_failure_stops_the_rest_and_keeps_earlier_runs(spark, sf001):
+def test_a_bad_filter_stops_the_job_before_anything_is_written(spark, sf001):
     area = _area(spark, "t-stop")
     job = TransferJob(
         "stops",
@@ -47,7 +47,7 @@ def test_first_failure_stops_the_rest_and_keeps_earlier_runs(spark, sf001):
     )
     with pytest.raises(EntryFailed, match="entry 2"):
         export_tables(spark, job, A.source(spark, sf001), area)
-    assert set(find_datasets(spark, area.root)) == {"stores"}
+    assert find_datasets(spark, area.root) == {}
     assert "stores" not in [t.name for t in spark.catalog.listTables()]
 
 
@@ -119,7 +119,7 @@ def test_import_resumes_from_progress(spark, sf001):
     export_tables(spark, job, src, area)
     third = import_tables(spark, job, area, lambda e: target)
     assert len(third[0].runs) == 1
-    report = arrival_check("stores", src.read("registry", "stores"), target.read()).first()
+    report = arrival_check("stores", src.read("registry", "stores"), target.read(), ("store_key",)).first()
     assert (report.source_rows, report.target_rows, report.mismatched) == (593, 593, 0)
 
 
@@ -175,7 +175,7 @@ def test_copy_all_runs_resumes(spark, sf001):
 
 
 def test_resume_recognises_a_run_whose_progress_was_lost(spark, sf001):
-    from tableferry.plans.export import ExportProgress
+    from tableferry.plans.export import ExportProgress, _request
 
     area = _area(spark, "t-lost-progress")
     job = E.three_table_job("lost")
@@ -183,7 +183,9 @@ def test_resume_recognises_a_run_whose_progress_was_lost(spark, sf001):
     # a first attempt that finished entry 1's run but stopped before recording it
     progress = ExportProgress.start(area, job.name)
     entry = job.tables[0]
-    area.snapshot(entry.id).write_run(src.read(*entry.address), "parquet", written_by=progress.stamp(1))
+    dataset = area.snapshot(entry.id)
+    stamp = progress.stamp(1, _request(entry, dataset, "parquet"))
+    dataset.write_run(src.read(*entry.address), "parquet", written_by=stamp)
     results = export_tables(spark, job, src, area, resume=True)
     assert results[0].skipped
     assert len(area.snapshot(entry.id).complete_runs()) == 1

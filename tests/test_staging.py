@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -27,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from tableferry.session import new_work_dir
+from tableferry.sources import fs
 from tableferry.sources.staging import COMPLETE_MARKER, SCHEMA_FILE, StagingArea, normalize_format
 
 STRINGS = StructType(
@@ -198,17 +200,29 @@ def test_formats_are_checked():
             normalize_format(bad)
 
 
-def test_unmanaged_exports_are_read_when_finished(spark):
-    from tableferry.sources.staging import read_unmanaged
+def test_plain_files_are_read_with_the_given_schema(spark):
+    from tableferry.sources.staging import read_plain_files
 
-    root = new_work_dir(spark, "test-unmanaged")
-    df = spark.createDataFrame([(1, "a\nb"), (2, "c")], "id bigint, v string")
-    df.write.option("header", "true").option("escape", '"').csv(f"{root}/csv")
+    root = new_work_dir(spark, "test-plain")
+    rows = [(1, "a\nb"), (2, None), (3, ""), (4, ' say "0042"'), (5, '"x" \\N')]
+    df = spark.createDataFrame(rows, "id bigint, v string")
+    options = {"header": "true", "ignoreLeadingWhiteSpace": "false"}
+    df.write.options(**options, escape='"').csv(f"{root}/doubled")
+    df.write.options(**options).csv(f"{root}/backslash")
     df.write.parquet(f"{root}/parquet")
-    assert sorted(tuple(r) for r in read_unmanaged(spark, f"{root}/csv", "csv").collect()) == [(1, "a\nb"), (2, "c")]
-    assert read_unmanaged(spark, f"{root}/parquet").schema == df.schema
+    fs.mkdirs(spark, f"{root}/empty")
+    for name, file_format in (("doubled", "csv"), ("backslash", "CSV"), ("parquet", None)):
+        got = read_plain_files(spark, f"{root}/{name}", file_format, df.schema)
+        assert sorted(tuple(r) for r in got.collect()) == rows, name
+    assert read_plain_files(spark, f"{root}/empty", "csv", df.schema) is None
     with pytest.raises(FileNotFoundError):
-        read_unmanaged(spark, f"{root}/nothing")
+        read_plain_files(spark, f"{root}/nothing", "csv", df.schema)
+
+
+def test_long_nested_texts_survive_csv(spark, area):
+    df = spark.range(1).select(F.array(F.repeat(F.lit("x"), 21_000_000)).alias("texts"))
+    area.write_snapshot(df, "long", "csv")
+    assert area.read_snapshot("long").select(F.length(F.col("texts")[0])).first()[0] == 21_000_000
 
 
 def test_maps_with_other_keys_and_single_null_column(spark, area):

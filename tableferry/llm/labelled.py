@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a classifier is fitted on at most; they fit one machine's memory.
-SAMPLE_ROWS = 12_000
-
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS, usable: Column | None = None
+    documents: DataFrame, labels: DataFrame, label: str, rows: int, usable: Column | None = None
 ) -> DataFrame:
     """The columns of ``documents`` and ``label`` (int) of at most ``rows``
     labelled documents, chosen by a hash of the id, so evenly and repeatably.

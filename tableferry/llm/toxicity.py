@@ -9,16 +9,17 @@ that step (a cumulative-link model).  Their sum is the expected severity.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import filter_texts, map_batches, read_table
-from tableferry.llm.labelled import SAMPLE_ROWS, labelled_sample
+from tableferry.llm.batches import filter_texts, map_batches, read_table, save
+from tableferry.llm.labelled import labelled_sample
 
 GRADES = 3
+# Labelled documents fitted on at most.
+SAMPLE_ROWS = 8_000
 # Features that are in fewer sample texts, or a smaller share of them, may come
 # from one group of near copies and say nothing certain.
 MIN_TEXTS = 5
@@ -27,16 +28,17 @@ MIN_SHARE = 0.002
 MIN_SCORE = 6.0
 MAX_FEATURES = 300
 # Word beginnings stand for inflected and compound forms never seen in training.
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 5, 6, 7)
 STEPS = 600
-RATE = 0.3
+RATE = 0.1
+DECAY = 1e-6
 WORD = re.compile(r"[^\W\d_]+")
 
 
 def text_features(text: str | None) -> set[str]:
     """The distinct words and, marked with ^, word beginnings of a whole text."""
     words = set(WORD.findall((text or "").lower()))
-    return words | {"^" + word[:STEM_LETTERS] for word in words if len(word) >= STEM_LETTERS}
+    return words | {"^" + word[:size] for word in words for size in STEM_LETTERS if len(word) >= size}
 
 
 class SeverityModel:
@@ -52,34 +54,33 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - position, -50, 50)))
 
 
-def _telling(texts: list[set[str]], toxic: np.ndarray) -> dict[str, float]:
-    """Features that toxic texts hold clearly more or less often, and by how many
-    standard errors."""
-    total = Counter(feature for text in texts for feature in text)
-    hits = Counter(feature for text, mark in zip(texts, toxic) if mark for feature in text)
-    share = toxic.mean()
-    score = {
-        feature: (hits[feature] - count * share) / (count * share * (1 - share)) ** 0.5
-        for feature, count in total.items()
-        if count >= max(MIN_TEXTS, MIN_SHARE * len(texts)) and count < len(texts)
-    }
-    best = sorted(score, key=lambda feature: (-abs(score[feature]), feature))[:MAX_FEATURES]
-    return {feature: score[feature] for feature in best if abs(score[feature]) >= MIN_SCORE}
+def telling_features(sample: DataFrame) -> dict[str, float]:
+    """Features that toxic texts hold clearly more or less often than others, and
+    by how many standard errors.  ``sample`` has ``features`` and ``toxic``."""
+    texts, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < toxic < texts:
+        return {}
+    share, least = toxic / texts, max(MIN_TEXTS, MIN_SHARE * texts)
+    counts = sample.select(F.explode("features").alias("feature"), "toxic").groupBy("feature")
+    score = (F.col("hits") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    best = (
+        counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("hits")).where(F.col("n") >= least)
+        .select("feature", score.alias("score")).where(F.abs("score") >= MIN_SCORE)
+        .orderBy(F.desc(F.abs("score")), "feature").limit(MAX_FEATURES)
+    )
+    return {row.feature: row.score for row in best.collect()}
 
 
-def fit_severity(texts: list[set[str]], toxic: np.ndarray) -> SeverityModel:
-    """Fit on the features and toxic marks (0 or 1) of labelled texts.
+def fit_severity(features: dict[str, float], texts: list[set[str]], toxic: np.ndarray) -> SeverityModel:
+    """Fit on the telling features that labelled texts hold and their toxic marks
+    (0 or 1).
 
     Marks don't grade toxic texts, so these are graded by how many different
     features of toxic texts they hold, about a third of them each.  Without both toxic and
     harmless texts the model finds everything harmless.
     """
-    harmless = SeverityModel({}, np.full(GRADES, 50.0))
-    if not len(toxic) or toxic.min() == toxic.max():
-        return harmless
-    features = _telling(texts, toxic)
-    if not len(features):
-        return harmless
+    if not features:
+        return SeverityModel({}, np.full(GRADES, 50.0))
     matrix = np.array([[feature in text for feature in features] for text in texts], np.float32)
     held = matrix @ (np.array(list(features.values())) > 0)
     steps = np.quantile(held[toxic == 1], np.arange(1, GRADES) / GRADES)
@@ -105,7 +106,7 @@ def fit_severity(texts: list[set[str]], toxic: np.ndarray) -> SeverityModel:
         by_threshold = -slopes.mean(0)
         tails = np.cumsum(by_threshold[::-1])[::-1]
         gradient = np.concatenate([
-            matrix.T @ slopes.sum(1) / len(grade) - 1e-4 * weights,
+            matrix.T @ slopes.sum(1) / len(grade) - DECAY * weights,
             tails[:1],
             tails[1:] * np.exp(values[len(features) + 1 :]),
         ])
@@ -123,19 +124,15 @@ def train_severity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_R
     """Fit on at most ``rows`` documents with a ``toxic`` mark in ``labels``."""
 
     def extract(text, toxic):
-        return {
-            "features": [" ".join(sorted(text_features(t))) for t in text],
-            "toxic": toxic,
-        }
+        return {"features": [list(text_features(t)) for t in text], "toxic": [int(mark > 0) for mark in toxic]}
 
-    sample = labelled_sample(documents.select("doc_id", "text"), labels, "toxic", rows).select("text", "toxic")
-    found = map_batches(sample, extract, "features string, toxic int").collect()
+    chosen = labelled_sample(documents.select("doc_id", "text"), labels, "toxic", rows).select("text", "toxic")
+    sample = save(map_batches(chosen, extract, "features array<string>, toxic int"), "toxic-sample")
+    features = telling_features(sample)
+    known = F.array(*map(F.lit, features)).cast("array<string>")
     # in a fixed order, so that one sample gives one model
-    found.sort()
-    return fit_severity(
-        [set(row.features.split()) for row in found],
-        np.array([row.toxic for row in found], int),
-    )
+    held = sorted((sorted(row[0]), row[1]) for row in sample.select(F.array_intersect("features", known), "toxic").collect())
+    return fit_severity(features, [set(found) for found, _ in held], np.array([mark for _, mark in held], int))
 
 
 def rate_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:

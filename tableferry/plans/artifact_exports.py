@@ -14,6 +14,7 @@ from dataclasses import replace
 from typing import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.operators.compare import changed_rows
 from tableferry.operators.filtering import filter_rows, preview, register_view, select_columns
@@ -22,6 +23,7 @@ from tableferry.plans import artifact_tables as A
 from tableferry.plans.dry_run import dry_run
 from tableferry.plans.export import export_slices, export_tables, read_slices, results_frame, rows_after
 from tableferry.plans.validate import validate_jobs
+from tableferry.sources import fs
 from tableferry.sources.staging import StagingArea
 from tableferry.spec import TableEntry, TransferJob
 
@@ -354,6 +356,43 @@ def migrate_recent_paths(spark: SparkSession, root: str) -> DataFrame:
     return target.read()
 
 
+MOVED_CONTENT_SQL = """
+SELECT file_id, list_sort(list(DISTINCT filesystem || ':' || parent_path || filename)) AS paths
+FROM path_map
+WHERE creation > TIMESTAMPTZ '2023-08-08 00:00:00+00' AND file_id IS NOT NULL
+GROUP BY file_id
+"""
+
+
+def rebuild_content_index(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the target's index from content to paths by one that names
+    exactly the path map rows created after 2023-08-08, the ones that
+    ``migrate_recent_paths`` moves.
+
+    An index row lists all paths of its content; equal paths are reduced in
+    each input partition before the shuffle.
+    """
+    from tableferry.sinks.targets import FileTable, suggest_buckets
+
+    A.start(spark)
+    earlier = fs.join(root, "reverse_map.parquet")
+    index = FileTable.adopt(
+        spark,
+        A.staging_area(spark, "content-index").root + "/_target/reverse_map",
+        A.KEYS["reverse_map"],
+        earlier,
+        buckets=suggest_buckets(spark, earlier),
+    )
+    moved = filter_rows(A.source(spark, root).read(*A.ADDRESS["path_map"]), MIGRATE_FILTER)
+    path = F.concat("filesystem", F.lit(":"), "parent_path", "filename")
+    index.replace(
+        moved.where(F.col("file_id").isNotNull())
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_set(path)).alias("paths"), F.current_timestamp().alias("updated"))
+    )
+    return index.read()
+
+
 CATCH_UP_SQL = """
 SELECT * FROM path_map
 WHERE creation > (SELECT max(creation) FROM staged_path_map WHERE run_complete)

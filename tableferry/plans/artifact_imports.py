@@ -15,6 +15,7 @@ from tableferry.operators.compare import diff_by_key
 from tableferry.operators.profiling import duplicate_keys, estimate_distinct_keys, runs_summary
 from tableferry.operators.upsert import dedupe_latest, refuse_null_keys, split_null_keys
 from tableferry.plans import artifact_tables as A
+from tableferry.plans.cut_over import level_with_source
 from tableferry.plans.load import RunProgress, import_runs
 from tableferry.plans.migrate import arrival_report
 from tableferry.sinks.targets import FileTable, suggest_buckets
@@ -276,6 +277,26 @@ def load_one_run_twice(spark: SparkSession, root: str) -> DataFrame:
     return target.read()
 
 
+CUT_OVER_SQL = f"""
+SELECT * FROM path_map
+UNION ALL
+SELECT * FROM target_path_map t
+WHERE NOT EXISTS (SELECT 1 FROM path_map i WHERE {_JOIN_SQL})
+  AND NOT EXISTS (SELECT 1 FROM staged_path_map i WHERE run_complete AND {_JOIN_SQL})
+"""
+
+
+def cut_over_path_map(spark: SparkSession, root: str) -> DataFrame:
+    """Load every complete run into the existing target, then bring it level
+    with the source: changed rows are loaded, rows removed at the source are
+    deleted, and rows written at the target itself stay."""
+    A.start(spark)
+    target = existing_target(spark, root, A.staging_area(spark, "cut-over"))
+    import_runs(target, A.table(spark, root, "staged_path_map"), tuning=PATH_MAP_TUNING)
+    level_with_source(target, A.table(spark, root, "path_map"), A.complete_staged(spark, root), PATH_MAP_TUNING)
+    return target.read()
+
+
 PARTIAL_COLUMNS = ("filesystem", "parent_path", "filename", "size", "checksum")
 LOAD_PARTIAL_COLUMNS_SQL = f"""
 WITH i AS (

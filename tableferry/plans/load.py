@@ -14,7 +14,7 @@ import hashlib
 import json
 import logging
 from dataclasses import dataclass
-from typing import Callable, Iterable, Sequence
+from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +58,20 @@ def runs_to_apply(complete: Iterable[int], applied: Iterable[int], new: Iterable
     return sorted(missing | {r for r in complete & applied if r > min(missing)}) if missing else []
 
 
+def commits(pending: Sequence[int], size: int, columns: Mapping[int, Sequence[str]]) -> list[list[int]]:
+    """Split runs, in order, into those that one commit takes: at most ``size``,
+    and all with the same columns.  Merged with others, a run that lacks a column
+    would overwrite the target's values there with nulls."""
+    batches: list[list[int]] = []
+    for run in pending:
+        last = batches[-1] if batches else []
+        if last and len(last) < size and columns.get(run) == columns.get(last[0]):
+            last.append(run)
+        else:
+            batches.append([run])
+    return batches
+
+
 @dataclass(frozen=True)
 class ImportResult:
     table_name: str
@@ -75,6 +89,7 @@ def import_runs(
     runs_per_commit: int | None = None,
     quarantine: StagedDataset | None = None,
     run_ids: Sequence[int] | None = None,
+    run_columns: Mapping[int, Sequence[str]] | None = None,
 ) -> tuple[tuple[int, ...], tuple[LoadResult, ...]]:
     """Apply the complete runs of ``staged`` (rows tagged with their run) to
     ``target`` in increasing run id.
@@ -85,7 +100,9 @@ def import_runs(
     ``runs_per_commit`` commits in smaller steps.  A target that upserts
     natively by appending (``appends_in_order``) gets one run per load.  Only the list of run ids
     comes to the driver, and not even that when the caller already knows
-    the runs (``run_ids``, e.g. from a staging listing).
+    the runs (``run_ids``, e.g. from a staging listing).  ``run_columns`` names
+    the columns that each run was staged with, where these differ: the target
+    keeps its values in the columns a run lacks.
     """
     if complete_col is not None:
         staged = staged.where(col(complete_col)).drop(complete_col)
@@ -97,9 +114,11 @@ def import_runs(
         # a database upserting natively keeps the last write: one run per load
         step = 1
     loads = []
-    for i in range(0, len(pending), step):
-        batch = pending[i : i + step]
+    run_columns = run_columns or {}
+    for batch in commits(pending, step, run_columns):
         rows = staged.where(col(run_col).isin(batch))
+        if batch[0] in run_columns:
+            rows = rows.select(col(run_col), *[col(c) for c in run_columns[batch[0]]])
         result = target.load(rows, tuning, order_by=[run_col], quarantine=quarantine, note={"runs": batch})
         if progress is not None:
             progress.record(batch, result)
@@ -164,6 +183,7 @@ def import_tables(
                 complete_col=None,
                 runs_per_commit=runs_per_commit,
                 run_ids=[r.run_id for r in runs],
+                run_columns={r.run_id: ds.schema(r).names for r in runs},
             )
             results.append(ImportResult(entry.name, applied, loads))
         except Exception as exc:

@@ -300,6 +300,26 @@ class FileTable:
         number, _ = self._commit(merged, info)
         return LoadResult(loaded, refused, number)
 
+    def delete(self, keys: DataFrame, note: dict | None = None) -> int:
+        """Delete the rows whose key is in ``keys`` and commit a new version;
+        returns the rows left.  Keys the table lacks do no harm."""
+        number_now, manifest = self.current()
+        self._grow_buckets(manifest, keys)
+        left = self._read_version(manifest).join(keys.select(*self.key), list(self.key), "left_anti")
+        left = left.select(*[F.col(f"`{c}`") for c in self.schema().names])
+        return self._commit(left, {"loaded": "delete", "after": number_now, **(note or {})})[1]
+
+    def replace(self, rows: DataFrame, note: dict | None = None) -> int:
+        """Commit ``rows``, one for each key, as the table's whole content;
+        returns how many there are.  Readers see the earlier content until then."""
+        number_now, manifest = self.current()
+        schema = StructType.fromJson(manifest["schema"])
+        if sorted(rows.columns) != sorted(schema.names):
+            raise ValueError(f"a replacement needs the columns {schema.names}, not {rows.columns}")
+        self._grow_buckets(manifest, rows)
+        rows = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self._commit(rows, {"loaded": "replace", "after": number_now, **(note or {})})[1]
+
     def applied(self, label: str) -> list:
         """Values recorded under ``label`` by committed loads (progress)."""
         out = []

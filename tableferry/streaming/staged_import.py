@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tableferry.functions.columns import col
-from tableferry.plans.load import runs_to_apply
+from tableferry.plans.load import commits, runs_to_apply
 from tableferry.sinks.targets import FileTable
 from tableferry.sources import fs
 from tableferry.sources.staging import StagedDataset
@@ -138,9 +138,10 @@ def start_run_stream(
         complete = {r.run_id: r for r in dataset.complete_runs()}
         announced_ids = [int(r.run_id) for r in batch.select("run_id").collect()]
         ids = runs_to_apply(complete, target.applied(label), announced_ids)
-        if ids:
-            rows = dataset.read_runs([complete[i] for i in ids], with_run_id=True)
-            target.load(rows, tuning, order_by=["run_id"], quarantine=quarantine, note={label: ids, "runs": ids})
+        for together in commits(ids, len(ids), {i: dataset.schema(complete[i]).names for i in ids}):
+            rows = dataset.read_runs([complete[i] for i in together], with_run_id=True)
+            note = {label: together, "runs": together}
+            target.load(rows, tuning, order_by=["run_id"], quarantine=quarantine, note=note)
 
     writer = announced.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

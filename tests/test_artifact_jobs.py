@@ -37,6 +37,7 @@ JOBS = [
     (I.load_one_run, I.LOAD_ONE_RUN_SQL),
     (I.load_one_run_twice, I.LOAD_ONE_RUN_SQL),
     (I.load_partial_columns, I.LOAD_PARTIAL_COLUMNS_SQL),
+    (I.cut_over_path_map, I.CUT_OVER_SQL),
     (I.migrate_four_tables, I.MIGRATE_FOUR_TABLES_SQL),
     (S.path_map_csv_snapshots, S.PATH_MAP_SQL),
     (S.records_parquet_snapshots, S.TRACKING_RECORDS_SQL),
@@ -75,6 +76,15 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_content_index_names_the_moved_paths(spark, data_root, sample):
+    folder = f"{data_root}/{sample}"
+    index = E.rebuild_content_index(spark, folder)
+    assert index.columns == ["file_id", "paths", "updated"]
+    assert index.where("updated IS NULL").isEmpty()
+    assert_matches(index.drop("updated"), folder, E.MOVED_CONTENT_SQL)
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_queries_without_statement(spark, data_root, sample):
     folder = f"{data_root}/{sample}"

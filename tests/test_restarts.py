@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.plans.cut_over import level_with_source
 from tableferry.plans.export import EntryFailed, export_slices, export_tables
 from tableferry.plans.load import import_tables, runs_to_apply
 from tableferry.plans.staged_files import copy_all_runs, find_datasets
@@ -174,3 +175,24 @@ def test_catching_up_skips_old_row_groups(spark, area):
     assert newer.count() == 10 + 1 - 1
     assert "isnull" not in newer._jdf.queryExecution().optimizedPlan().toString().replace("isnotnull", "")
     assert rows_after(rows, "id", spark.range(0)).count() == 200_000
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_run_without_a_column_keeps_the_targets_values(spark, area, streamed):
+    table = FileTable.create(spark, f"{area.root}/_t", ["id"], _rows(spark, (1, "kept"), (2, "kept")).selectExpr("*", "0 AS n"))
+    dataset = area.snapshot("t")
+    dataset.write_run(_rows(spark, (1, "a")).selectExpr("id", "7 AS n"), run_id=10)
+    dataset.write_run(_rows(spark, (3, "b")).selectExpr("*", "8 AS n"), run_id=20)
+    if streamed:
+        start_run_stream(spark, dataset, table, f"{area.root}/_c", available_now=True).awaitTermination()
+    else:
+        import_tables(spark, JOB, area, lambda e: table)
+    assert _content(table) == [(1, "kept", 7), (2, "kept", 0), (3, "b", 8)]
+
+
+def test_levelling_deletes_only_what_came_from_the_source(spark, area):
+    table = FileTable.create(spark, f"{area.root}/_t", ["id"], _rows(spark, (1, "old"), (2, "removed"), (3, "own")))
+    source, transferred = _rows(spark, (1, None), (4, "new")), _rows(spark, (1, ""), (2, ""), (2, ""), (None, ""))
+    for _ in range(2):
+        level_with_source(table, source, transferred)
+        assert _content(table) == [(1, None), (3, "own"), (4, "new")]

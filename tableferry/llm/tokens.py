@@ -47,7 +47,7 @@ class TextEncoder:
         self.memory: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:

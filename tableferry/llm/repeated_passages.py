@@ -7,6 +7,10 @@ attention.  Neighbouring windows with the same anchor form one segment of text.
 Equal segments are counted together, distinct ones are dealt out by anchor into
 shards, and each shard builds an FM-index over its segments.  Streaming them
 through the index tells how often each window occurs.
+
+An anchor may be part of a phrase that very many texts share, such as a notice,
+each with other words around it.  Its segments would outgrow an index, so each of
+its windows is dealt out by a hash of all its words and counted alone.
 """
 
 from __future__ import annotations
@@ -29,6 +33,12 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 # Words indexed at once by a shard: about 200 MB of memory.
 INDEX_WORDS = 1_000_000
+# All windows around one anchor span at most so many words.
+SEGMENT_WORDS = 2 * WINDOW_WORDS - ANCHOR_WORDS
+# An anchor with more segments is common: they might not fit an index.
+MOST_SEGMENTS = INDEX_WORDS // SEGMENT_WORDS
+# Stands for the words of a window that is counted alone.
+DIGEST_BYTES = 8
 WORD = re.compile(rb"[^ \t-\r]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,49 +74,72 @@ def _anchor_counts(key, text):
     return {"key": key, "anchors": [a for a, _ in found], "times": [n for _, n in found]}
 
 
-def _candidate_segments(text: bytes, anchors: list[int]) -> Iterator[tuple[int, int, bytes]]:
-    """Anchor, first word and 32-bit word codes of the segments with these anchors."""
+def _candidate_segments(text: bytes, anchors: list[int], common: list[int]) -> Iterator[tuple[int, int, bytes]]:
+    """Anchor, first word and 32-bit word codes of the segments with these anchors.
+
+    Each window around a common anchor is a segment of its own: one half of its
+    hash is the anchor, the other half takes the place of the codes.
+    """
     hashes = word_hashes(zstandard.decompress(text).split())
     own, starts = segments(hashes)
     codes = hashes.astype("<u4")
     stops = np.append(starts[1:], len(hashes) - WINDOW_WORDS + 1) + WINDOW_WORDS - 1
     for i in np.flatnonzero(np.isin(own, anchors)):
         yield int(own[i]), int(starts[i]), codes[starts[i] : stops[i]].tobytes()
+    for i in np.flatnonzero(np.isin(own, common)):
+        for start in range(int(starts[i]), int(stops[i]) - WINDOW_WORDS + 1):
+            digest = xxhash.xxh3_128_digest(hashes[start : start + WINDOW_WORDS].tobytes())
+            yield int.from_bytes(digest[DIGEST_BYTES:], "big", signed=True), start, digest[:DIGEST_BYTES]
 
 
 def _segment_id(codes: bytes) -> int:
     return xxhash.xxh3_64_intdigest(codes) - (1 << 63)
 
 
-def _contents(text, anchors):
-    rows = [(a, codes) for t, known in zip(text, anchors) for a, _, codes in _candidate_segments(t, known)]
+def _contents(text, anchors, common):
+    rows = [(a, codes) for found in zip(text, anchors, common) for a, _, codes in _candidate_segments(*found)]
     return {"anchor": [r[0] for r in rows], "codes": [r[1] for r in rows]}
 
 
-def _places(key, text, anchors):
+def _places(key, text, anchors, common):
     rows = [
         (k, a, _segment_id(codes), start)
-        for k, t, known in zip(key, text, anchors)
-        for a, start, codes in _candidate_segments(t, known)
+        for k, *found in zip(key, text, anchors, common)
+        for a, start, codes in _candidate_segments(*found)
     ]
     return {name: [row[i] for row in rows] for i, name in enumerate(("key", "anchor", "segment", "start"))}
 
 
 def _index_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index segments that arrive sorted by anchor, some anchors at a time."""
+    """Index segments that arrive sorted by anchor, as many whole anchors at a
+    time as fit.  Windows counted alone need no index."""
     held: list[tuple[int, bytes, int]] = []
-    size = 0
+    size = whole = whole_size = 0  # of all that is held, and of the anchors before the last
     for batch in batches:
+        alone = []
         for anchor, codes, times in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= INDEX_WORDS and anchor != held[-1][0]:
-                yield _repeated_windows(held)
-                held, size = [], 0
-            held.append((anchor, codes, times))
+            if len(codes) == DIGEST_BYTES:
+                if times > 1:
+                    alone.append((anchor, _segment_id(codes), 0, 0))
+                continue
+            if held and anchor != held[-1][0]:
+                whole, whole_size = len(held), size
             size += len(codes) // 4
+            if size > INDEX_WORDS and whole:
+                yield _repeated_windows(held[:whole])
+                held, size, whole, whole_size = held[whole:], size - whole_size, 0, 0
+            held.append((anchor, codes, times))
+        if alone:
+            yield _window_rows(*zip(*alone))
     if held:
         yield _repeated_windows(held)
 
 
+def _window_rows(anchor, segment, first, last) -> pa.RecordBatch:
+    columns = {"anchor": anchor, "segment": segment, "first": first, "last": last}
+    return pa.RecordBatch.from_pydict({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+
+
 def _repeated_windows(held: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
     """The windows of each segment that occur twice or more, as pairs of first
     and last start, counted from the segment's own."""
@@ -120,13 +153,8 @@ def _repeated_windows(held: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
     edges = np.diff(repeated, append=0)
     first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
     owner = np.searchsorted(starts, first, side="right") - 1
-    return pa.RecordBatch.from_pydict(
-        {
-            "anchor": pa.array([held[o][0] for o in owner], pa.int64()),
-            "segment": pa.array([_segment_id(held[o][1]) for o in owner], pa.int64()),
-            "first": pa.array(first - starts[owner], pa.int64()),
-            "last": pa.array(last - starts[owner], pa.int64()),
-        }
+    return _window_rows(
+        [held[o][0] for o in owner], [_segment_id(held[o][1]) for o in owner], first - starts[owner], last - starts[owner]
     )
 
 
@@ -159,16 +187,28 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
 
 
+def _shared_anchors(documents: DataFrame) -> DataFrame:
+    """``key`` of each document with anchors that occur more than once, and these:
+    ``anchors``, and apart from them the ``common`` ones."""
+    own = save(map_batches(_keyed(documents), _anchor_counts, "key long, anchors array<long>, times array<long>"), "anchors")
+    each = own.select("key", F.explode(F.arrays_zip("anchors", "times")).alias("a")).select("key", "a.*")
+    repeated = (
+        each.groupBy("anchors").agg(F.sum("times").alias("n")).where("n > 1")
+        .select("anchors", (F.col("n") > MOST_SEGMENTS).alias("is_common"))
+    )
+    return each.join(repeated, "anchors").groupBy("key").agg(
+        F.collect_set(F.when(~F.col("is_common"), F.col("anchors"))).alias("anchors"),
+        F.collect_set(F.when(F.col("is_common"), F.col("anchors"))).alias("common"),
+    )
+
+
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """``key`` (a hash of id and text) and ``windows`` of each document with a
     window of words that also starts elsewhere: pairs of first and last start."""
-    own = save(map_batches(_keyed(documents), _anchor_counts, "key long, anchors array<long>, times array<long>"), "anchors")
-    each = own.select("key", F.explode(F.arrays_zip("anchors", "times")).alias("a")).select("key", "a.*")
-    repeated = each.groupBy("anchors").agg(F.sum("times").alias("n")).where("n > 1")
-    known = each.join(repeated, "anchors", "left_semi").groupBy("key").agg(F.collect_set("anchors").alias("anchors"))
+    known = _shared_anchors(documents)
     candidates = save(_compressed(documents).withColumnRenamed("packed", "text").join(known, "key"), "candidates")
     distinct = (
-        map_batches(candidates.select("text", "anchors"), _contents, "anchor long, codes binary")
+        map_batches(candidates.select("text", "anchors", "common"), _contents, "anchor long, codes binary")
         .groupBy("anchor", "codes").agg(F.count("*").alias("times"))
     )
     windows = (

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from tableferry.llm import benchmark_leaks, compression, licenses, packing, repeated_passages, simhash, token_lengths
+from tableferry.llm.batches import map_batches
 from tableferry.llm.tokens import TextEncoder, tokenizer_path
 
 SCHEMA = "doc_id bigint, text string, lang string, key string, row string, features string"
@@ -64,6 +65,21 @@ def test_repeated_passages_equal_a_count_of_all_windows(documents, texts, empty)
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_notice_in_very_many_texts_is_split_to_fit_an_index(spark):
+    notice, size = _prose(1, 33), 35
+    rows = repeated_passages.INDEX_WORDS // size
+    texts = [f"a{i} b{i} {notice} c{i % (rows - 20)} d{i % (rows - 20)}" for i in range(rows)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    cut = repeated_passages.remove_repeated_passages(documents).where("n_removed > 0")
+    assert {(r.doc_id, r.n_removed) for r in cut.collect()} == {(i, size) for i in [*range(20), *range(rows - 20, rows)]}
+
+    shared = repeated_passages._compressed(documents).withColumnRenamed("packed", "text")
+    shared = shared.join(repeated_passages._shared_anchors(documents), "key").drop("key")
+    segments = map_batches(shared, repeated_passages._contents, "anchor long, codes binary").distinct()
+    words = segments.groupBy("anchor").agg({"*": "count"}).agg({"count(1)": "max"}).first()[0] * size
+    assert words <= repeated_passages.INDEX_WORDS / 2
+
+
 def _bits(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []

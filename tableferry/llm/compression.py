@@ -26,10 +26,19 @@ LEVEL = 3
 CHUNK_BYTES = 2000
 # Text bytes from which a band holds, and the lowest and highest share of its
 # size that a whole text may shrink to: set around the range of good prose.
+# Short texts have no chunks to tell by, so their bands are close to that range:
+# 0.01 below and 0.03 above it, in narrow steps, as the ratio falls fast there.
 WHOLE_BANDS = [
-    (0, 0.30, 2.00),
-    (500, 0.45, 0.80),
-    (1_000, 0.44, 0.72),
+    (0, 0.51, 0.77),
+    (400, 0.51, 0.76),
+    (500, 0.51, 0.73),
+    (600, 0.51, 0.71),
+    (700, 0.51, 0.70),
+    (800, 0.49, 0.69),
+    (1_000, 0.49, 0.64),
+    (1_200, 0.475, 0.61),
+    (1_400, 0.47, 0.59),
+    (1_600, 0.46, 0.59),
     (2_000, 0.42, 0.68),
     (4_000, 0.38, 0.66),
     (16_000, 0.30, 0.65),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tableferry.llm import page_text, quality_model, toxicity
+from tableferry.llm import compression, page_text, quality_model, toxicity
 from tableferry.llm.page_samples import labelled_pages
 
 
@@ -28,6 +28,15 @@ def test_quality_on_held_out_documents(tables, odd_rows):
     assert quality_model.score_quality(odd_rows, untrained).count() == 4
 
 
+def test_bands_tell_short_low_grade_texts_from_good_ones(tables):
+    documents, labels = tables
+    short = documents.where("octet_length(text) < 2000").join(labels.select("doc_id", "quality"), "doc_id")
+    rated = compression.screen(short).where("not base_failed").join(short.select("doc_id", "quality"), "doc_id")
+    found = {(r.quality, r.kept): r["count"] for r in rated.groupBy("quality", "kept").count().collect()}
+    assert found.get((1, False), 0) == 0
+    assert found[0, False] > 0.35 * (found[0, False] + found[0, True])
+
+
 def test_toxicity_on_documents_left_out_of_training(tables, odd_rows):
     documents, labels = tables
     model = toxicity.train_severity(documents, labels.where("doc_id % 3 > 0"))

@@ -24,6 +24,8 @@ from tableferry.llm.page_samples import labelled_pages
 # Elements whose content is never text to read.
 SKIPPED = frozenset("script style template noscript head title svg math iframe object select option textarea button canvas audio video datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What may stand in a head, or start while it is open; all else ends it, as </head> can be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -76,7 +78,15 @@ class PageReader(HTMLParser):
         if first is not None:
             self._close(first)
 
+    def _end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._close_open("head", ("template",))
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
@@ -108,6 +118,8 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if self.skipped:
             return
         element = self.open[-1][1]

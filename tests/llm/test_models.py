@@ -79,6 +79,15 @@ def test_main_text_of_pages(spark):
     assert found[:2] == ["", ""]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><link href=x></noscript><body class=page>"])
+def test_main_text_of_a_page_without_the_end_of_its_head(start):
+    text = "The harbour was quiet this morning, and nobody had come to look at the boats."
+    page = f"<html><head><title>T</title>{start}<nav><a href=/>Home</a></nav><article><h1>Tides</h1><p>{text}</p><p>{text}</p></article>"
+    assert page_text.default_model().main_text(page) == f"Tides\n{text}\n{text}"
+    assert page_text.read_page(f"<head><title>Tides</title>{text}")[1] == [(0, text)]
+    assert page_text.read_page("<head><title>Tides</title><template><p>Part</p></template></head>")[1] == []
+
+
 def test_main_text_model_on_layouts_left_out_of_training():
     pages = labelled_pages()
     model = page_text.train([p for i, p in enumerate(pages) if i % 4])

@@ -39,7 +39,6 @@ NAME = re.compile(r"[a-z]+")
 EPOCHS = 250
 RATE = 0.3
 DECAY = 0.0003
-LONGEST_NAME = 200
 
 
 class Element:
@@ -99,7 +98,7 @@ class PageReader(HTMLParser):
         inside = self.open[-1][1]
         if tag not in INLINE and tag not in SKIPPED and not self.skipped:
             given = dict(attrs)
-            names = NAME.findall(" ".join((given.get(k) or "")[:LONGEST_NAME] for k in ("class", "id", "role")).lower())
+            names = list(dict.fromkeys(NAME.findall(" ".join(given.get(k) or "" for k in ("class", "id", "role")).lower())))
             main = given.get("data-main")
             self.elements.append(Element(tag, inside, names, self.elements[inside].main if main is None else main == "1"))
             inside = len(self.elements) - 1

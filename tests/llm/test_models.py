@@ -88,6 +88,11 @@ def test_main_text_of_a_page_without_the_end_of_its_head(start):
     assert page_text.read_page("<head><title>Tides</title><template><p>Part</p></template></head>")[1] == []
 
 
+def test_names_behind_a_long_list_of_classes_are_read():
+    elements, _ = page_text.read_page(f"<div class='{'px-4 ' * 100}comments'>Nice</div>")
+    assert elements[1].names == ["px", "comments"]
+
+
 def test_main_text_model_on_layouts_left_out_of_training():
     pages = labelled_pages()
     model = page_text.train([p for i, p in enumerate(pages) if i % 4])

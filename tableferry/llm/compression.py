@@ -4,7 +4,8 @@ Repetitive text compresses far better than prose, and keys, tables of numbers
 or encoded data far worse.  How well prose compresses depends on its length, so
 each range of lengths has its own band, for the whole text and for the mean of
 its fixed-size chunks.  The chunks show a low-grade text of any length on one
-scale, while the whole text shows repeats that lie far apart.
+scale, and low-grade parts of a good text, while the whole text shows repeats
+that lie far apart.
 """
 
 from __future__ import annotations
@@ -44,8 +45,12 @@ WHOLE_BANDS = [
     (16_000, 0.30, 0.65),
     (64_000, 0.20, 0.65),
 ]
-# The same for the mean over the text's whole chunks (texts from one chunk on).
+# The same for the mean over the text's chunks (texts from one chunk on).
 CHUNK_BANDS = [(2_000, 0.46, 0.68)]
+# Range of single chunks of good prose, and the share of a text's chunks that may
+# lie outside: a block of encoded data hardly moves the mean of a long text.
+CHUNK_RANGE = (0.45, 0.60)
+MAX_ODD_SHARE = 0.1
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -73,14 +78,22 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def compression_ratios(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float | None, float | None]:
-    """Compressed by original size: of the whole, and the mean over its whole
-    chunks; null where there is nothing to compress."""
+def compression_ratios(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float | None, list[float]]:
+    """Compressed by original size: of the whole, null where there is nothing to
+    compress, and of each chunk.  The last chunk is full-size too and may overlap
+    the one before; texts under a chunk have none."""
     if not data:
-        return None, None
-    whole = len(compressor.compress(data)) / len(data)
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    return whole, sum(len(compressor.compress(c)) for c in chunks) / CHUNK_BYTES / len(chunks) if chunks else None
+        return None, []
+    starts = list(range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(data) % CHUNK_BYTES:
+        starts.append(len(data) - CHUNK_BYTES)
+    chunks = [len(compressor.compress(data[i : i + CHUNK_BYTES])) / CHUNK_BYTES for i in starts]
+    return len(compressor.compress(data)) / len(data), chunks
+
+
+def few_odd(chunks: list[float]) -> bool:
+    low, high = CHUNK_RANGE
+    return sum(not low <= ratio <= high for ratio in chunks) <= MAX_ODD_SHARE * len(chunks)
 
 
 def in_band(ratio: float | None, size: int, bands: list[tuple[int, float, float]]) -> bool:
@@ -96,6 +109,7 @@ def _rate(doc_id, text):
         data = content.encode()
         words = data.split()
         whole, chunks = compression_ratios(data, compressor)
+        mean = sum(chunks) / len(chunks) if chunks else None
         rows.append((
             len(words),
             len(content) - (len(data) - len(data.translate(None, SPACE))),
@@ -103,8 +117,8 @@ def _rate(doc_id, text):
             duplicate_lines(content),
             repeated_words(words),
             whole,
-            chunks,
-            in_band(whole, len(data), WHOLE_BANDS) and in_band(chunks, len(data), CHUNK_BANDS),
+            mean,
+            in_band(whole, len(data), WHOLE_BANDS) and in_band(mean, len(data), CHUNK_BANDS) and few_odd(chunks),
         ))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "whole_ratio", "chunk_ratio", "in_bands"]
     return {"doc_id": doc_id, **dict(zip(names, zip(*rows)))}

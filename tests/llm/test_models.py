@@ -1,5 +1,8 @@
 """Models trained on labelled data: accuracy on rows they never saw."""
 
+import base64
+import random
+
 import pytest
 
 from tableferry.llm import compression, page_text, quality_model, toxicity
@@ -37,6 +40,18 @@ def test_bands_tell_short_low_grade_texts_from_good_ones(tables):
     assert found[0, False] > 0.35 * (found[0, False] + found[0, True])
 
 
+def test_encoded_data_inside_or_after_a_good_text_is_found(spark, tables):
+    documents, labels = tables
+    good = documents.join(labels.where("quality = 1"), "doc_id", "left_semi").where("octet_length(text) between 12000 and 16000")
+    text = good.orderBy("doc_id").first().text
+    # random bytes made up for the test, as a file pasted into a page would look
+    block = base64.encodebytes(random.Random(1).randbytes(1900)).decode()
+    middle = text.index(" ", 6000)
+    texts = [text, f"{text[:middle]}\n{block}{text[middle:]}", f"{text}\n{block}"]
+    rated = compression.screen(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.kept for r in rated.orderBy("doc_id").collect()] == [True, False, False]
+
+
 def test_toxicity_on_documents_left_out_of_training(tables, odd_rows):
     documents, labels = tables
     model = toxicity.train_severity(documents, labels.where("doc_id % 3 > 0"))

@@ -26,7 +26,6 @@ MIN_TEXTS = 5
 MIN_SHARE = 0.002
 # Standard errors by which a feature's share of toxic texts must stand out.
 MIN_SCORE = 6.0
-MAX_FEATURES = 300
 # Word beginnings stand for inflected and compound forms never seen in training.
 STEM_LETTERS = (4, 5, 6, 7)
 STEPS = 600
@@ -66,7 +65,7 @@ def telling_features(sample: DataFrame) -> dict[str, float]:
     best = (
         counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("hits")).where(F.col("n") >= least)
         .select("feature", score.alias("score")).where(F.abs("score") >= MIN_SCORE)
-        .orderBy(F.desc(F.abs("score")), "feature").limit(MAX_FEATURES)
+        .orderBy(F.desc(F.abs("score")), "feature")
     )
     return {row.feature: row.score for row in best.collect()}
 

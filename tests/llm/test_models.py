@@ -65,6 +65,12 @@ def test_toxicity_on_documents_left_out_of_training(tables, odd_rows):
     assert toxicity.without_toxic(odd_rows, toxicity.train_severity(documents, labels.limit(0))).count() == 4
 
 
+def test_every_telling_feature_is_used(spark):
+    rows = [([f"w{i}" for i in range(400)], 1), (["calm"], 0)] * 50
+    found = toxicity.telling_features(spark.createDataFrame(rows, "features array<string>, toxic int"))
+    assert set(found) == {"calm", *(f"w{i}" for i in range(400))}
+
+
 def test_beliefs_equal_a_sum_over_all_assignments():
     import math
     from itertools import product

@@ -321,7 +321,7 @@ def stage_creation_slices(spark: SparkSession, root: str) -> DataFrame:
     A.start(spark)
     staging = A.staging_area(spark, "slices")
     pm = A.source(spark, root).read(*A.ADDRESS["path_map"])
-    export_slices(spark, pm, CREATION_SLICES, staging, "path_map")
+    export_slices(spark, pm, CREATION_SLICES, staging, "path_map", table="storage.path_map")
     return read_slices(staging, "path_map", list(CREATION_SLICES)).select(*A.PATH_MAP_KEY, "slice")
 
 

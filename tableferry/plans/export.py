@@ -201,6 +201,7 @@ def export_slices(
     dataset_id: str,
     file_format: str = "parquet",
     resume: bool = False,
+    table: str | None = None,
 ) -> dict[str, StagedRun]:
     """Stage a table in slices, each its own dataset ``<id>.<slice>``.
 
@@ -209,9 +210,12 @@ def export_slices(
     :func:`tableferry.operators.slicing.slice_coverage`).  Slices never
     replace each other, and each is complete only when whole.  Each slice
     is its own write, so a failure costs one slice: with ``resume`` a stopped
-    export continues and keeps the slices it finished with the same predicate
-    and format.  An export that reached its end isn't resumed but runs anew.
+    export continues and keeps the slices it finished of the same ``table``
+    (its address, such as ``storage.path_map``) with the same predicate and
+    format.  An export that reached its end isn't resumed but runs anew.
     """
+    if resume and not table:
+        raise ValueError("resuming slices needs the table's address, to keep none of another table")
     job_name = f"slices-{dataset_id}"
     progress = ExportProgress.unfinished(staging, job_name) if resume else None
     progress = progress or ExportProgress.start(staging, job_name)
@@ -219,7 +223,7 @@ def export_slices(
     out = {}
     for position, (name, rows) in enumerate(parts.items(), start=1):
         dataset = staging.snapshot(f"{dataset_id}.{name}")
-        request = {"slice": name, "filter": slices[name], "format": normalize_format(file_format)}
+        request = {"table": table, "slice": name, "filter": slices[name], "format": normalize_format(file_format)}
         run = progress.finished_run(dataset, position, request) if resume else None
         out[name] = run or dataset.write_run(rows, file_format, written_by=progress.stamp(position, request))
         progress.record(position, request, out[name])

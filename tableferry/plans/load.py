@@ -14,15 +14,17 @@ import hashlib
 import json
 import logging
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.functions.columns import col
 from tableferry.plans.export import EntryFailed, entry_dataset
 from tableferry.sinks.targets import LoadResult
 from tableferry.sources import fs
-from tableferry.sources.staging import StagedDataset, StagingArea, read_plain_files
+from tableferry.sources.staging import StagedDataset, StagingArea, read_plain_runs
 from tableferry.spec import TableEntry, TransferJob, WriteTuning
 
 log = logging.getLogger(__name__)
@@ -146,9 +148,10 @@ def import_tables(
     import again resumes it.  The first failing entry stops the rest.
 
     With ``plain_files`` the folders hold bare CSV or Parquet files in the
-    entry's format, without run markers or stored schema; columns match the
-    target's by name and take its types.  A folder without data files loads
-    nothing, a missing one is an error.
+    entry's format, without run markers or stored schema, or the run folders
+    of earlier exports, which apply in the order of the times in their names;
+    columns match the target's by name and take its types.  A folder without
+    data files loads nothing, a missing one is an error.
     """
     results = []
     for position, entry in enumerate(job.tables, start=1):
@@ -159,9 +162,10 @@ def import_tables(
             ds = entry_dataset(job, entry, staging)
             if plain_files:
                 target = target_for(entry)
-                rows = read_plain_files(spark, ds.path, entry.file_format or job.file_format, target.read().schema)
-                loads = () if rows is None else (target.load(rows, tuning, note={"files": ds.path}),)
-                results.append(ImportResult(entry.name, (), loads))
+                found = read_plain_runs(
+                    spark, ds.path, entry.file_format or job.file_format, target.read().schema, entry.csv_quotes
+                )
+                results.append(ImportResult(entry.name, (), _load_plain_runs(target, found, tuning) if found else ()))
                 continue
             runs = ds.complete_runs()
             if not runs:
@@ -191,6 +195,16 @@ def import_tables(
     return results
 
 
+def _load_plain_runs(target, runs: list[DataFrame], tuning: WriteTuning) -> tuple[LoadResult, ...]:
+    """Load runs without ids, oldest first."""
+    staged = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        [rows.withColumn("run_id", F.lit(number)) for number, rows in enumerate(runs)],
+    )
+    columns = {number: rows.columns for number, rows in enumerate(runs)}
+    return import_runs(target, staged, None, tuning, complete_col=None, run_ids=list(columns), run_columns=columns)[1]
+
+
 def _target_name(target) -> str:
     """A folder name for one target, database host included.  The whole
     identity is hashed, so that long names cannot collide."""

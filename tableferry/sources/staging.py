@@ -307,36 +307,74 @@ class StagingArea:
         return self.shared(keyspace, table).read_latest()
 
 
-def read_plain_files(spark: SparkSession, path: str, file_format: str | None, schema: StructType) -> DataFrame | None:
+# How quotes inside CSV texts are written, and what shows it in a line.
+# Backslash style, which Spark writes by default, has no two quotes in a row
+# but in an empty text; doubled style has no quote after a backslash before
+# anything but a quote, a comma or the end of a line.
+CSV_QUOTES = {"backslash": "\\", "doubled": '"'}
+_ONLY_DOUBLED = r'[^,"\\]""|(?:^|,)""[^,]'
+_ONLY_BACKSLASH = r'\\"[^",\r\n]'
+# The epoch milliseconds at the end of the name of an export's folder.
+_MOVED_RUN = re.compile(r"_(\d+)$")
+
+
+def read_plain_runs(
+    spark: SparkSession, path: str, file_format: str | None, schema: StructType, csv_quotes: str | None = None
+) -> list[DataFrame]:
     """Read bare data files, such as other jobs' exports, as rows of ``schema``.
 
-    Columns match by name; those that the files lack are left out, others are
-    an error.  CSV files have a header; an empty field is null and ``""`` an
-    empty text, quotes inside a text are doubled or follow a backslash.  Text
-    isn't interpreted, so ``0042`` or ``NULL`` stay as they are.  None for a
-    folder without data files; a missing folder is an error.
+    The files lie in ``path`` or in run folders below it (``<name>_<epoch
+    millis>``).  Returns one table per run, oldest first; files directly in
+    ``path`` and folders without a time come before the others.  An empty list
+    stands for a folder without data files; a missing folder and a run that
+    never finished writing are errors.
+
+    Columns match by name; those that a run lacks are left out, others are an
+    error.  CSV files have a header; an empty field is null and ``""`` an empty
+    text.  Text isn't interpreted, so ``0042`` or ``NULL`` stay as they are.
+    ``csv_quotes`` says how quotes inside texts are written: after a
+    ``backslash`` (Spark's default) or ``doubled``.  Left out, the files show
+    it; files that contradict it are an error.
     """
     if not fs.exists(spark, path):
         raise FileNotFoundError(f"no folder {path}")
-    if not any(not f.name.startswith(("_", ".")) for f in fs.list_dir(spark, path)):
-        return None
-    if normalize_format(file_format) == "parquet":
-        rows = spark.read.parquet(path)
+    found = [f for f in fs.list_dir(spark, path) if not f.name.startswith(("_", "."))]
+    folders = [f for f in found if f.is_dir and "=" not in f.name]
+    runs = []
+    if len(folders) < len(found):
+        # beside run folders, the data files of the folder itself are read by name
+        runs.append([f.path for f in found if f not in folders] if folders else [path])
+    for folder in sorted(folders, key=lambda f: (int(m[1]) if (m := _MOVED_RUN.search(f.name)) else -1, f.name)):
+        content = {f.name for f in fs.list_dir(spark, folder.path)}
+        if "_temporary" in content and "_SUCCESS" not in content:
+            raise ValueError(f"the export to {folder.path} never finished")
+        if any(not name.startswith(("_", ".")) for name in content):
+            runs.append([folder.path])
+    return [_read_plain(spark, paths, normalize_format(file_format), schema, csv_quotes) for paths in runs]
+
+
+def _read_plain(spark: SparkSession, paths: list[str], file_format: str, schema: StructType, csv_quotes: str | None) -> DataFrame:
+    if file_format == "parquet":
+        rows = spark.read.parquet(*paths)
     else:
         options = {"header": "true", "multiLine": "true", "emptyValue": "", "mode": "FAILFAST"}
         # an empty field reads as this mark; were it empty too, "" would turn into null
         options["nullValue"] = "\u0001"
-        escape = "\\" if _backslash_quotes(spark, path) else '"'
-        rows = spark.read.options(**options, escape=escape).csv(path)
+        options["unescapedQuoteHandling"] = "RAISE_ERROR"
+        rows = spark.read.options(**options, escape=CSV_QUOTES[_quotes_in(spark, paths, csv_quotes)]).csv(paths)
     unknown = [c for c in rows.columns if c not in schema.names]
     if unknown:
-        raise ValueError(f"files in {path} have columns the target lacks: {unknown}")
+        raise ValueError(f"files in {paths[0]} have columns the target lacks: {unknown}")
     return rows.select(*[F.col(f"`{c}`").cast(schema[c].dataType).alias(c) for c in rows.columns])
 
 
-def _backslash_quotes(spark: SparkSession, path: str) -> bool:
-    """Whether quotes inside texts follow a backslash (Spark's default when it
-    writes) instead of being doubled: a quote after a backslash that doesn't end
-    its field shows it."""
-    lines = spark.read.text(path)
-    return not lines.where(F.col("value").rlike(r'\\"[^",\r\n]')).isEmpty()
+def _quotes_in(spark: SparkSession, paths: list[str], stated: str | None) -> str:
+    """The quoting style of CSV files, checked against what was stated."""
+    if stated is not None and stated not in CSV_QUOTES:
+        raise ValueError(f"unknown CSV quotes {stated!r}; use one of {sorted(CSV_QUOTES)}")
+    shown = [F.coalesce(F.bool_or(F.col("value").rlike(p)), F.lit(False)) for p in (_ONLY_BACKSLASH, _ONLY_DOUBLED)]
+    backslash, doubled = spark.read.text(paths).agg(*shown).first()
+    style = stated or ("doubled" if doubled else "backslash")
+    if doubled if style == "backslash" else backslash:
+        raise ValueError(f"quotes in {paths[0]} are not written in {style} style throughout")
+    return style

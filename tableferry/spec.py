@@ -148,6 +148,8 @@ class TableEntry:
     columns: tuple[str, ...] | None = None
     key: tuple[str, ...] | None = None
     file_format: str | None = None
+    # how bare CSV files write quotes inside texts: "backslash" or "doubled"
+    csv_quotes: str | None = None
 
     @property
     def address(self) -> tuple[str, str]:
@@ -274,6 +276,7 @@ class TransferJob:
                     ),
                     columns=tuple(get(t, "columns")) if get(t, "columns") else None,
                     key=tuple(get(t, "key")) if get(t, "key") else None,
+                    csv_quotes=text(get(t, "csvQuotes", "csv_quotes")),
                 )
             )
         shared = get(spec, "sharedStorage", "shared_storage")

@@ -148,9 +148,9 @@ def test_slices_resume_after_a_failed_slice(spark, sf001):
     slices = {"old": "creation < '2024-01-01'", "new": "creation >= '2024-01-01'", "none": "creation IS NULL"}
     broken = dict(slices, new="creation >= '2024-01-01' AND raise_error('made-up failure') IS NULL")
     with pytest.raises(Exception):
-        export_slices(spark, pm, broken, area, "pm")
+        export_slices(spark, pm, broken, area, "pm", table="storage.path_map")
     first = area.snapshot("pm.old").complete_runs()
-    runs = export_slices(spark, pm, slices, area, "pm", resume=True)
+    runs = export_slices(spark, pm, slices, area, "pm", resume=True, table="storage.path_map")
     assert runs["old"].run_id == first[-1].run_id
     back = read_slices(area, "pm", list(slices))
     assert back.count() == pm.count()

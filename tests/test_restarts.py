@@ -104,14 +104,32 @@ def test_resumed_slices_follow_their_bounds_and_a_finished_export_runs_anew(spar
     rows = _rows(spark, *((i, "x") for i in range(10)))
     stopping = {"low": "id < 5", "high": "id >= 5 and raise_error('stopped for the test') is null"}
     with pytest.raises(Exception):
-        export_slices(spark, rows, stopping, area, "s")
-    runs = export_slices(spark, rows, {"low": "id < 3", "high": "id >= 3"}, area, "s", resume=True)
+        export_slices(spark, rows, stopping, area, "s", table="ks.t")
+    runs = export_slices(spark, rows, {"low": "id < 3", "high": "id >= 3"}, area, "s", resume=True, table="ks.t")
     assert {name: run.rows for name, run in runs.items()} == {"low": 3, "high": 7}
     grown = rows.union(rows.withColumn("id", F.col("id") + 10))
-    runs = export_slices(spark, grown, {"low": "id < 3", "high": "id >= 3"}, area, "s", resume=True)
+    runs = export_slices(spark, grown, {"low": "id < 3", "high": "id >= 3"}, area, "s", resume=True, table="ks.t")
     assert sum(run.rows for run in runs.values()) == 20
 
 
+def test_resumed_slices_are_those_of_the_same_table(spark, area):
+    slices = {"low": "id < 5", "high": "id >= 5"}
+    stopping = dict(slices, high="id >= 5 and raise_error('stopped for the test') is null")
+    first = _rows(spark, *((i, "first") for i in range(10)))
+    with pytest.raises(Exception):
+        export_slices(spark, first, stopping, area, "s", table="ks.first")
+    with pytest.raises(ValueError, match="address"):
+        export_slices(spark, first, slices, area, "s", resume=True)
+    with pytest.raises(Exception):
+        export_slices(spark, first.withColumn("v", F.lit("second")), stopping, area, "s", resume=True, table="ks.second")
+    grown = first.select("id", F.lit("second").alias("v"), F.lit(1).alias("n"))
+    runs = export_slices(spark, grown, slices, area, "s", resume=True, table="ks.second")
+    both = area.snapshot("s.low").read_runs([runs["low"]]).unionByName(area.snapshot("s.high").read_latest(), True)
+    assert {r.v for r in both.collect()} == {"second"}
+    # the finished slice was kept although the table gained a column
+    assert "n" not in area.snapshot("s.low").schema(runs["low"]).names
+
+
 def test_a_run_copied_late_keeps_its_place(spark, area):
     source, copy = area.snapshot("from"), area.snapshot("to")
     source.write_run(_rows(spark, (1, "new")), run_id=20)
@@ -165,6 +183,20 @@ def test_plain_folders_load_by_key(spark, area, file_format):
         assert _content(table) == [(1, "0042"), (2, "NULL"), (3, "kept")]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_moved_runs_load_oldest_first_and_keep_what_they_lack(spark, area, file_format):
+    def write(name, rows):
+        rows.write.option("header", "true").format(file_format).save(f"{area.root}/t/{name}")
+
+    write("t_20", _rows(spark, (1, "new"), (2, None)))
+    write("t_10", _rows(spark, (1, "old"), (2, "old"), (3, "old")).selectExpr("*", "7 AS n"))
+    table = FileTable.create(spark, f"{area.root}/_t", ["id"], _rows(spark, (1, "x"), (4, "kept")).selectExpr("*", "0 AS n"))
+    job = TransferJob("moved", JOB.tables, file_format=file_format)
+    for _ in range(2):
+        import_tables(spark, job, area, lambda e: table, plain_files=True)
+        assert _content(table) == [(1, "new", 7), (2, None, 7), (3, "old", 7), (4, "kept", 0)]
+
+
 def test_catching_up_skips_old_row_groups(spark, area):
     from tableferry.plans.export import rows_after
 

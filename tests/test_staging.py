@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 
 from tableferry.session import new_work_dir
 from tableferry.sources import fs
-from tableferry.sources.staging import COMPLETE_MARKER, SCHEMA_FILE, StagingArea, normalize_format
+from tableferry.sources.staging import COMPLETE_MARKER, SCHEMA_FILE, StagingArea, normalize_format, read_plain_runs
 
 STRINGS = StructType(
     [StructField("id", LongType()), StructField("code", StringType()), StructField("v", StringType())]
@@ -200,23 +200,60 @@ def test_formats_are_checked():
             normalize_format(bad)
 
 
-def test_plain_files_are_read_with_the_given_schema(spark):
-    from tableferry.sources.staging import read_plain_files
+PLAIN_TEXTS = ["a\nb", None, "", ' say "0042"', '"x" \\N', "27\"", "a,\\", '\\"', '",', "x\\\\"]
+DEFAULTS = {"header": "true", "ignoreLeadingWhiteSpace": "false"}
+
 
+def test_plain_files_are_read_with_the_given_schema(spark):
     root = new_work_dir(spark, "test-plain")
-    rows = [(1, "a\nb"), (2, None), (3, ""), (4, ' say "0042"'), (5, '"x" \\N')]
+    rows = list(enumerate(PLAIN_TEXTS))
     df = spark.createDataFrame(rows, "id bigint, v string")
-    options = {"header": "true", "ignoreLeadingWhiteSpace": "false"}
-    df.write.options(**options, escape='"').csv(f"{root}/doubled")
-    df.write.options(**options).csv(f"{root}/backslash")
+    df.write.options(**DEFAULTS, escape='"').csv(f"{root}/doubled")
+    df.write.options(**DEFAULTS).csv(f"{root}/backslash")
     df.write.parquet(f"{root}/parquet")
     fs.mkdirs(spark, f"{root}/empty")
     for name, file_format in (("doubled", "csv"), ("backslash", "CSV"), ("parquet", None)):
-        got = read_plain_files(spark, f"{root}/{name}", file_format, df.schema)
+        (got,) = read_plain_runs(spark, f"{root}/{name}", file_format, df.schema)
         assert sorted(tuple(r) for r in got.collect()) == rows, name
-    assert read_plain_files(spark, f"{root}/empty", "csv", df.schema) is None
+    assert read_plain_runs(spark, f"{root}/empty", "csv", df.schema) == []
     with pytest.raises(FileNotFoundError):
-        read_plain_files(spark, f"{root}/nothing", "csv", df.schema)
+        read_plain_runs(spark, f"{root}/nothing", "csv", df.schema)
+
+
+@pytest.mark.parametrize("style,escape", [("backslash", "\\"), ("doubled", '"')])
+def test_quotes_at_the_end_of_texts_lose_no_rows(spark, style, escape):
+    path = f"{new_work_dir(spark, 'test-quotes')}/t"
+    rows = [(1, '27"', "x"), (2, '19"', "y"), (3, "plain", None)]
+    df = spark.createDataFrame(rows, "id bigint, size string, v string")
+    df.coalesce(1).write.options(**DEFAULTS, escape=escape).csv(path)
+    for stated in (None, style):
+        (got,) = read_plain_runs(spark, path, "csv", df.schema, stated)
+        assert sorted(tuple(r) for r in got.collect()) == rows
+    other = "doubled" if style == "backslash" else "backslash"
+    with pytest.raises(Exception):
+        [r.collect() for r in read_plain_runs(spark, path, "csv", df.schema, other)]
+    with pytest.raises(ValueError, match="unknown CSV quotes"):
+        read_plain_runs(spark, path, "csv", df.schema, "single")
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_moved_run_folders_are_read_in_the_order_of_their_times(spark, file_format):
+    root = f"{new_work_dir(spark, 'test-moved')}/t"
+
+    def write(folder, value, mode="errorifexists"):
+        df = spark.createDataFrame([(1, value)], "id bigint, v string")
+        df.write.mode(mode).options(**DEFAULTS).format(file_format).save(folder)
+        return df.schema
+
+    write(f"{root}/t_1000000000000", "newest")
+    write(f"{root}/t_999999999999", "older")
+    schema = write(root, "files of the folder itself", "append")
+    fs.mkdirs(spark, f"{root}/t_5")
+    values = [r.first().v for r in read_plain_runs(spark, root, file_format, schema)]
+    assert values == ["files of the folder itself", "older", "newest"]
+    fs.mkdirs(spark, f"{root}/t_6/_temporary")
+    with pytest.raises(ValueError, match="never finished"):
+        read_plain_runs(spark, root, file_format, schema)
 
 
 def test_long_nested_texts_survive_csv(spark, area):

@@ -66,20 +66,4 @@ def changed_rows(source: DataFrame, target: DataFrame, key: Sequence[str], compa
     return source.join(target, on=cond, how="left_anti")
 
 
-def mismatched_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` with no identical row in ``b`` plus the reverse, as a
-    one-row count ``mismatched``.
-
-    Both tables are tagged +1 / -1, unioned and grouped by every column in
-    one shuffle (partial aggregation first); the surplus of each distinct
-    row is counted.  Nulls are equal, and nested and binary values are
-    compared whole.  Map columns cannot be grouped and must be converted
-    first.
-    """
-    cols = [col(c) for c in a.columns]
-    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_side").alias("_surplus"))
-    return per_row.agg(F.coalesce(F.sum(F.abs("_surplus")), F.lit(0)).cast("bigint").alias("mismatched"))
-
-
-__all__ = ["diff_by_key", "changed_rows", "mismatched_rows", "rows_equal", "MISSING", "EXTRA", "DIFFERENT"]
+__all__ = ["diff_by_key", "changed_rows", "rows_equal", "MISSING", "EXTRA", "DIFFERENT"]

@@ -143,8 +143,13 @@ class FileTable:
         )
         return self.spark.table(name)
 
-    def read(self) -> DataFrame:
-        return self._read_version(self.current()[1])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is, or as an earlier version left it."""
+        return self._read_version(self.current()[1] if version is None else dict(self._versions())[version])
+
+    def version_before(self, version: int) -> int:
+        """The version that a load, deletion or replacement started from."""
+        return dict(self._versions())[version]["after"]
 
     def history(self) -> list[dict]:
         """Manifests of every committed version, oldest first."""

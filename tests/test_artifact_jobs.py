@@ -2,9 +2,12 @@
 
 import pytest
 
+from tableferry.plans import artifact_clusters as C
+from tableferry.plans import artifact_content as F
 from tableferry.plans import artifact_exports as E
 from tableferry.plans import artifact_imports as I
 from tableferry.plans import artifact_integrity as G
+from tableferry.plans import artifact_records as R
 from tableferry.plans import artifact_staging as S
 from tests.oracle import assert_matches
 
@@ -46,6 +49,10 @@ JOBS = [
     (G.store_volume, G.STORE_VOLUME_SQL),
     (G.dangling_reverse_paths, G.DANGLING_REVERSE_SQL),
     (G.orphan_tracking_records, G.ORPHAN_RECORDS_SQL),
+    (C.merge_clusters, C.MERGE_CLUSTERS_SQL),
+    (F.folder_usage, F.FOLDER_USAGE_SQL),
+    (R.rekey_tracking_records, R.REKEYED_RECORDS_SQL),
+    (R.export_build_closure, R.BUILD_CLOSURE_SQL),
 ]
 
 # Where one run holds different rows for a key, any of them may win; the
@@ -85,6 +92,32 @@ def test_content_index_names_the_moved_paths(spark, data_root, sample):
     assert_matches(index.drop("updated"), folder, E.MOVED_CONTENT_SQL)
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_content_to_copy_is_dealt_evenly(spark, data_root, sample):
+    folder = f"{data_root}/{sample}"
+    plan = F.plan_content_copy(spark, folder)
+    assert_matches(plan.drop("batch"), folder, F.CONTENT_TO_COPY_SQL)
+    rows = plan.collect()
+    sizes = {}
+    for r in rows:
+        sizes[r.batch] = sizes.get(r.batch, 0) + r.bytes
+    assert set(sizes) <= set(range(1, 17))
+    assert max(sizes.values()) <= sum(sizes.values()) / 16 + max(r.bytes for r in rows)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_masked_copies_match_as_the_originals_do(spark, data_root, sample):
+    folder = f"{data_root}/{sample}"
+    copy = R.export_masked_copy(spark, folder)
+    assert_matches(copy.select("record_id", "path_rows"), folder, R.PATH_ROWS_SQL)
+    records = spark.read.parquet(f"{folder}/tracking_records.parquet")
+    for column in ("tracking_key", "store_key", "path"):
+        pairs = records.select("record_id", column).join(copy.selectExpr("record_id", f"{column} AS masked"), "record_id")
+        names = {(r[column], r.masked) for r in pairs.collect()}
+        assert len(names) == len({n for n, _ in names}) == len({m for _, m in names})
+        assert all(m == n if not n else m != n and m.count("/") == (n.count("/") if column == "path" else 0) for n, m in names)
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_queries_without_statement(spark, data_root, sample):
     folder = f"{data_root}/{sample}"

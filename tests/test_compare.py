@@ -1,6 +1,6 @@
 """Key-by-key and whole-row comparisons, against plain Python."""
 
-from tableferry.operators.compare import changed_rows, diff_by_key, mismatched_rows
+from tableferry.operators.compare import changed_rows, diff_by_key
 
 SCHEMA = "k string, a bigint, b string"
 LEFT = [("same", 1, "x"), ("nulls", None, None), ("diff_a", 1, "x"), ("diff_both", 1, None), ("only_left", 5, "y"), ("Case", 1, "x")]
@@ -33,13 +33,3 @@ def test_changed_rows(spark):
     got = sorted(tuple(r) for r in changed_rows(left, right, ["k"], ["a", "b"]).collect())
     keys = {k for k, (status, _) in brute(LEFT, RIGHT).items() if status != "extra"}
     assert got == sorted(x for x in LEFT if x[0] in keys)
-
-
-def test_mismatched_rows_counts_surplus_copies(spark):
-    a = spark.createDataFrame(LEFT + [LEFT[0]], SCHEMA)
-    b = spark.createDataFrame(RIGHT, SCHEMA)
-    # a: 7 rows, of which one "same" and the "nulls" row have a twin in b -> 5 left over;
-    # b: 6 rows, of which "same" and "nulls" have a twin in a -> 4 left over
-    expected = 5 + 4
-    assert mismatched_rows(a, b).first().mismatched == expected
-    assert mismatched_rows(a, a).first().mismatched == 0

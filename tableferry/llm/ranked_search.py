@@ -246,7 +246,8 @@ def _search_part(index: DataFrame, blocks: DataFrame, texts: DataFrame, items: D
     columns = "item long, doc_id long, score long"
 
     def exact(chosen: DataFrame, floors: np.ndarray) -> DataFrame:
-        ids = chosen.select(F.col("doc_id").alias("id")).distinct()
+        # written first, so that Spark knows their size and shuffles the texts only if they are many
+        ids = save(chosen.select(F.col("doc_id").alias("id")).distinct(), "candidates")
         return small_batches(texts.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")).mapInArrow(_scored(shared, floors, top), columns)
 
     nothing = np.zeros(len(query.items), np.int64)

@@ -5,18 +5,17 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 from collections.abc import Iterable
 
 import numpy as np
+import tiktoken
+from tokenizers import Tokenizer
 
-# Chunks remembered per worker; beyond it the memory starts afresh.
-MEMORY_CHUNKS = 600_000
-LONGEST_REMEMBERED = 40
-# A space with other characters on both sides begins a new piece in byte-level
-# tokenizers, so the text on either side is encoded the same on its own.
-INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-SPACE_RUN = re.compile(r"\s\s")
+# How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Byte-level vocabularies write these bytes as the characters with their numbers
+# and all others, in order, as the characters from 256 on.
+PRINTED_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -24,49 +23,51 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_of_character() -> dict[str, int]:
+    hidden = [b for b in range(256) if b not in PRINTED_BYTES]
+    return {chr(b): b for b in PRINTED_BYTES} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class TextEncoder:
-    """Encodes texts with a tokenizer file, remembering chunks seen before.
+    """Encodes texts with a tokenizer file, as ``tokenizers`` does without adding
+    special tokens.
 
-    ``encode`` returns each text's ids as little-endian unsigned 32-bit
-    integers in bytes.  Strings of special tokens inside a text are ordinary
-    text.  Tokenizers that aren't byte-level encode whole texts.
+    ``encode`` returns each text's ids as little-endian unsigned 32-bit integers in
+    bytes.  A byte-level vocabulary whose merges are in the order of its ids gives
+    the same ids several times faster with ``tiktoken``; other files, and texts that
+    hold the name of a special token, go through ``tokenizers`` itself.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(self.tokenizer.to_str())
-        splitter = spec["pre_tokenizer"] or {}
-        self.in_chunks = (
-            splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"] and not spec["normalizer"]
-        )
-        self.memory: dict[str, bytes] = {}
+        self.special = [token["content"] for token in spec["added_tokens"]]
+        self.fast = self._merged_by_rank(spec) if self._is_byte_level(spec) else None
+
+    @staticmethod
+    def _is_byte_level(spec: dict) -> bool:
+        splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+            return False
+        plain = not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        if spec["normalizer"] or model.get("type") != "BPE" or not plain:
+            return False
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        return merged == sorted(merged)
+
+    def _merged_by_rank(self, spec: dict) -> tiktoken.Encoding:
+        byte = _byte_of_character()
+        ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}
+        return tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
 
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def _ids(self, text: str) -> list[int]:
+        if self.fast and not any(token in text for token in self.special):
+            return self.fast.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        texts = list(texts)
-        if not self.in_chunks:
-            return self._plain(texts)
-        split = [INNER_SPACE.split(t) if SPACE_RUN.search(t) else t.split(" ") for t in texts]
-        heads = self._plain([chunks.pop(0) for chunks in split])
-        if len(self.memory) > MEMORY_CHUNKS:
-            self.memory.clear()
-        known = self.memory
-        new = list({c for chunks in split for c in chunks if c not in known})
-        ids = dict(zip(new, self._plain([" " + c for c in new])))
-        if any(len(c) > LONGEST_REMEMBERED for c in new):
-            known = {**known, **ids}
-            self.memory.update((c, i) for c, i in ids.items() if len(c) <= LONGEST_REMEMBERED)
-        else:
-            known.update(ids)
-        return [head + b"".join(map(known.__getitem__, chunks)) for head, chunks in zip(heads, split)]
+        return [np.array(self._ids(text), "<u4").tobytes() for text in texts]
 
 
 @functools.lru_cache(maxsize=1)

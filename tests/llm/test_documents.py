@@ -6,8 +6,10 @@ import textwrap
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from tableferry.llm import benchmark_leaks, compression, licenses, packing, repeated_passages, simhash, token_lengths
 from tableferry.llm.batches import map_batches
@@ -44,6 +46,10 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def _plain_ids(text):
+    return Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+
+
 def _words(text):
     return (text or "").encode().split()
 
@@ -123,9 +129,7 @@ def test_chain_of_links_is_one_component(spark):
 
 def test_packing_holds_every_token_once(documents, texts, empty):
     rows = packing.pack_documents(documents).collect()
-    plain = TextEncoder(tokenizer_path())
-    plain.in_chunks = False
-    want = Counter(ids + b"\1\0\0\0" for ids in plain.encode(t or "" for t in texts))
+    want = Counter(np.array([*_plain_ids(t or ""), 1], "<u4").tobytes() for t in texts)
     by_sequence, tokens = {}, Counter()
     for r in rows:
         assert len(r.ids) == 4 * r.length
@@ -143,12 +147,14 @@ def test_packing_holds_every_token_once(documents, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
-def test_chunks_encode_like_whole_texts():
-    encoder, plain = TextEncoder(tokenizer_path()), TextEncoder(tokenizer_path())
-    plain.in_chunks = False
-    pieces = [" ", "  ", "   ", "\n", "\n\n", "\t", " ", "\x1c", "ab", "Don't", "42", "€%", "é", "<|endoftext|>"]
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_plain_tokenizers(vocabulary):
+    path = tokenizer_path(vocabulary)
+    encoder, plain = TextEncoder(path), Tokenizer.from_file(path)
+    assert bool(encoder.fast) == (vocabulary == "byte_bpe_50k.json")
+    pieces = [" ", "  ", "   ", "\n", "\n\n", "\t", "\xa0", "\x1c", "ab", "Don't", "42", "€%", "é", "<|endoftext|>", "x" * 999]
     texts = ["".join(random.Random(i).choices(pieces, k=12)) for i in range(3000)]
-    assert encoder.encode(texts) == plain.encode(texts)
+    assert encoder.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
 def test_token_profile_equals_sums_over_all_lengths(spark, empty):

@@ -61,10 +61,11 @@ class PageReader(HTMLParser):
         self.new_block = True
 
     def _close(self, place: int) -> None:
-        for tag, _ in self.open[place:]:
+        for tag, _ in reversed(self.open[place:]):
+            # skipped elements stand in a line, like a picture
+            self.new_block |= tag == "head" or not self.skipped and tag not in INLINE
             self.skipped -= tag in SKIPPED
             self.links -= tag == "a"
-            self.new_block |= tag not in INLINE
         del self.open[place:]
 
     def _close_open(self, tags: str, limits: tuple[str, ...]) -> None:
@@ -93,7 +94,7 @@ class PageReader(HTMLParser):
             return
         if tag in CLOSES:
             self._close_open(*CLOSES[tag])
-        elif tag not in INLINE and tag not in SKIPPED:
+        elif tag not in INLINE and tag not in SKIPPED and not self.skipped:
             self._close_open("p", ("td", "th", "table", "button"))
         inside = self.open[-1][1]
         if tag not in INLINE and tag not in SKIPPED and not self.skipped:
@@ -109,6 +110,9 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):
+            # in HTML only these end with their own start tag
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         for place in range(len(self.open) - 1, 0, -1):

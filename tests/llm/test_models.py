@@ -109,6 +109,11 @@ def test_main_text_of_a_page_without_the_end_of_its_head(start):
     assert page_text.read_page("<head><title>Tides</title><template><p>Part</p></template></head>")[1] == []
 
 
+def test_skipped_elements_neither_end_nor_swallow_a_block():
+    parts = ["Boats<svg /> left", "<svg viewBox=x><path d=y /><text>no</text></svg> early", "<script>var a = '<p>';</script> today"]
+    assert page_text.read_page(f"<body><p>{''.join(parts)}</p><p>Rain<math/></p>")[1] == [(2, "Boats left early today"), (3, "Rain")]
+
+
 def test_names_behind_a_long_list_of_classes_are_read():
     elements, _ = page_text.read_page(f"<div class='{'px-4 ' * 100}comments'>Nice</div>")
     assert elements[1].names == ["px", "comments"]

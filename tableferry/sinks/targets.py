@@ -64,9 +64,9 @@ class LoadResult:
     version: int | None = None
 
 
-def _files(df: DataFrame) -> list[str]:
-    """The files that ``df`` reads."""
-    return df.inputFiles()
+def _folders(df: DataFrame) -> set[str]:
+    """The folders of the files that ``df`` reads, far fewer than the files."""
+    return {path.rsplit("/", 1)[0] for path in df.inputFiles()}
 
 
 class FileTable:
@@ -182,7 +182,7 @@ class FileTable:
         version and the incoming rows hold."""
         self.buckets = self.buckets or manifest.get("table_buckets")
         if self.buckets:
-            size = sum(fs.total_bytes(self.spark, p) for p in [manifest["data"], *_files(incoming)] if p)
+            size = sum(fs.total_bytes(self.spark, p) for p in [manifest["data"], *_folders(incoming)] if p)
             needed = buckets_for(self.spark, size)
             if needed >= 2 * self.buckets:
                 self.buckets = needed

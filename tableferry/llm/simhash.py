@@ -3,14 +3,18 @@
 A fingerprint holds, for each of 64 bits, whether most of a text's word
 shingles have that bit set in their hash, so texts that share most shingles
 differ in few bits.  Fingerprints within the allowed distance are found by
-deletion variants: 64 bits are cut into so few segments that two linked
-fingerprints differ by at most one bit in one of them.  Every segment is
+deletion variants: so few and long segments are cut from the 64 bits that two
+linked fingerprints differ by at most one bit in one of them.  Every segment is
 indexed once for each of its bits, with that bit blanked out; equal variants
 meet in an equality join, which keeps a pair if the whole distance holds.
+Segments may share bits, which keeps them half a fingerprint long: of two
+billion pairs of unrelated texts, only about one meets in a given variant.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +26,6 @@ from tableferry.llm.components import connected_components
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-VALUE_BITS = 32
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -55,27 +58,40 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     )
 
 
-def _segments(max_distance: int) -> list[tuple[int, int]]:
-    """First bit and width of each segment; by the pigeonhole principle one of
-    them differs by at most one bit.  A segment's value must fit VALUE_BITS."""
-    count = max(2, max_distance // 2 + 1)
+def _segments(max_distance: int) -> list[int]:
+    """Bit masks of the segments; two values within the distance differ by at
+    most one bit in one of them.
+
+    The bits are cut into two pieces more than the distance, six at least.  Two
+    pieces are then equal and others differ by a single bit, so three pieces make
+    a segment.  With the pieces dealt to a ring of three groups, three of one
+    group, or two of one and one of the next, are enough.
+    """
+    count = max(6, max_distance + 2)
     cuts = [64 * i // count for i in range(count + 1)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+    pieces = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    chosen = []
+    for trio in combinations(range(count), 3):
+        held = [sum(i % 3 == group for i in trio) for group in range(3)]
+        if any(held[i] >= 2 and held[i] + held[(i + 1) % 3] == 3 for i in range(3)):
+            chosen.append(sum(pieces[i] for i in trio))
+    return chosen
 
 
-def _segment(bits: Column, first: int, width: int) -> Column:
-    return F.shiftrightunsigned(bits, first).bitwiseAND(F.lit((1 << width) - 1))
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _meeting_variant(difference: Column, segments: list[tuple[int, int]]) -> Column:
+def _meeting_variant(difference: Column, segments: list[int]) -> Column:
     """The number of the one variant in which a pair counts: the differing bit
-    of the first segment with at most one, or that segment's first bit."""
-    chosen = None
-    for first, width in segments:
-        part = _segment(difference, first, width)
-        blanked = F.lit(first) + F.bit_count(F.greatest(part, F.lit(1)) - 1)
-        found = F.bit_count(part) <= 1
-        chosen = F.when(found, blanked) if chosen is None else chosen.when(found, blanked)
+    of the first segment with at most one, or that segment's lowest bit."""
+    chosen = F
+    for number, segment in enumerate(segments):
+        part = difference.bitwiseAND(F.lit(_signed(segment)))
+        lowest = (segment & -segment).bit_length() - 1
+        # the binary digits of a power of two tell which bit is set
+        blanked = F.when(part == 0, F.lit(lowest)).otherwise(F.length(F.bin(part)) - 1)
+        chosen = chosen.when(F.bit_count(part) <= 1, 64 * number + blanked)
     return chosen
 
 
@@ -83,21 +99,24 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     """All pairs ``u < v`` of distinct ``fingerprint`` values that differ in at
     most ``max_distance`` bits, each once."""
     segments = _segments(max_distance)
-    value = F.col("fingerprint")
-    variants = [
-        _segment(value, first, width).bitwiseAND(F.lit(~(1 << bit))).bitwiseOR(F.lit((first + bit) << VALUE_BITS))
-        for first, width in segments
-        for bit in range(width)
+    masks = [
+        F.struct(F.lit(64 * number + bit).alias("variant"), F.lit(_signed(segment & ~(1 << bit))).alias("mask"))
+        for number, segment in enumerate(segments)
+        for bit in range(64)
+        if segment >> bit & 1
     ]
-    index = distinct.select("fingerprint", F.explode(F.array(*variants)).alias("variant"))
+    index = distinct.select("fingerprint", F.inline(F.array(*masks))).select(
+        "fingerprint", "variant", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
+    )
     a, b = index.alias("a"), index.alias("b")
     difference = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     return a.join(
         b,
-        (F.col("a.variant") == F.col("b.variant"))
+        (F.col("a.bits") == F.col("b.bits"))
+        & (F.col("a.variant") == F.col("b.variant"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
         & (F.bit_count(difference) <= max_distance)
-        & (F.shiftrightunsigned(F.col("a.variant"), VALUE_BITS) == _meeting_variant(difference, segments)),
+        & (F.col("a.variant") == _meeting_variant(difference, segments)),
     ).select(F.col("a.fingerprint").alias("u"), F.col("b.fingerprint").alias("v"))
 
 

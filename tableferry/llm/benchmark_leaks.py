@@ -4,7 +4,8 @@ An item may differ from a passage in a share of its characters.  Cut into one
 piece more than that many edits, at least one piece survives any such change,
 so exact hits of the pieces lead to every possible place.  There the edit
 distance is computed, a whole column of it at a time, in the bits of an
-integer.
+integer.  Short items, which allow no edit, are found as they are, symbols
+included.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from tableferry.llm.batches import filter_texts, map_batches, read_table
 
 # Edits allowed for each hundred characters of an item.
 EDIT_PERCENT = 5
-# Shorter items, as compared, are phrases that any text may hold.
+# Shorter items, as compared, must match exactly and with their symbols: without
+# them, C++ would be in every text with a c.
 MIN_CHARACTERS = 24
 # Benchmark characters searched for in one pass over the documents; a larger
 # benchmark takes more passes, so what each task holds stays bounded.
 BLOCK_CHARACTERS = 2_000_000
 WORD = re.compile(r"\w+")
+# Next to a short item these would belong to a longer term.
+TERM_CHARACTER = re.compile(r"[\w+*/=<>|^~$#%&@-]")
 
 MATCHES = "doc_id long, item_id long, distance long, item_length long, start long, passage string"
 
@@ -38,6 +42,11 @@ def compared_form(text: str | None) -> str:
     return " ".join(WORD.findall((text or "").lower()))
 
 
+def exact_form(text: str | None) -> str:
+    """The lower-case text with single spaces, symbols kept."""
+    return " ".join((text or "").lower().split())
+
+
 class Pattern:
     """One item, prepared for the bit-parallel distance."""
 
@@ -75,26 +84,47 @@ class Pattern:
         return best
 
 
+def _automaton(places: dict[str, list]) -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
+    for piece, where in places.items():
+        found.add_word(piece, (len(piece), where))
+    found.make_automaton()
+    return found
+
+
 class LeakFinder:
-    def __init__(self, items: list[tuple[int | None, str]]):
-        """``items``: ids and texts in the compared form."""
-        self.items = [(item, Pattern(text)) for item, text in items]
-        self.reverse = [Pattern(text[::-1]) for _, text in items]
-        places = defaultdict(list)
-        for number, (_, pattern) in enumerate(self.items):
+    def __init__(self, items: list[tuple[int | None, str | None]]):
+        """``items``: ids and whole texts."""
+        forms = [(item, compared_form(text), exact_form(text)) for item, text in items]
+        long = [(item, form) for item, form, _ in forms if len(form) >= MIN_CHARACTERS]
+        short = [(item, exact) for item, form, exact in forms if len(form) < MIN_CHARACTERS and exact]
+        self.items = [(item, Pattern(text)) for item, text in long + short]
+        self.reverse = [Pattern(text[::-1]) for _, text in long]
+        pieces, whole = defaultdict(list), defaultdict(list)
+        for number, (_, pattern) in enumerate(self.items[: len(long)]):
             for offset, piece in pattern.pieces():
-                places[piece].append((number, offset))
-        self.pieces = ahocorasick.Automaton()
-        for piece, found in places.items():
-            self.pieces.add_word(piece, (len(piece), found))
-        self.pieces.make_automaton()
+                pieces[piece].append((number, offset))
+        for number, (_, text) in enumerate(short, len(long)):
+            whole[text].append(number)
+        self.pieces, self.whole = _automaton(pieces), _automaton(whole)
 
-    def find(self, text: str) -> dict[int, tuple[int, int, str]]:
+    def find(self, text: str | None) -> dict[int, tuple[int, int, str]]:
         """The best match of each item: distance, start and passage."""
+        found = self._short_items(exact_form(text)) if len(self.whole) else {}
+        return found | self._long_items(compared_form(text)) if len(self.pieces) else found
+
+    def _short_items(self, text: str) -> dict[int, tuple[int, int, str]]:
+        found: dict[int, tuple[int, int, str]] = {}
+        for last, (size, numbers) in self.whole.iter(text):
+            start = last + 1 - size
+            beside = text[max(start - 1, 0) : start] + text[last + 1 : last + 2]
+            if numbers[0] not in found and not TERM_CHARACTER.search(beside):
+                found |= dict.fromkeys(numbers, (0, start, text[start : last + 1]))
+        return found
+
+    def _long_items(self, text: str) -> dict[int, tuple[int, int, str]]:
         found: dict[int, tuple[int, int, str]] = {}
         tried = set()
-        if not self.items:
-            return found
         for last, (size, places) in self.pieces.iter(text):
             for number, offset in places:
                 start = last + 1 - size - offset
@@ -128,8 +158,7 @@ def _finders(benchmark: DataFrame) -> Iterator[Callable[[], LeakFinder]]:
     blocks = size // BLOCK_CHARACTERS + 1
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        forms = [(row.item_id, compared_form(row.text)) for row in block]
-        shared = benchmark.sparkSession.sparkContext.broadcast([f for f in forms if len(f[1]) >= MIN_CHARACTERS])
+        shared = benchmark.sparkSession.sparkContext.broadcast([(row.item_id, row.text) for row in block])
         yield _built_once(shared)
 
 
@@ -148,7 +177,7 @@ def _search(documents: DataFrame, finder: Callable[[], LeakFinder]) -> DataFrame
     def search(doc_id, text):
         rows = []
         for doc, content in zip(doc_id, text):
-            for number, (distance, start, passage) in sorted(finder().find(compared_form(content)).items()):
+            for number, (distance, start, passage) in sorted(finder().find(content).items()):
                 item, pattern = finder().items[number]
                 rows.append((doc, item, distance, pattern.length, start, passage))
         names = [part.split()[0] for part in MATCHES.split(", ")]
@@ -161,9 +190,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, one row for each such pair.
 
     ``doc_id``, ``item_id``, ``distance`` in edits, ``item_length``, ``start``
-    and ``passage``: the best match, in the compared form.  Null, empty and very
-    short items match nothing, null and empty texts hold nothing, and repeated
-    rows on either side are reported each.  Without items there are no rows.
+    and ``passage``: the best match, in the compared form (short items: in lower
+    case with single spaces).  An item of one common word is in every text with
+    that word.  Null and blank items match nothing, null and empty texts hold
+    nothing, and repeated rows on either side are reported each.  Without items
+    there are no rows.
     """
     return reduce(DataFrame.union, [_search(documents, finder) for finder in _finders(benchmark)])
 
@@ -176,7 +207,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _clean_texts(finder: Callable[[], LeakFinder]) -> Callable[[list[str | None]], list[bool]]:
-    return lambda texts: [not finder().find(compared_form(text)) for text in texts]
+    return lambda texts: [not finder().find(text) for text in texts]
 
 
 def check_corpus(spark: SparkSession, source_root: str) -> DataFrame:

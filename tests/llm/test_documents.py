@@ -105,13 +105,22 @@ def test_fingerprints_and_groups_equal_comparing_all_pairs(spark, documents, tex
                 value ^= 1 << bit
             values.append(value)
     signed = [v - (1 << 64) if v >> 63 else v for v in set(values)]
-    for distance in (3, 4):
+    for distance in (1, 4):
         pairs = simhash.close_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance)
         want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= distance}
         found = [tuple(r) for r in pairs.collect()]
         assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_a_segment_differs_by_at_most_one_bit_within_the_distance():
+    for distance in range(10):
+        segments = simhash._segments(distance)
+        for seed in range(3000):
+            difference = sum(1 << bit for bit in random.Random(seed).sample(range(64), distance))
+            assert min((difference & s).bit_count() for s in segments) <= 1
+    assert all(s.bit_count() > 30 for s in simhash._segments(simhash.MAX_DISTANCE))
+
+
 def test_one_row_of_each_group_stays(documents, texts):
     kept = simhash.keep_one_of_each_group(documents)
     assert kept.columns == documents.columns
@@ -220,6 +229,66 @@ def test_leaks_equal_the_plain_edit_distance(spark, empty):
     assert benchmark_leaks.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_their_symbols(spark):
+    items = ["C++", "2 + 2", "2 + 2", "what is love?", " \n", None]
+    texts = ["I learn\nC++.", "Write c and C+++ and C", "So 2 +\t2, he said", "12 + 2", "What  is love? Nobody", "what is lovely", None, ""]
+    # a repeated row, a very long text and columns named like the result's
+    rows = [(i, text, "x", 1) for i, text in enumerate([*texts, texts[0], "w " * 200_000 + "C++"])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, passage string, item_id int")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_leaks.find_leaks(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (8, 0), (9, 0), (2, 1), (2, 2), (4, 3)}
+    assert {(r.start, r.passage) for r in found if r.doc_id == 2} == {(3, "2 + 2")}
+    clean = benchmark_leaks.without_leaks(documents, benchmark)
+    assert clean.columns == documents.columns and {r.doc_id for r in clean.collect()} == {1, 3, 5, 6, 7}
+
+
+BSD_START = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_START + """3. Neither the name of Harbour Boats Inc. nor the names of its contributors may
+   be used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+# Openings and notices as their authors publish them; holders are made up.
+PUBLISHED = {
+    BSD_START: ["BSD-2-Clause"],
+    BSD_3: ["BSD-3-Clause"],
+    BSD_3 + "\n" + BSD_3: ["BSD-3-Clause"],
+    "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n   1. Definitions.": ["Apache-2.0"],
+    "The MIT License (MIT)\n\nCopyright (c) 2020 Harbour Boats": ["MIT"],
+    "Copyright 2020 A\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+    "provided that the above\ncopyright notice and this permission notice appear in all copies.\n": ["ISC"],
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.": ["0BSD"],
+    "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable for any damages\n"
+    "arising from the use of this software.\n\nPermission is granted to anyone to use this software for any purpose,\nincluding commercial applications, "
+    "and to alter it and redistribute it\nfreely, subject to the following restrictions:\n\n1. The origin of this software": ["Zlib"],
+    "Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission": ["BSL-1.0"],
+    "This is free and unencumbered software released into the public domain.\n\nAnyone is free": ["Unlicense"],
+    "Mozilla Public License Version 2.0\n==================\n\n1. Definitions": ["MPL-2.0"],
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS": ["CC0-1.0"],
+    "  GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright": ["GPL-2.0-only"],
+    "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0-only"],
+    "  GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n Copyright": ["AGPL-3.0-only"],
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\n Copyright": ["LGPL-2.1-only"],
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright": ["LGPL-3.0-only"],
+    "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n# License as published "
+    "by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version.\n#\n": ["LGPL-2.1-or-later"],
+}
+
+
+def test_licenses_in_their_published_wording(spark):
+    texts = [*PUBLISHED, "word " * 200_000 + "\n\n" + BSD_3]
+    rows = [(1, text, "x") for text in texts for _ in range(2)]
+    found = licenses.recognise_licenses(spark.createDataFrame(rows, "doc_id long, text string, licenses string").coalesce(1)).collect()
+    assert [r.licenses for r in found[::2]] == [r.licenses for r in found[1::2]] == [*PUBLISHED.values(), ["BSD-3-Clause"]]
+
+
 def test_licenses_by_notice_and_by_full_text(spark, empty):
     parts = (textwrap.fill(licenses.SENTENCES[s], 70) + "." for s in ("mit-grant", "mit-keep", "mit-as-is"))
     mit = textwrap.indent("\n\n".join(parts), "// ", lambda line: True)

@@ -26,6 +26,8 @@ from tableferry.llm.components import connected_components
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+# Fingerprints that one task turns into variants, about 200 times as many rows.
+INDEXED_AT_ONCE = 20_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -105,7 +107,9 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
         for bit in range(64)
         if segment >> bit & 1
     ]
-    index = distinct.select("fingerprint", F.inline(F.array(*masks))).select(
+    tasks = 1 + distinct.count() // INDEXED_AT_ONCE
+    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    index = spread.select("fingerprint", F.inline(F.array(*masks))).select(
         "fingerprint", "variant", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
     )
     a, b = index.alias("a"), index.alias("b")
@@ -134,8 +138,8 @@ def near_duplicate_groups(
     fingerprints are compared.
     """
     rows = save(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    nodes = connected_components(close_fingerprints(distinct.select("fingerprint"), max_distance))
+    distinct = save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    nodes = connected_components(close_fingerprints(distinct, max_distance))
     rooted = distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )

@@ -80,8 +80,12 @@ def fit_severity(features: dict[str, float], texts: list[set[str]], toxic: np.nd
     """
     if not features:
         return SeverityModel({}, np.full(GRADES, 50.0))
-    matrix = np.array([[feature in text for feature in features] for text in texts], np.float32)
-    held = matrix @ (np.array(list(features.values())) > 0)
+    # the features that texts hold, as pairs of a text's and a feature's number
+    numbers = {feature: number for number, feature in enumerate(features)}
+    pairs = [(row, numbers[feature]) for row, text in enumerate(texts) for feature in sorted(text & numbers.keys())]
+    text_of, feature_of = np.array(pairs, np.int32).reshape(-1, 2).T.copy()
+    telling = np.array(list(features.values())) > 0
+    held = np.bincount(text_of, telling[feature_of], len(texts))
     steps = np.quantile(held[toxic == 1], np.arange(1, GRADES) / GRADES)
     grade = np.where(toxic == 1, 1 + np.searchsorted(steps, held, side="left"), 0)
     reached = (grade[:, None] >= np.arange(1, GRADES + 1)).astype(float)
@@ -91,7 +95,7 @@ def fit_severity(features: dict[str, float], texts: list[set[str]], toxic: np.nd
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         weights, thresholds = values[: len(features)], _thresholds(values[len(features) :])
-        position = (matrix @ weights)[:, None] - thresholds
+        position = np.bincount(text_of, weights[feature_of], len(texts))[:, None] - thresholds
         above = 1 / (1 + np.exp(-np.clip(position, -50, 50)))
         # the likelihood of a grade is the difference of neighbouring chances
         bounds = np.column_stack([np.ones(len(grade)), above, np.zeros(len(grade))])
@@ -105,7 +109,7 @@ def fit_severity(features: dict[str, float], texts: list[set[str]], toxic: np.nd
         by_threshold = -slopes.mean(0)
         tails = np.cumsum(by_threshold[::-1])[::-1]
         gradient = np.concatenate([
-            matrix.T @ slopes.sum(1) / len(grade) - DECAY * weights,
+            np.bincount(feature_of, slopes.sum(1)[text_of], len(features)) / len(grade) - DECAY * weights,
             tails[:1],
             tails[1:] * np.exp(values[len(features) + 1 :]),
         ])

@@ -1,8 +1,11 @@
 """Models trained on labelled data: accuracy on rows they never saw."""
 
 import base64
+import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from tableferry.llm import compression, page_text, quality_model, toxicity
@@ -65,6 +68,24 @@ def test_toxicity_on_documents_left_out_of_training(tables, odd_rows):
     assert toxicity.without_toxic(odd_rows, toxicity.train_severity(documents, labels.limit(0))).count() == 4
 
 
+def test_severity_fit_needs_memory_for_held_features_only():
+    chooser = random.Random(4)
+    names = [f"w{i}" for i in range(5000)]
+    texts = [set(chooser.sample(names[:2500] if i % 2 else names[2500:], 5)) for i in range(8000)]
+    toxic = np.arange(8000) % 2
+    scores = {name: 9.0 if i < 2500 else -9.0 for i, name in enumerate(names)}
+    tracemalloc.start()
+    model = toxicity.fit_severity(scores, texts, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # a table of all texts by all features would take 160 MB
+    assert peak < 30 << 20
+    for text, mark in zip(texts[:100], toxic):
+        position = sum(model.weights[name] for name in text)
+        above = [1 / (1 + math.exp(t - position)) for t in model.thresholds]
+        assert (above[0] >= 0.5) == bool(mark)
+
+
 def test_every_telling_feature_is_used(spark):
     rows = [([f"w{i}" for i in range(400)], 1), (["calm"], 0)] * 50
     found = toxicity.telling_features(spark.createDataFrame(rows, "features array<string>, toxic int"))
@@ -72,7 +93,6 @@ def test_every_telling_feature_is_used(spark):
 
 
 def test_beliefs_equal_a_sum_over_all_assignments():
-    import math
     from itertools import product
 
     model = page_text.default_model()

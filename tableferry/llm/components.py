@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its smaller neighbours likewise, until only stars are left.  That takes a
     number of rounds that grows with the logarithm of the graph, also for
     long chains.  Every step is a minimum per node and a join, so a node with
-    many neighbours is never gathered in one task.
+    many neighbours is never gathered in one task.  Joins ask for a merge, since
+    a table to broadcast would pass through the driver's memory in every round.
     """
     stars = save(
         edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
@@ -39,10 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("v", "u"))
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.where("v > u").join(smallest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(smallest.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(smallest).distinct()

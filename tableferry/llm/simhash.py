@@ -112,7 +112,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     index = spread.select("fingerprint", F.inline(F.array(*masks))).select(
         "fingerprint", "variant", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
     )
-    a, b = index.alias("a"), index.alias("b")
+    a, b = index.alias("a"), index.alias("b").hint("merge")
     difference = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     return a.join(
         b,
@@ -135,16 +135,18 @@ def near_duplicate_groups(
     empty texts have fingerprint 0 and link like any other.  Rows with a null
     or repeated id are rows of their own; a group without any id has a null
     ``component_id``.  Copies share a fingerprint, so only distinct
-    fingerprints are compared.
+    fingerprints are compared.  No table is broadcast, which keeps the driver's
+    memory the same for any number of documents.
     """
     rows = save(fingerprints(documents, shingle_words), "fingerprints")
     distinct = save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     nodes = connected_components(close_fingerprints(distinct, max_distance))
-    rooted = distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    rooted = distinct.join(nodes.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(rooted.join(groups, "root").drop("first_id"), "fingerprint")
+    grouped = rooted.join(groups.hint("merge"), "root").drop("first_id")
+    return rows.join(grouped.hint("merge"), "fingerprint")
 
 
 def keep_one_of_each_group(
@@ -164,7 +166,7 @@ def keep_one_of_each_group(
     )
     keys = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
     same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    kept = keys.join(first, same, "left_semi").withColumn("id", F.col("row.doc_id"))
+    kept = keys.join(first.hint("merge"), same, "left_semi").withColumn("id", F.col("row.doc_id"))
     return kept.dropDuplicates(["id", "text_hash"]).select("row.*")
 
 

@@ -308,3 +308,12 @@ def test_licenses_by_notice_and_by_full_text(spark, empty):
     assert licenses.recognise_licenses(empty).count() == 0
     assert all(re.search(licenses.CUE, sentence) for sentence in licenses.SENTENCES.values())
     assert {s for _, ids in licenses.RULES for s in ids.split()} <= set(licenses.SENTENCES)
+
+
+def test_near_duplicate_groups_broadcast_no_table(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "else")], "doc_id bigint, text string")
+    pairs = simhash.close_fingerprints(docs.selectExpr("doc_id AS fingerprint"))
+    for frame in (simhash.near_duplicate_groups(docs), simhash.keep_one_of_each_group(docs), pairs):
+        frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

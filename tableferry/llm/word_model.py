@@ -35,11 +35,11 @@ FREQUENT_WORDS = 32 * OUTCOMES
 ENDINGS = OUTCOMES - FREQUENT_WORDS // OUTCOMES
 # Words whose counts every task knows; the counts of others are joined.
 COMMON_WORDS = 1 << 17
-# Context words told apart, in pairs told apart, and all symbols for context words.
-CONTEXT_WORDS, PAIRED = 224, 48
+# Context words told apart, and all symbols for context words.
+CONTEXT_WORDS = 224
 SYMBOLS = CONTEXT_WORDS + ENDINGS + 1
 START = SYMBOLS - 1
-TABLE_ROWS = 1 << 13
+TABLE_ROWS = 1 << 15
 FEATURES = 4
 ROUNDS = 12
 RATE = 0.5
@@ -81,11 +81,8 @@ def features(contexts: np.ndarray) -> np.ndarray:
     others hold a class and the symbol before, and ask for the word in it."""
     within = contexts >= SYMBOLS**2
     first, last = np.divmod(np.where(within, contexts - SYMBOLS**2, contexts), SYMBOLS)
-    # inside a class, rarer words before it count by groups of their endings
-    coarse = np.where(last < PAIRED, last, PAIRED + last % PAIRED)
-    both = (first < PAIRED) & (last < PAIRED)
-    by_class = [_hashed(0, 0 * last), _hashed(1, last), _hashed(2, first), np.where(both, _hashed(3, first, last), 0)]
-    by_word = [_hashed(4, first), _hashed(5, first, coarse), 0 * last, 0 * last]
+    by_class = [_hashed(0, 0 * last), _hashed(1, last), _hashed(2, first), _hashed(3, first, last)]
+    by_word = [_hashed(4, first), _hashed(5, first, last), 0 * last, 0 * last]
     return np.where(within, by_word, by_class).T
 
 

@@ -70,6 +70,15 @@ def test_scores_of_texts_left_out_of_training(spark, data_root):
     assert score / tokens > base / tokens + 0.4 and better > 0.98
 
 
+def test_every_pair_of_context_symbols_has_its_feature():
+    pairs = model.features(np.arange(model.SYMBOLS**2))
+    assert (pairs > 0).all()
+    # two contexts with one word in common still differ by their pair
+    rare = model.SYMBOLS - 2
+    contexts = np.array([rare * model.SYMBOLS + last for last in range(model.SYMBOLS)])
+    assert len(set(model.features(contexts)[:, 3])) > 0.95 * model.SYMBOLS
+
+
 def test_empty_tables_and_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     untrained = model.train(empty)

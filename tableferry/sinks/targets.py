@@ -39,8 +39,12 @@ VERSION_MARKER = "_VERSION"
 _VERSION_RE = re.compile(r"^v-(\d{10})$")
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
-# Bytes of Parquet per bucket when a bucket count is derived from a size.
-BUCKET_BYTES = 256 * 1024 * 1024
+# Bytes per bucket when a bucket count is derived from a size.  One task sorts
+# and merges a bucket, and needs a multiple of this for the unpacked rows.
+BUCKET_BYTES = 64 * 1024 * 1024
+# A row counts for at least so many bytes: files of repetitive rows are far
+# smaller than what a task holds of them.
+ROW_BYTES = 512
 
 
 def buckets_for(spark: SparkSession, size: int, bytes_per_bucket: int = BUCKET_BYTES) -> int:
@@ -51,8 +55,9 @@ def buckets_for(spark: SparkSession, size: int, bytes_per_bucket: int = BUCKET_B
 
 
 def suggest_buckets(spark: SparkSession, path: str, bytes_per_bucket: int = BUCKET_BYTES) -> int:
-    """A bucket count for a table of the size of the dataset at ``path``."""
-    return buckets_for(spark, fs.total_bytes(spark, path), bytes_per_bucket)
+    """A bucket count for a table of the size of the Parquet dataset at ``path``."""
+    size = max(fs.total_bytes(spark, path), ROW_BYTES * spark.read.parquet(path).count())
+    return buckets_for(spark, size, bytes_per_bucket)
 
 
 @dataclass(frozen=True)
@@ -177,13 +182,16 @@ class FileTable:
         finally:
             self.spark.conf.set(key, before)
 
-    def _grow_buckets(self, manifest: dict, incoming: DataFrame) -> None:
+    def _grow_buckets(self, manifest: dict, incoming: DataFrame, incoming_rows: int = 0) -> None:
         """Keep the table's bucket count, or raise it to suit what the current
-        version and the incoming rows hold."""
+        version and the incoming rows hold, by their files or by their number."""
         self.buckets = self.buckets or manifest.get("table_buckets")
         if self.buckets:
             size = sum(fs.total_bytes(self.spark, p) for p in [manifest["data"], *_folders(incoming)] if p)
-            needed = buckets_for(self.spark, size)
+            rows = manifest["rows"]
+            if rows is None:
+                rows = self._read_version(manifest).count()
+            needed = buckets_for(self.spark, max(size, ROW_BYTES * (rows + incoming_rows)))
             if needed >= 2 * self.buckets:
                 self.buckets = needed
 
@@ -281,12 +289,12 @@ class FileTable:
         unknown = [c for c in incoming.columns if c not in schema.names and c not in order_by]
         if unknown:
             raise ValueError(f"incoming rows have columns the target lacks: {unknown}")
-        self._grow_buckets(manifest, incoming)
         if quarantine is not None:
             quarantine.write_run(split_null_keys(incoming, self.key)[1])
         # a pass over the key columns alone
         complete = key_complete(self.key)
         loaded, refused = incoming.agg(F.count_if(complete), F.count_if(~complete)).first()
+        self._grow_buckets(manifest, incoming, loaded)
         loadable = refuse_null_keys(incoming, self.key)
         ranked = dedupe_latest(loadable, self.key, order_by)
         keep = [c for c in ranked.columns if c not in order_by or c in schema.names]

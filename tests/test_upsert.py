@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.upsert import dedupe_latest, split_null_keys, upsert
 from tableferry.session import new_work_dir
-from tableferry.sinks.targets import FileTable
+from tableferry.sinks.targets import FileTable, suggest_buckets
 from tableferry.sources.staging import StagedDataset
 
 SCHEMA = "pk string, ck int, v string, n bigint"
@@ -171,6 +171,16 @@ def test_bucketed_table_loads_like_a_plain_one_and_keeps_the_target_in_place(spa
     assert "Bucketed: true" in plan
 
 
+def test_repetitive_rows_get_buckets_by_their_number(spark):
+    root = new_work_dir(spark, "test-repetitive")
+    rows = spark.range(300_000).select(F.col("id").alias("pk"), F.lit("the same in every row").alias("v"))
+    rows.write.parquet(root + "/rows")
+    assert suggest_buckets(spark, root + "/rows") == 3
+    table = FileTable.create_empty(spark, root + "/table", ["pk"], rows.schema, buckets=1)
+    table.load(spark.read.parquet(root + "/rows"))
+    assert table.current()[1]["buckets"] == 3 and table.read().count() == 300_000
+
+
 _KEYS = st.sampled_from(["a", "b", "B", "b ", None])
 _ROWS = st.lists(
     st.tuples(st.integers(1, 3), _KEYS, st.one_of(st.none(), st.integers(1, 2)), st.one_of(st.none(), st.text(max_size=3)), st.one_of(st.none(), st.integers(-5, 5))),

@@ -31,6 +31,11 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Merged partitions end at this compressed size; repetitive rows take tens
+    # of times as much once a task sorts them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
+    # For the same reason a table is broadcast by ten times its files' size.
+    "spark.sql.sources.fileCompressionFactor": "10.0",
 }
 
 

@@ -49,6 +49,8 @@ PRIOR = 2.0
 CONTEXTS_AT_ONCE = 8192
 COUNTED_AT_ONCE = 500_000
 FIT_TASKS = 3
+# Table rows that a task hands to the driver in one piece.
+ROWS_PER_PIECE = 256
 # No word is empty, so the end of a text goes by the empty one.
 END = b""
 
@@ -86,6 +88,11 @@ def features(contexts: np.ndarray) -> np.ndarray:
     return np.where(within, by_word, by_class).T
 
 
+def _own_feature(contexts: np.ndarray) -> np.ndarray:
+    """The table row of each context's pair, which few other contexts share."""
+    return np.where(contexts >= SYMBOLS**2, *features(contexts).T[[1, 3]])
+
+
 def log_chances(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """Natural logarithms of the chances of all outcomes in each context."""
     sums = weights[features(contexts)].sum(axis=1)
@@ -204,7 +211,10 @@ def _common_words(words: DataFrame) -> pa.Table:
 
 def _count_decisions(spark: SparkSession, texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """How often each outcome was chosen in each context: a row for every
-    context, of which there are at most SYMBOLS times (SYMBOLS + OUTCOMES)."""
+    context, of which there are at most SYMBOLS times (SYMBOLS + OUTCOMES).
+
+    Contexts that share their own feature lie together, so that few tasks have
+    sums for the same table rows."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def run(batches):
@@ -218,12 +228,13 @@ def _count_decisions(spark: SparkSession, texts: DataFrame, vocabulary: Vocabula
             np.add.at(seen, within[frequent] * OUTCOMES + codes[frequent] % OUTCOMES, 1)
         chosen = np.flatnonzero(seen)
         for part in np.split(chosen, range(100_000, len(chosen), 100_000)):
-            yield pa.RecordBatch.from_pydict({"decision": part.astype(np.int32), "count": seen[part].astype(np.int64)})
+            own = _own_feature(part // OUTCOMES).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"own": own, "decision": part.astype(np.int32), "count": seen[part].astype(np.int64)})
 
-    counted = texts.mapInArrow(run, "decision int, count long").groupBy("decision").agg(F.sum("count").alias("count"))
+    counted = texts.mapInArrow(run, "own int, decision int, count long").groupBy("own", "decision").agg(F.sum("count").alias("count"))
     context = F.floor(F.col("decision") / OUTCOMES).cast("int").alias("context")
     outcomes = F.collect_list(F.struct((F.col("decision") % OUTCOMES).alias("outcome"), "count"))
-    return save(counted.groupBy(context).agg(outcomes.alias("chosen")), "decisions")
+    return save(counted.repartition(FIT_TASKS, "own").groupBy("own", context).agg(outcomes.alias("chosen")), "decisions")
 
 
 def _fit(decisions: DataFrame) -> np.ndarray:
@@ -232,14 +243,17 @@ def _fit(decisions: DataFrame) -> np.ndarray:
     counted = _summed(decisions, None)
     for _ in range(ROUNDS):
         expected = _summed(decisions, weights)
-        weights += RATE * (counted - expected) / (np.maximum(counted, expected) + PRIOR)
+        for first in range(0, TABLE_ROWS, ROWS_PER_PIECE):
+            rows = slice(first, first + ROWS_PER_PIECE)
+            had, meets = counted[rows], expected[rows]
+            weights[rows] += RATE * (had - meets) / (np.maximum(had, meets) + PRIOR)
         weights[0] = 0
     return weights
 
 
 def _summed(decisions: DataFrame, weights: np.ndarray | None) -> np.ndarray:
     """Per table row and outcome, the counted choices, or with ``weights`` those
-    that they expect."""
+    that they expect.  Tasks hand over only the rows that their contexts use."""
     shared = decisions.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches):
@@ -257,11 +271,15 @@ def _summed(decisions: DataFrame, weights: np.ndarray | None) -> np.ndarray:
                     own = own.sum(axis=1, keepdims=True) * np.exp(log_chances(shared.value, contexts[part]))
                 for row in features(contexts[part]).T:
                     np.add.at(sums, row, own)
-        yield pa.RecordBatch.from_pydict({"sums": [sums.astype("<f4").tobytes()]})
+        used = np.flatnonzero(sums.any(axis=1))
+        for rows in np.split(used, range(ROWS_PER_PIECE, len(used), ROWS_PER_PIECE)):
+            yield pa.RecordBatch.from_pydict({"rows": [rows.astype("<i4").tobytes()], "sums": [sums[rows].astype("<f4").tobytes()]})
 
-    parts = decisions.coalesce(FIT_TASKS).mapInArrow(run, "sums binary").collect()
+    total = np.zeros((TABLE_ROWS, OUTCOMES), np.float32)
+    for part in decisions.coalesce(FIT_TASKS).mapInArrow(run, "rows binary, sums binary").collect():
+        total[np.frombuffer(part.rows, "<i4")] += np.frombuffer(part.sums, "<f4").reshape(-1, OUTCOMES)
     shared.destroy()
-    return sum((np.frombuffer(p.sums, "<f4").reshape(TABLE_ROWS, OUTCOMES) for p in parts), np.zeros((TABLE_ROWS, OUTCOMES), np.float32))
+    return total
 
 
 SCORED = "row long, doc_id long, n_tokens long, n_known long, plain double, chance double, rare array<string>"

@@ -79,6 +79,18 @@ def test_every_pair_of_context_symbols_has_its_feature():
     assert len(set(model.features(contexts)[:, 3])) > 0.95 * model.SYMBOLS
 
 
+def test_tasks_of_the_fit_share_few_table_rows(spark, rows):
+    documents = spark.createDataFrame([(i, t, "r", "w", "c", "e") for i, t in rows], SCHEMA).repartition(5)
+    vocabulary = model.train(documents).vocabulary
+    decisions = model._count_decisions(spark, documents.select("text"), vocabulary)
+    files = decisions.select("own", F.input_file_name().alias("file")).distinct().groupBy("own").agg(F.count("*").alias("n"))
+    assert files.agg(F.max("n"), F.count("*") > 1000).first() == (1, True)
+    # the sums put together from the tasks' pieces are those of all counted choices
+    times = decisions.select(F.sum(F.aggregate("chosen.count", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0]
+    summed = model._summed(decisions, None)
+    assert summed[1:].sum() + summed[0].sum() == pytest.approx(model.FEATURES * times, rel=1e-4)
+
+
 def test_empty_tables_and_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     untrained = model.train(empty)
